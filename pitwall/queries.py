@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import dominance as dom
 from pitwall.plans import reports as rep
+from pitwall.plans import seasons as sea
 from pitwall.plans.history import current_table
 from pitwall.sources.readers import ParquetFeedStore
 
@@ -140,3 +141,64 @@ def top_drivers_by_year(spark: SparkSession, feed_root: str) -> DataFrame:
 
 def top_teams_by_year(spark: SparkSession, feed_root: str) -> DataFrame:
     return dom.top_teams_by_year(calculated_race_results(spark, feed_root))
+
+
+# ---- season and career analytics ---------------------------------------------------------------
+
+def _current(spark: SparkSession, feed_root: str, *names: str) -> list[DataFrame]:
+    store = _store(feed_root)
+    t = load_time_of(spark)
+    return [current_table(spark, store, n, t) for n in names]
+
+
+def season_points_progression(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.season_points_progression(*_current(spark, feed_root, "results", "races"))
+
+
+def constructor_points_progression(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.constructor_points_progression(*_current(spark, feed_root, "results", "races"))
+
+
+def driver_career_summary(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.driver_career_summary(*_current(spark, feed_root, "results", "races", "drivers"))
+
+
+def constructor_season_summary(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.constructor_season_summary(*_current(spark, feed_root, "results", "races"))
+
+
+def positions_gained(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.positions_gained(*_current(spark, feed_root, "results", "races"))
+
+
+def teammate_head_to_head(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.teammate_head_to_head(*_current(spark, feed_root, "results", "races"))
+
+
+def win_streaks(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.win_streaks(*_current(spark, feed_root, "results", "races"))
+
+
+def driver_age_at_first_win(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.driver_age_at_first_win(*_current(spark, feed_root, "results", "races", "drivers"))
+
+
+def retirement_rates(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.retirement_rates(*_current(spark, feed_root, "results", "races"))
+
+
+def season_points_share(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.season_points_share(*_current(spark, feed_root, "results", "races"))
+
+
+def nationality_points(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.nationality_points(*_current(spark, feed_root, "results", "races", "drivers"))
+
+
+def rescored_standings(spark: SparkSession, feed_root: str, scheme=sea.DEFAULT_SCHEME) -> DataFrame:
+    results, races = _current(spark, feed_root, "results", "races")
+    return sea.rescored_standings(results, races, scheme)
+
+
+def qualifying_vs_race(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sea.qualifying_vs_race(*_current(spark, feed_root, "qualifying", "results", "races"))
