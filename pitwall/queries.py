@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import dominance as dom
 from pitwall.plans import reports as rep
+from pitwall.plans import laps
 from pitwall.plans import seasons as sea
+from pitwall.plans import sketches as sk
 from pitwall.plans.history import current_table
 from pitwall.sources.readers import ParquetFeedStore
 
@@ -202,3 +204,57 @@ def rescored_standings(spark: SparkSession, feed_root: str, scheme=sea.DEFAULT_S
 
 def qualifying_vs_race(spark: SparkSession, feed_root: str) -> DataFrame:
     return sea.qualifying_vs_race(*_current(spark, feed_root, "qualifying", "results", "races"))
+
+
+# ---- lap timing and pit stops ----------------------------------------------------------------
+
+def fastest_lap_per_race(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.fastest_lap_per_race(*_current(spark, feed_root, "lap_times"))
+
+
+def circuit_lap_records(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.circuit_lap_records(*_current(spark, feed_root, "lap_times", "races", "circuits"))
+
+
+def pit_stop_summary(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.pit_stop_summary(*_current(spark, feed_root, "pit_stops"))
+
+
+def pit_crew_medians(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.pit_crew_medians(*_current(spark, feed_root, "pit_stops", "results", "races"))
+
+
+def lap_position_changes(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.lap_position_changes(*_current(spark, feed_root, "lap_times"))
+
+
+def gap_to_leader(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.gap_to_leader(*_current(spark, feed_root, "lap_times"))
+
+
+def tyre_stints(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.tyre_stints(*_current(spark, feed_root, "lap_times", "pit_stops"))
+
+
+def lap_time_outliers(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.lap_time_outliers(*_current(spark, feed_root, "lap_times"))
+
+
+def race_pace_ranking(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.race_pace_ranking(*_current(spark, feed_root, "lap_times", "pit_stops"))
+
+
+def laps_led(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.laps_led(*_current(spark, feed_root, "lap_times", "races"))
+
+
+def lap_count_mismatch(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.lap_count_mismatch(*_current(spark, feed_root, "results", "lap_times"))
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sk.approx_distinct_drivers_per_season(*_current(spark, feed_root, "results", "races"))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, feed_root: str) -> DataFrame:
+    return sk.approx_lap_time_quantiles(*_current(spark, feed_root, "lap_times", "races"))
