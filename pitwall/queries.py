@@ -16,12 +16,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.plans import audit as aud
 from pitwall.plans import dominance as dom
 from pitwall.plans import reports as rep
 from pitwall.plans import laps
 from pitwall.plans import seasons as sea
 from pitwall.plans import sketches as sk
 from pitwall.plans.history import current_table
+from pitwall.session import scratch_path
 from pitwall.sources.readers import ParquetFeedStore
 
 LOAD_TIME_SETTING = "pitwall.load_time"
@@ -258,3 +260,45 @@ def approx_distinct_drivers_per_season(spark: SparkSession, feed_root: str) -> D
 
 def approx_lap_time_quantiles(spark: SparkSession, feed_root: str) -> DataFrame:
     return sk.approx_lap_time_quantiles(*_current(spark, feed_root, "lap_times", "races"))
+
+
+# ---- audits ----------------------------------------------------------------------------------
+
+def quarantine_report(spark: SparkSession, feed_root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Rows that cannot be loaded cleanly, per feed, delivery and reason.
+
+    The offending rows are written, with their reasons, to ``quarantine_path`` (default: a new
+    folder under the session's checkpoint folder) and the counts are read from that copy.
+    """
+    path = quarantine_path or scratch_path(spark, "quarantine")
+    aud.quarantined_rows(spark, _store(feed_root)).write.mode("overwrite").partitionBy("feed").parquet(path)
+    return aud.quarantine_report(spark.read.parquet(path)).select("feed", "file_date", "reason", "rows")
+
+
+def orphan_results(spark: SparkSession, feed_root: str) -> DataFrame:
+    return aud.orphan_results(*_current(spark, feed_root, "results", "races", "drivers", "constructors"))
+
+
+def late_rows_report(spark: SparkSession, feed_root: str) -> DataFrame:
+    (races,) = _current(spark, feed_root, "races")
+    return aud.late_rows(spark, _store(feed_root), races)
+
+
+def result_corrections(spark: SparkSession, feed_root: str) -> DataFrame:
+    return aud.result_corrections(spark, _store(feed_root))
+
+
+def dimension_changes(spark: SparkSession, feed_root: str) -> DataFrame:
+    return aud.dimension_changes(spark, _store(feed_root))
+
+
+def delivery_audit(spark: SparkSession, feed_root: str) -> DataFrame:
+    return aud.delivery_audit(spark, _store(feed_root))
+
+
+def profile_results(spark: SparkSession, feed_root: str) -> DataFrame:
+    return aud.profile(*_current(spark, feed_root, "results"))
+
+
+def preview_circuits(spark: SparkSession, feed_root: str, n: int = 10) -> DataFrame:
+    return aud.preview(*_current(spark, feed_root, "circuits"), n=n)
