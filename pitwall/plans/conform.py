@@ -131,9 +131,18 @@ def processed_column_names(feed: str) -> list[str]:
     return names + ["race_timestamp"] if feed == "races" else names
 
 
-def conform(df: DataFrame, feed: str, data_source: str = "", load_time: _dt.datetime | None = None) -> DataFrame:
-    """Processed columns of ``feed`` from a declared feed frame, lineage stamped."""
+def conform(
+    df: DataFrame,
+    feed: str,
+    data_source: str = "",
+    load_time: _dt.datetime | None = None,
+    extra: list[Column] | None = None,
+) -> DataFrame:
+    """Processed columns of ``feed`` from a declared feed frame, lineage stamped.
+
+    ``extra`` columns (computed from the feed fields, e.g. load checks) are appended.
+    """
     cols = [_expr(src).alias(name) for name, src in PROCESSED_COLUMNS[feed]] + _lineage(data_source, load_time)
     if feed == "races":
         cols.append(race_timestamp(F.col("date"), F.col("time")).alias("race_timestamp"))
-    return df.select(*cols)
+    return df.select(*cols, *(extra or []))

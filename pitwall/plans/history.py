@@ -279,3 +279,90 @@ SELECT result_id, driver_id, constructor_id, number, grid, position, position_te
        file_date, {FIXED_LOAD_TIME_SQL} AS ingestion_date
 FROM cur_results
 """)
+
+_LINEAGE_SQL = f"data_source, file_date, {FIXED_LOAD_TIME_SQL} AS ingestion_date"
+
+CURRENT_PIT_STOPS_SQL = history_sql(f"""
+SELECT race_id, driver_id, stop, lap, time, duration, milliseconds, {_LINEAGE_SQL} FROM cur_pit_stops
+""")
+
+CURRENT_LAP_TIMES_SQL = history_sql(f"""
+SELECT race_id, driver_id, lap, time, position, milliseconds, {_LINEAGE_SQL} FROM cur_lap_times
+""")
+
+CURRENT_QUALIFYING_SQL = history_sql(f"""
+SELECT qualifying_id, race_id, driver_id, constructor_id, number, position, q1, q2, q3, {_LINEAGE_SQL}
+FROM cur_qualifying
+""")
+
+LATEST_CIRCUITS_SQL = history_sql(f"""
+SELECT circuit_id, circuit_ref, name, location, country, latitude, longitude, altitude, {_LINEAGE_SQL}
+FROM cur_circuits
+""")
+
+LATEST_RACES_SQL = history_sql(f"""
+SELECT race_id, race_year, round, circuit_id, name, date, time, {_LINEAGE_SQL}, race_timestamp FROM cur_races
+""")
+
+LATEST_CONSTRUCTORS_SQL = history_sql(f"""
+SELECT constructor_id, constructor_ref, name, nationality, {_LINEAGE_SQL} FROM cur_constructors
+""")
+
+LATEST_DRIVERS_SQL = history_sql(f"""
+SELECT driver_id, driver_ref, number, code, name, dob, nationality, {_LINEAGE_SQL} FROM cur_drivers
+""")
+
+# Row counts of the twelve stored tables after every delivery was loaded in order.
+TABLE_COUNTS_SQL = history_sql("""
+SELECT 'circuits' AS table_name, count(*) AS rows FROM cur_circuits
+UNION ALL SELECT 'races', count(*) FROM cur_races
+UNION ALL SELECT 'constructors', count(*) FROM cur_constructors
+UNION ALL SELECT 'drivers', count(*) FROM cur_drivers
+UNION ALL SELECT 'results', count(*) FROM cur_results
+UNION ALL SELECT 'pit_stops', count(*) FROM cur_pit_stops
+UNION ALL SELECT 'lap_times', count(*) FROM cur_lap_times
+UNION ALL SELECT 'qualifying', count(*) FROM cur_qualifying
+UNION ALL SELECT 'race_results', count(*) FROM final_race_results
+UNION ALL SELECT 'driver_standings', count(*) FROM
+  (SELECT DISTINCT race_year, driver_name, driver_nationality FROM final_race_results)
+UNION ALL SELECT 'constructor_standings', count(*) FROM (SELECT DISTINCT race_year, team FROM final_race_results)
+UNION ALL SELECT 'calculated_race_results', count(*) FROM final_calculated
+""")
+
+# Per-feed counts of loading the first delivery (which carries every feed).
+FIRST_DELIVERY_COUNTS_SQL = history_sql("""
+SELECT feed, rows_read, rows_loaded, rows_quarantined FROM (
+  SELECT 1 AS o, 'circuits' AS feed, count(*) AS rows_read, count(DISTINCT circuitId) AS rows_loaded,
+         CAST(0 AS BIGINT) AS rows_quarantined FROM circuits WHERE file_date = (SELECT min(file_date) FROM deliveries)
+  UNION ALL SELECT 2, 'races', count(*), count(DISTINCT raceId), 0 FROM races
+    WHERE file_date = (SELECT min(file_date) FROM deliveries)
+  UNION ALL SELECT 3, 'constructors', count(*), count(DISTINCT constructorId), 0 FROM constructors
+    WHERE file_date = (SELECT min(file_date) FROM deliveries)
+  UNION ALL SELECT 4, 'drivers', count(*), count(DISTINCT driverId), 0 FROM drivers
+    WHERE file_date = (SELECT min(file_date) FROM deliveries)
+  UNION ALL SELECT 5, 'results', count(*), count(DISTINCT (raceId, driverId)) FILTER (WHERE raceId IS NOT NULL AND driverId IS NOT NULL),
+    count(*) FILTER (WHERE raceId IS NULL OR driverId IS NULL) FROM results
+    WHERE file_date = (SELECT min(file_date) FROM deliveries)
+  UNION ALL SELECT 6, 'pit_stops', count(*),
+    count(DISTINCT (raceId, driverId, stop)) FILTER (WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND NULLIF(stop, '\\N') IS NOT NULL),
+    count(*) FILTER (WHERE raceId IS NULL OR driverId IS NULL OR NULLIF(stop, '\\N') IS NULL) FROM pit_stops
+    WHERE file_date = (SELECT min(file_date) FROM deliveries)
+  UNION ALL SELECT 7, 'lap_times', count(*),
+    count(DISTINCT (raceId, driverId, lap)) FILTER (WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL),
+    count(*) FILTER (WHERE raceId IS NULL OR driverId IS NULL OR lap IS NULL) FROM lap_times
+    WHERE file_date = (SELECT min(file_date) FROM deliveries)
+  UNION ALL SELECT 8, 'qualifying', count(*),
+    count(DISTINCT (qualifyId, raceId)) FILTER (WHERE qualifyId IS NOT NULL AND raceId IS NOT NULL),
+    count(*) FILTER (WHERE qualifyId IS NULL OR raceId IS NULL) FROM qualifying
+    WHERE file_date = (SELECT min(file_date) FROM deliveries))
+ORDER BY o
+""")
+
+# Processed results after removing the races named by the newest delivery with result rows.
+DROP_NEWEST_DELIVERY_RACES_SQL = history_sql(f"""
+SELECT result_id, driver_id, constructor_id, number, grid, position, position_text, position_order, points,
+       laps, time, milliseconds, fastest_lap, rank, fastest_lap_time, fastest_lap_speed, race_id, {_LINEAGE_SQL}
+FROM cur_results
+WHERE race_id NOT IN (SELECT raceId FROM results WHERE raceId IS NOT NULL
+                      AND file_date = (SELECT max(file_date) FROM results))
+""")

@@ -135,7 +135,9 @@ def _dimension_views(spark: SparkSession, store: FeedStore, names, load_time) ->
     return {n: snapshot_versions(spark, store, n, deliveries, load_time) for n in names}
 
 
-def race_results_history(spark: SparkSession, store: FeedStore, load_time: _dt.datetime | None = None) -> DataFrame:
+def race_results_history(
+    spark: SparkSession, store: FeedStore, load_time: _dt.datetime | None = None, with_key: bool = False
+) -> DataFrame:
     """The race report after refreshing it for every delivery in date order, in one pass.
 
     Every delivery's result rows join the dimension snapshots loaded with that delivery; for
@@ -147,11 +149,11 @@ def race_results_history(spark: SparkSession, store: FeedStore, load_time: _dt.d
     wide = wide_results(batch, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"],
                         load_time, versioned=True)
     latest = first_per_key(wide, ["race_id", "driver_id"], [F.col("file_date").desc()])
-    return latest.select(*RACE_RESULTS_COLUMNS)
+    return latest.select(*RACE_RESULTS_COLUMNS, *(["driver_id"] if with_key else []))
 
 
 def calculated_race_results_history(
-    spark: SparkSession, store: FeedStore, load_time: _dt.datetime | None = None
+    spark: SparkSession, store: FeedStore, load_time: _dt.datetime | None = None, with_origin: bool = False
 ) -> DataFrame:
     """The era-neutral scores after merging every delivery in date order, in one pass.
 
@@ -162,7 +164,7 @@ def calculated_race_results_history(
     dims = _dimension_views(spark, store, ["races", "drivers", "constructors"], load_time)
     batch = delivery_versions(spark, store, "results", load_time)
     scored = scored_results(batch, dims["races"], dims["drivers"], dims["constructors"], versioned=True)
-    first = F.struct("race_year", "team_name", "driver_name", "points")
+    first = F.struct("race_year", "team_name", "driver_name", "points", "file_date")
     last = F.struct("position", "calculated_points")
     folded = scored.groupBy("driver_id", "race_id").agg(
         F.min_by(first, "file_date").alias("first"),
@@ -175,6 +177,7 @@ def calculated_race_results_history(
         "last.position", "first.points", "last.calculated_points",
         stamp.alias("created_date"),
         F.when(F.col("loads") > 1, stamp).alias("updated_date"),
+        *([F.col("first.file_date").alias("created_by")] if with_origin else []),
     )
 
 

@@ -22,9 +22,10 @@ from pitwall.plans import reports as rep
 from pitwall.plans import laps
 from pitwall.plans import seasons as sea
 from pitwall.plans import sketches as sk
+from pitwall.plans import warehouse as wh_
 from pitwall.plans.history import current_table
 from pitwall.session import scratch_path
-from pitwall.sources.readers import ParquetFeedStore
+from pitwall.sources.readers import DeliveriesThrough, ParquetFeedStore
 
 LOAD_TIME_SETTING = "pitwall.load_time"
 
@@ -302,3 +303,112 @@ def profile_results(spark: SparkSession, feed_root: str) -> DataFrame:
 
 def preview_circuits(spark: SparkSession, feed_root: str, n: int = 10) -> DataFrame:
     return aud.preview(*_current(spark, feed_root, "circuits"), n=n)
+
+
+# ---- stored tables, delivery by delivery -----------------------------------------------------
+
+def new_warehouse(spark: SparkSession) -> wh_.Warehouse:
+    """An empty warehouse in a new folder under the session's shared checkpoint folder."""
+    return wh_.Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def _feed_dates(spark: SparkSession, store, name: str) -> list[str]:
+    return sorted(r[0] for r in store.read_raw(spark, name).select("file_date").distinct().collect())
+
+
+def _ingest_dimension(spark, feed_root, name, file_date, data_source) -> DataFrame:
+    store = _store(feed_root)
+    d = file_date or _feed_dates(spark, store, name)[-1]
+    wh = new_warehouse(spark)
+    wh_.ingest_snapshot(wh, store, name, d, data_source, load_time_of(spark))
+    return wh.table("processed", name)
+
+
+def ingest_circuits(spark: SparkSession, feed_root: str, file_date: str | None = None, data_source: str = "") -> DataFrame:
+    """Load one circuits delivery (default: the newest) into a new processed circuits table."""
+    return _ingest_dimension(spark, feed_root, "circuits", file_date, data_source)
+
+
+def ingest_races(spark: SparkSession, feed_root: str, file_date: str | None = None, data_source: str = "") -> DataFrame:
+    """Load one race calendar delivery (default: the newest), partitioned by season."""
+    return _ingest_dimension(spark, feed_root, "races", file_date, data_source)
+
+
+def ingest_constructors(spark: SparkSession, feed_root: str, file_date: str | None = None, data_source: str = "") -> DataFrame:
+    """Load one constructors delivery (default: the newest)."""
+    return _ingest_dimension(spark, feed_root, "constructors", file_date, data_source)
+
+
+def ingest_drivers(spark: SparkSession, feed_root: str, file_date: str | None = None, data_source: str = "") -> DataFrame:
+    """Load one drivers delivery (default: the newest) with a single full-name column."""
+    return _ingest_dimension(spark, feed_root, "drivers", file_date, data_source)
+
+
+def _ingest_fact_history(spark: SparkSession, feed_root: str, name: str, data_source: str) -> DataFrame:
+    store = _store(feed_root)
+    wh = new_warehouse(spark)
+    t = load_time_of(spark)
+    for d in _feed_dates(spark, store, name):
+        wh_.ingest_fact(wh, store, name, d, data_source, t)
+    return wh.table("processed", name)
+
+
+def ingest_results(spark: SparkSession, feed_root: str, data_source: str = "") -> DataFrame:
+    """Upsert every results delivery in date order into a new processed results table."""
+    return _ingest_fact_history(spark, feed_root, "results", data_source)
+
+
+def ingest_pit_stops(spark: SparkSession, feed_root: str, data_source: str = "") -> DataFrame:
+    """Upsert every pit stop delivery in date order into a new processed pit_stops table."""
+    return _ingest_fact_history(spark, feed_root, "pit_stops", data_source)
+
+
+def ingest_lap_times(spark: SparkSession, feed_root: str, data_source: str = "") -> DataFrame:
+    """Upsert every lap times delivery in date order into a new processed lap_times table."""
+    return _ingest_fact_history(spark, feed_root, "lap_times", data_source)
+
+
+def ingest_qualifying(spark: SparkSession, feed_root: str, data_source: str = "") -> DataFrame:
+    """Upsert every qualifying delivery in date order into a new processed qualifying table."""
+    return _ingest_fact_history(spark, feed_root, "qualifying", data_source)
+
+
+def ingest_batch(
+    spark: SparkSession, feed_root: str, file_date: str | None = None, data_source: str = "", feeds=None
+) -> DataFrame:
+    """Load all feeds of one delivery (default: the first, which carries every feed) into a new
+    warehouse; one row of counts per feed."""
+    store = _store(feed_root)
+    d = file_date or min(wh_.delivery_feeds(spark, store))
+    return wh_.ingest_batch(new_warehouse(spark), store, d, data_source, feeds, load_time_of(spark))
+
+
+def load_history(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Reset a warehouse and load every delivery in date order with the reports after each."""
+    return wh_.load_history(new_warehouse(spark), _store(feed_root), load_time_of(spark))
+
+
+def rerun_delivery(spark: SparkSession, feed_root: str, file_date: str | None = None) -> DataFrame:
+    """Load deliveries up to ``file_date`` (default: the newest), then load that delivery again;
+    returns the processed results, which equal a single clean run's."""
+    store = _store(feed_root)
+    plan = wh_.delivery_feeds(spark, store)
+    d = file_date or max(plan)
+    wh = new_warehouse(spark)
+    t = load_time_of(spark)
+    wh_.backfill(wh, DeliveriesThrough(store, d, inclusive=False), t)
+    wh_.ingest_batch(wh, store, d, feeds=plan[d], load_time=t)
+    wh_.refresh_reports(wh, d, t)
+    wh_.rerun_delivery(wh, store, d, t)
+    return wh.table("processed", "results")
+
+
+def drop_delivery_races(spark: SparkSession, feed_root: str, file_date: str | None = None) -> DataFrame:
+    """Processed results after removing every race a delivery (default: the newest with result
+    rows) names, ready for the delivery to be appended again."""
+    store = _store(feed_root)
+    d = file_date or _feed_dates(spark, store, "results")[-1]
+    wh = new_warehouse(spark)
+    wh_.backfill(wh, store, load_time_of(spark), tables=["results"])
+    wh_.drop_delivery_races(wh, store, d)
+    return wh.table("processed", "results")

@@ -18,10 +18,11 @@ from pitwall.sources.feeds import (
     Feed,
     feed,
 )
-from pitwall.sources.readers import FeedStore, LandingFolder, ParquetFeedStore
+from pitwall.sources.readers import DeliveriesThrough, FeedStore, LandingFolder, ParquetFeedStore
 
 __all__ = [
     "DIMENSION_FEEDS",
+    "DeliveriesThrough",
     "FACT_FEEDS",
     "FEEDS",
     "Feed",

@@ -112,3 +112,17 @@ class LandingFolder(FeedStore):
         df = read(f"{self.root}/*/{fd.file}")
         folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
         return df.withColumn("file_date", folder)
+
+
+class DeliveriesThrough(FeedStore):
+    """A view of another store holding only the deliveries dated on or before ``through``."""
+
+    def __init__(self, store: FeedStore, through: str, inclusive: bool = True):
+        self.store = store
+        self.through = through
+        self.inclusive = inclusive
+
+    def read_raw(self, spark: SparkSession, name: str, file_date: str | None = None) -> DataFrame:
+        df = self.store.read_raw(spark, name, file_date)
+        bound = F.col("file_date") <= self.through if self.inclusive else F.col("file_date") < self.through
+        return df.where(bound)
