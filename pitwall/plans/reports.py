@@ -18,7 +18,6 @@ from pitwall.operators.versions import first_per_key
 from pitwall.plans.conform import load_time_literal
 from pitwall.plans.history import (
     FIXED_LOAD_TIME_SQL,
-    all_deliveries,
     current_table,
     delivery_versions,
     history_sql,
@@ -131,7 +130,12 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
 
 
 def _dimension_views(spark: SparkSession, store: FeedStore, names, load_time) -> dict[str, DataFrame]:
-    deliveries = all_deliveries(spark, store)
+    """Each results delivery's view of the named dimensions.
+
+    Only deliveries that carry result rows produce report rows, so the as-of mapping is built for
+    those dates alone (a scan of one column of the results feed).
+    """
+    deliveries = store.read_raw(spark, "results").select("file_date").distinct()
     return {n: snapshot_versions(spark, store, n, deliveries, load_time) for n in names}
 
 
