@@ -25,6 +25,7 @@ from pitwall.plans import sketches as sk
 from pitwall.plans import warehouse as wh_
 from pitwall.plans.history import current_table
 from pitwall.session import scratch_path
+from pitwall import streaming as st
 from pitwall.sources.readers import DeliveriesThrough, ParquetFeedStore
 
 LOAD_TIME_SETTING = "pitwall.load_time"
@@ -412,3 +413,42 @@ def drop_delivery_races(spark: SparkSession, feed_root: str, file_date: str | No
     wh_.backfill(wh, store, load_time_of(spark), tables=["results"])
     wh_.drop_delivery_races(wh, store, d)
     return wh.table("processed", "results")
+
+
+# ---- streaming -------------------------------------------------------------------------------
+
+def stream_ingest_results(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Processed results kept current by a results stream, one delivery at a time."""
+    wh = new_warehouse(spark)
+    st.run_to_end(st.ingest_results_stream(spark, _store(feed_root), wh, scratch_path(spark, "stream-results"),
+                                           load_time=load_time_of(spark)))
+    return wh.table("processed", "results")
+
+
+def stream_live_positions(spark: SparkSession, feed_root: str) -> DataFrame:
+    """The live timing board after the whole lap stream."""
+    board = scratch_path(spark, "board")
+    st.run_to_end(st.live_positions_stream(spark, _store(feed_root), board, scratch_path(spark, "stream-board")))
+    return st.read_board(spark, board)
+
+
+def stream_driver_standings(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Season driver standings kept current by the delivery stream."""
+    wh = new_warehouse(spark)
+    st.run_to_end(st.driver_standings_stream(spark, _store(feed_root), wh, scratch_path(spark, "stream-standings"),
+                                             load_time_of(spark)))
+    return wh.table("presentation", "driver_standings")
+
+
+def stream_dedup_lap_times(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Each race-driver-lap passed on once, as first received by the lap stream."""
+    out = scratch_path(spark, "passed-laps")
+    st.run_to_end(st.dedup_lap_times_stream(spark, _store(feed_root), out, scratch_path(spark, "stream-dedup")))
+    return st.read_passed_laps(spark, out)
+
+
+def stream_late_row_alerts(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Late fact rows over the whole stream, judged by its newest races snapshot."""
+    root = scratch_path(spark, "late-alerts")
+    st.run_to_end(st.late_row_alerts_stream(spark, _store(feed_root), root, scratch_path(spark, "stream-late")))
+    return st.late_rows(spark, root)

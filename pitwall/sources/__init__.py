@@ -18,7 +18,7 @@ from pitwall.sources.feeds import (
     Feed,
     feed,
 )
-from pitwall.sources.readers import DeliveriesThrough, FeedStore, LandingFolder, ParquetFeedStore
+from pitwall.sources.readers import DeliveriesThrough, FeedStore, FrameStore, LandingFolder, ParquetFeedStore
 
 __all__ = [
     "DIMENSION_FEEDS",
@@ -27,6 +27,7 @@ __all__ = [
     "FEEDS",
     "Feed",
     "FeedStore",
+    "FrameStore",
     "LandingFolder",
     "ParquetFeedStore",
     "feed",

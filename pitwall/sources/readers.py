@@ -54,6 +54,10 @@ class FeedStore(ABC):
         raw = self.read_raw(spark, name, file_date)
         return raw.select(*declared_columns(fd), F.col("file_date").cast("string").alias("file_date"))
 
+    def read_stream(self, spark: SparkSession, name: str) -> DataFrame:
+        """The feed as a stream of files: every new file is picked up once, oldest first."""
+        raise NotImplementedError(f"{type(self).__name__} cannot be read as a stream")
+
     def deliveries(self, spark: SparkSession, names: tuple[str, ...] | None = None) -> DataFrame:
         """Distinct delivery dates across the given feeds (default: all eight), one column."""
         frames = [self.read_raw(spark, n).select("file_date") for n in (names or tuple(FEEDS))]
@@ -82,6 +86,12 @@ class ParquetFeedStore(FeedStore):
         df = spark.read.schema(schema).parquet(self.path(name))
         return df if file_date is None else df.where(F.col("file_date") == F.lit(file_date))
 
+    def read_stream(self, spark: SparkSession, name: str) -> DataFrame:
+        fd = lookup_feed(name)
+        schema = T.StructType(fd.fields.fields + [T.StructField("file_date", T.StringType())])
+        # A one-name glob: the file source lists what it matches, a single file or a folder.
+        return spark.readStream.schema(schema).parquet(f"{self.root}/{{{name}{self.suffix}}}")
+
 
 class LandingFolder(FeedStore):
     """The provider's layout: ``<root>/<file_date>/<file>``.
@@ -110,8 +120,33 @@ class LandingFolder(FeedStore):
         if file_date is not None:
             return read(f"{self.root}/{file_date}/{fd.file}").withColumn("file_date", F.lit(file_date))
         df = read(f"{self.root}/*/{fd.file}")
-        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
-        return df.withColumn("file_date", folder)
+        return df.withColumn("file_date", _folder_date())
+
+    def read_stream(self, spark: SparkSession, name: str) -> DataFrame:
+        fd = lookup_feed(name)
+        reader = spark.readStream.schema(text_schema(fd))
+        if fd.layout.startswith("csv"):
+            reader = reader.option("header", fd.layout == "csv_header").option("quote", '"').option("escape", '"')
+            df = reader.csv(f"{self.root}/*/{fd.file}")
+        else:
+            df = reader.option("multiLine", fd.layout != "json_lines").json(f"{self.root}/*/{fd.file}")
+        return df.withColumn("file_date", _folder_date())
+
+
+def _folder_date():
+    """The delivery date from the file's folder name, ``<root>/<yyyy-mm-dd>/...``."""
+    return F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
+
+
+class FrameStore(FeedStore):
+    """Feeds held as DataFrames (for example the rows of one streaming micro-batch)."""
+
+    def __init__(self, frames: dict[str, DataFrame]):
+        self.frames = frames
+
+    def read_raw(self, spark: SparkSession, name: str, file_date: str | None = None) -> DataFrame:
+        df = self.frames[name]
+        return df if file_date is None else df.where(F.col("file_date") == F.lit(file_date))
 
 
 class DeliveriesThrough(FeedStore):
