@@ -13,3 +13,4 @@ def lower_median(col: str) -> Column:
     so a hot group is pre-aggregated before the shuffle instead of being sorted in one task.
     """
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)")
+

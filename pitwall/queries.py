@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import audit as aud
 from pitwall.plans import dominance as dom
 from pitwall.plans import reports as rep
-from pitwall.plans import laps
+from pitwall.plans import laps, models, ratings
 from pitwall.plans import seasons as sea
 from pitwall.plans import sketches as sk
 from pitwall.plans import warehouse as wh_
@@ -452,3 +452,20 @@ def stream_late_row_alerts(spark: SparkSession, feed_root: str) -> DataFrame:
     root = scratch_path(spark, "late-alerts")
     st.run_to_end(st.late_row_alerts_stream(spark, _store(feed_root), root, scratch_path(spark, "stream-late")))
     return st.late_rows(spark, root)
+
+
+# ---- ratings and forecasts -------------------------------------------------------------------
+
+def driver_beat_rank(spark: SparkSession, feed_root: str) -> DataFrame:
+    """PageRank of drivers over who finished ahead of whom."""
+    return ratings.beat_rank(spark, *_current(spark, feed_root, "results", "races"))
+
+
+def predict_podium_finish(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Podium probability of every 2024 entry from a model trained on earlier seasons."""
+    return models.predict_podium_finish(*_current(spark, feed_root, "results", "races", "qualifying"))
+
+
+def predict_lap_times(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Forecast of every 2024 lap from a model fitted on earlier seasons."""
+    return models.predict_lap_times(*_current(spark, feed_root, "lap_times", "races", "pit_stops"))
