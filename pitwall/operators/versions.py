@@ -42,20 +42,3 @@ def fail_on_conflicts(df: DataFrame, keys: Sequence[str], payload: Sequence[str]
 def latest_version(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[Column] = ()) -> DataFrame:
     """The row of each key's latest ``file_date`` (ties within a delivery broken by ``tiebreak``)."""
     return first_per_key(df, keys, [F.col("file_date").desc(), *tiebreak])
-
-
-def asof_dates(deliveries: DataFrame, versions: DataFrame, name: str) -> DataFrame:
-    """For each delivery date, the latest date in ``versions`` on or before it, as column ``name``.
-
-    Both inputs hold one distinct ``file_date`` per delivery (a few per week), so the single
-    ordered window runs over a calendar-sized input, not over data rows. A version dated on the
-    delivery day sorts before the delivery's own mark, so it counts as "on or before".
-    """
-    marks = deliveries.select("file_date", F.lit(False).alias("_v")).unionByName(
-        versions.select("file_date", F.lit(True).alias("_v"))
-    )
-    w = Window.orderBy(F.col("file_date"), F.col("_v").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    last_seen = F.last(F.when(F.col("_v"), F.col("file_date")), ignorenulls=True).over(w)
-    return marks.withColumn(name, last_seen).where(~F.col("_v")).select("file_date", name)

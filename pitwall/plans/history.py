@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.versions import asof_dates, fail_on_conflicts, first_per_key, latest_version
+from pitwall.operators.versions import fail_on_conflicts, first_per_key, latest_version
 from pitwall.plans.conform import conform, processed_column_names
 from pitwall.sources.feeds import DIMENSION_FEEDS, feed
 from pitwall.sources.readers import FeedStore
@@ -88,26 +88,22 @@ def current_table(
     return latest_version(fail_on_conflicts(df, keys, payload, name), keys)
 
 
-def snapshot_versions(
-    spark: SparkSession,
-    store: FeedStore,
-    name: str,
-    deliveries: DataFrame,
-    load_time: _dt.datetime | None = None,
-) -> DataFrame:
-    """Each delivery's view of a dimension: the snapshot as loaded when that delivery ran.
+def snapshot_dates(spark: SparkSession, store: FeedStore, deliveries: DataFrame, names) -> DataFrame:
+    """For each delivery, the date of the snapshot of each named dimension loaded at that time.
 
-    A delivery without the dimension's file leaves the previous snapshot in place, so the view
-    is the newest snapshot dated on or before the delivery. Output: the conformed dimension
-    columns plus ``as_of`` (the delivery date the view belongs to).
+    A delivery without a dimension's file leaves the previous snapshot in place, so the snapshot
+    is the newest one dated on or before the delivery. Output: ``file_date`` plus one
+    ``<name>_date`` column per dimension. Every input row is one delivery date (a few per week),
+    so the single ordered window runs over a calendar-sized input, never over data rows.
     """
-    rows = conform(store.read(spark, name), name, load_time=load_time)
-    dates = store.read_raw(spark, name).select("file_date").distinct()
-    mapping = asof_dates(deliveries, dates, "snapshot_date")
-    return rows.join(
-        mapping.withColumnRenamed("file_date", "as_of").withColumnRenamed("snapshot_date", "file_date"),
-        "file_date",
-    )
+    marks = deliveries.select("file_date", F.lit(None).cast("string").alias("feed"))
+    for n in names:
+        marks = marks.unionByName(store.read_raw(spark, n).select("file_date").distinct().withColumn("feed", F.lit(n)))
+    # A snapshot dated on the delivery day sorts before the delivery's own mark.
+    w = Window.orderBy("file_date", F.col("feed").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = [F.last(F.when(F.col("feed") == n, F.col("file_date")), ignorenulls=True).over(w).alias(f"{n}_date")
+            for n in names]
+    return marks.select("file_date", "feed", *cols).where(F.col("feed").isNull()).drop("feed").distinct()
 
 
 def all_deliveries(spark: SparkSession, store: FeedStore) -> DataFrame:
@@ -124,7 +120,7 @@ __all__ = [
     "delivery_versions",
     "latest_date",
     "latest_snapshot",
-    "snapshot_versions",
+    "snapshot_dates",
 ]
 
 

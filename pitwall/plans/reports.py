@@ -21,8 +21,9 @@ from pitwall.plans.history import (
     current_table,
     delivery_versions,
     history_sql,
-    snapshot_versions,
+    snapshot_dates,
 )
+from pitwall.plans.conform import conform
 from pitwall.sources.readers import FeedStore
 
 RACE_RESULTS_COLUMNS = [
@@ -40,8 +41,13 @@ CALCULATED_COLUMNS = [
 SCORED_PLACES = 10
 
 
-def _versioned(versioned: bool) -> list[str]:
-    return ["as_of"] if versioned else []
+def _snap(name: str, versioned: bool) -> list[str]:
+    """Join column naming the snapshot of dimension ``name`` a versioned result row belongs to."""
+    return [f"{name}_date"] if versioned else []
+
+
+def _dated(df: DataFrame, name: str, versioned: bool) -> list:
+    return [F.col("file_date").alias(f"{name}_date")] if versioned else []
 
 
 def wide_results(
@@ -56,29 +62,30 @@ def wide_results(
     """One wide row per result with race, circuit, driver and team attributes.
 
     Inner joins on the four ids: a result missing any dimension row is dropped. ``race_time`` is
-    the race's start time, not the driver's. With ``versioned``, every dimension carries an
-    ``as_of`` delivery date and each result joins the view of its own delivery.
+    the race's start time, not the driver's. With ``versioned``, the dimensions hold every
+    delivered snapshot and each result carries ``<dimension>_date`` columns naming the snapshot
+    loaded with its delivery (see :func:`pitwall.plans.history.snapshot_dates`).
     """
-    v = _versioned(versioned)
+    v = versioned
     res = results.select(
         "file_date", "race_id", "driver_id", "constructor_id", "grid", "fastest_lap", "points", "position",
-        *([F.col("file_date").alias("as_of")] if versioned else []),
+        *[f"{n}_date" for n in ("races", "circuits", "drivers", "constructors") if v],
     )
     r = races.select(
         "race_id", "circuit_id", "race_year", F.col("name").alias("race_name"),
-        F.col("date").alias("race_date"), F.col("time").alias("race_time"), *v,
+        F.col("date").alias("race_date"), F.col("time").alias("race_time"), *_dated(races, "races", v),
     )
-    c = circuits.select("circuit_id", F.col("location").alias("circuit_location"), *v)
+    c = circuits.select("circuit_id", F.col("location").alias("circuit_location"), *_dated(circuits, "circuits", v))
     d = drivers.select(
         "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
-        F.col("nationality").alias("driver_nationality"), *v,
+        F.col("nationality").alias("driver_nationality"), *_dated(drivers, "drivers", v),
     )
-    t = constructors.select("constructor_id", F.col("name").alias("team"), *v)
+    t = constructors.select("constructor_id", F.col("name").alias("team"), *_dated(constructors, "constructors", v))
     out = (
-        res.join(r, ["race_id", *v])
-        .join(c, ["circuit_id", *v])
-        .join(d, ["driver_id", *v])
-        .join(t, ["constructor_id", *v])
+        res.join(r, ["race_id", *_snap("races", v)])
+        .join(c, ["circuit_id", *_snap("circuits", v)])
+        .join(d, ["driver_id", *_snap("drivers", v)])
+        .join(t, ["constructor_id", *_snap("constructors", v)])
     )
     cols = [c for c in RACE_RESULTS_COLUMNS if c != "created_date"]
     return out.select(*cols, load_time_literal(created).alias("created_date"), "driver_id")
@@ -93,15 +100,18 @@ def scored_results(
 ) -> DataFrame:
     """Top-ten finishes with their era-neutral score (11 minus place), joined by id to drivers,
     teams and races (circuits take no part). Unclassified results (NULL place) never score."""
-    v = _versioned(versioned)
+    v = versioned
     res = results.where(F.col("position").between(1, SCORED_PLACES)).select(
         "file_date", "race_id", "driver_id", "constructor_id", "position", "points",
-        *([F.col("file_date").alias("as_of")] if versioned else []),
+        *[f"{n}_date" for n in ("races", "drivers", "constructors") if v],
     )
     out = (
-        res.join(drivers.select("driver_id", F.col("name").alias("driver_name"), *v), ["driver_id", *v])
-        .join(constructors.select("constructor_id", F.col("name").alias("team_name"), *v), ["constructor_id", *v])
-        .join(races.select("race_id", "race_year", *v), ["race_id", *v])
+        res.join(drivers.select("driver_id", F.col("name").alias("driver_name"), *_dated(drivers, "drivers", v)),
+                 ["driver_id", *_snap("drivers", v)])
+        .join(constructors.select("constructor_id", F.col("name").alias("team_name"),
+                                  *_dated(constructors, "constructors", v)),
+              ["constructor_id", *_snap("constructors", v)])
+        .join(races.select("race_id", "race_year", *_dated(races, "races", v)), ["race_id", *_snap("races", v)])
     )
     return out.select(
         "file_date", "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
@@ -129,14 +139,18 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     )
 
 
-def _dimension_views(spark: SparkSession, store: FeedStore, names, load_time) -> dict[str, DataFrame]:
-    """Each results delivery's view of the named dimensions.
+def _versioned_inputs(spark: SparkSession, store: FeedStore, names, load_time) -> tuple[DataFrame, dict]:
+    """Every delivery's result rows tagged with the snapshot dates loaded with them, and every
+    delivered snapshot of the named dimensions.
 
-    Only deliveries that carry result rows produce report rows, so the as-of mapping is built for
-    those dates alone (a scan of one column of the results feed).
+    Only deliveries that carry result rows produce report rows, so the mapping is built for those
+    dates alone; it is one row per delivery and joins the results as a broadcast.
     """
     deliveries = store.read_raw(spark, "results").select("file_date").distinct()
-    return {n: snapshot_versions(spark, store, n, deliveries, load_time) for n in names}
+    mapping = snapshot_dates(spark, store, deliveries, names)
+    batch = delivery_versions(spark, store, "results", load_time).join(mapping, "file_date")
+    dims = {n: conform(store.read(spark, n), n, load_time=load_time) for n in names}
+    return batch, dims
 
 
 def race_results_history(
@@ -148,8 +162,7 @@ def race_results_history(
     each race and driver the newest delivery whose row survived the joins wins. Attributes stay
     as of each row's last load.
     """
-    dims = _dimension_views(spark, store, ["races", "circuits", "drivers", "constructors"], load_time)
-    batch = delivery_versions(spark, store, "results", load_time)
+    batch, dims = _versioned_inputs(spark, store, ["races", "circuits", "drivers", "constructors"], load_time)
     wide = wide_results(batch, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"],
                         load_time, versioned=True)
     latest = first_per_key(wide, ["race_id", "driver_id"], [F.col("file_date").desc()])
@@ -165,8 +178,7 @@ def calculated_race_results_history(
     last scored delivery sets place and score. ``updated_date`` is set only for pairs matched
     again after their insert. A driver later demoted out of the top ten keeps the old row.
     """
-    dims = _dimension_views(spark, store, ["races", "drivers", "constructors"], load_time)
-    batch = delivery_versions(spark, store, "results", load_time)
+    batch, dims = _versioned_inputs(spark, store, ["races", "drivers", "constructors"], load_time)
     scored = scored_results(batch, dims["races"], dims["drivers"], dims["constructors"], versioned=True)
     first = F.struct("race_year", "team_name", "driver_name", "points", "file_date")
     last = F.struct("position", "calculated_points")
