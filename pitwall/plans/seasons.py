@@ -123,23 +123,79 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+START = "struct<date:string,race_id:bigint>"
+
+
+def _better(a_len, a_start, b_len, b_start):
+    """The longer run, the earlier start on equal length (a run of 0 never wins)."""
+    take_b = (b_len > a_len) | ((b_len == a_len) & (b_len > 0) & (b_start < a_start))
+    return F.when(take_b, b_len).otherwise(a_len), F.when(take_b, b_start).otherwise(a_start)
+
+
+def _fold_chunk(acc, c):
+    """Fold one chunk summary (in date order) into (best run, run reaching the chunk's end)."""
+    all_win = c["n"] == c["wins"]
+    carried = acc["run_len"] > 0
+    start_here = F.when(carried, acc["run_start"]).otherwise(c["prefix_start"])
+    cross_len = acc["run_len"] + F.when(all_win, c["n"]).otherwise(F.coalesce(c["prefix_len"], F.lit(0)))
+    best_len, best_start = _better(acc["best_len"], acc["best_start"], cross_len, start_here)
+    inner_len = F.when(all_win, F.lit(0)).otherwise(F.coalesce(c["best_len"], F.lit(0)))
+    best_len, best_start = _better(best_len, best_start, inner_len, c["best_start"])
+    return F.struct(
+        best_len.alias("best_len"), best_start.alias("best_start"),
+        F.when(all_win, cross_len).otherwise(F.coalesce(c["suffix_len"], F.lit(0))).alias("run_len"),
+        F.when(all_win, start_here).otherwise(c["suffix_start"]).alias("run_start"),
+    )
+
+
 def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Longest run of consecutive wins per winner (gaps-and-islands over the driver's races)."""
+    """Longest run of consecutive wins per winner, the earliest one on ties.
+
+    A driver's races are cut into chunks by the year of the race date (monotone with the race
+    order). Within a chunk, gaps-and-islands finds the runs, and each chunk is summarised by
+    its length, wins, opening run, closing run and longest inner run. The summaries of one
+    driver -- one per year raced -- are then folded in order by a JVM ``aggregate``, joining
+    runs across chunk boundaries. No task ever holds all of one driver's results.
+    """
     rows = results.join(races.select("race_id", "date"), "race_id").select(
-        "driver_id", "race_id", "date", (F.col("position") == 1).alias("won")
+        "driver_id", "race_id", "date", F.substring("date", 1, 4).alias("chunk"),
+        F.coalesce(F.col("position") == 1, F.lit(False)).alias("won"),
+    )
+    in_chunk = Window.partitionBy("driver_id", "chunk").orderBy("date", "race_id")
+    by_outcome = Window.partitionBy("driver_id", "chunk", "won").orderBy("date", "race_id")
+    numbered = rows.withColumn("rn", F.row_number().over(in_chunk)).withColumn(
+        "island", F.col("rn") - F.row_number().over(by_outcome)
+    )
+    sizes = numbered.groupBy("driver_id", "chunk").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("won").alias("wins")
+    )
+    runs = numbered.where("won").groupBy("driver_id", "chunk", "island").agg(
+        F.count(F.lit(1)).alias("len"), F.min(F.struct("date", "race_id")).alias("start"),
+        F.min("rn").alias("first_rn"), F.max("rn").alias("last_rn"),
+    ).join(sizes, ["driver_id", "chunk"])
+    edges = runs.groupBy("driver_id", "chunk").agg(
+        F.max(F.when(F.col("first_rn") == 1, F.col("len"))).alias("prefix_len"),
+        F.max(F.when(F.col("first_rn") == 1, F.col("start"))).alias("prefix_start"),
+        F.max(F.when(F.col("last_rn") == F.col("n"), F.col("len"))).alias("suffix_len"),
+        F.max(F.when(F.col("last_rn") == F.col("n"), F.col("start"))).alias("suffix_start"),
+        F.min_by(F.struct("len", "start"), F.struct(-F.col("len"), F.col("start"))).alias("best"),
     )
-    rows = rows.withColumn("won", F.coalesce("won", F.lit(False)))
-    by_driver = Window.partitionBy("driver_id").orderBy("date", "race_id")
-    by_outcome = Window.partitionBy("driver_id", "won").orderBy("date", "race_id")
-    islands = rows.withColumn("island", F.row_number().over(by_driver) - F.row_number().over(by_outcome))
-    streaks = islands.where("won").groupBy("driver_id", "island").agg(
-        F.count(F.lit(1)).alias("length"),
-        F.min(F.struct("date", "race_id")).alias("start"),
+    chunks = sizes.join(edges, ["driver_id", "chunk"], "left").select(
+        "driver_id", "wins",
+        F.struct("chunk", "n", "wins", "prefix_len", "prefix_start", "suffix_len", "suffix_start",
+                 F.col("best.len").alias("best_len"), F.col("best.start").alias("best_start")).alias("c"),
     )
-    return streaks.groupBy("driver_id").agg(
-        F.sum("length").alias("wins"),
-        F.max("length").alias("longest_streak"),
-        F.min_by(F.col("start.race_id"), F.struct(-F.col("length"), F.col("start"))).alias("streak_start_race_id"),
+    per_driver = chunks.groupBy("driver_id").agg(
+        F.sum("wins").alias("wins"), F.array_sort(F.collect_list("c")).alias("chunks")
+    ).where(F.col("wins") > 0)
+    none = F.lit(None).cast(START)
+    init = F.struct(F.lit(0).cast("bigint").alias("best_len"), none.alias("best_start"),
+                    F.lit(0).cast("bigint").alias("run_len"), none.alias("run_start"))
+    folded = F.aggregate("chunks", init, _fold_chunk)
+    return per_driver.select(
+        "driver_id", F.col("wins").cast("bigint").alias("wins"),
+        folded["best_len"].cast("bigint").alias("longest_streak"),
+        folded["best_start"]["race_id"].alias("streak_start_race_id"),
     )
 
 
