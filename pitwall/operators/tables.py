@@ -172,16 +172,20 @@ def upsert(
     schema: T.StructType | None = None,
     merge=None,
     checked: bool = False,
+    key_partitioned: bool = False,
 ) -> list:
     """Merge ``source`` into the partitioned table at ``path``; returns the touched partitions.
 
     1. Stage the source once and check its keys (no NULL, no duplicate) before any write
        (``checked`` says the caller already did both).
     2. Create the table from the source when it does not exist.
-    3. Touched partitions: those of the source plus those of target rows matching a source key
-       (a row may move when its partition value changed).
+    3. Touched partitions: those of the source, plus -- unless the partition value is a function
+       of the key (``key_partitioned``) -- those of target rows matching a source key, since such
+       a row moves when its partition value changed. That lookup reads only key and partition
+       columns.
     4. Read only the touched partitions, merge (``merge_rows`` unless ``merge`` is given), stage,
-       and publish by dynamic partition overwrite.
+       and publish by dynamic partition overwrite. A merge never removes rows, so no touched
+       partition ends up empty.
     """
     src = source if checked else stage(spark, source, "upsert-source")
     if not checked and check_keys(src, keys) == 0:
@@ -190,12 +194,13 @@ def upsert(
     if target is None:
         src.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return touched_values(src, partition_col)
-    moved = target.join(src.select(*keys), list(keys), "left_semi").select(partition_col)
-    touched = sorted(touched_values(src.select(partition_col).unionByName(moved), partition_col))
+    candidates = src.select(partition_col)
+    if not key_partitioned:
+        candidates = candidates.unionByName(
+            target.join(src.select(*keys), list(keys), "left_semi").select(partition_col)
+        )
+    touched = sorted(touched_values(candidates, partition_col))
     scope = target.where(F.col(partition_col).isin(touched))
     merged = merge(scope, src, keys) if merge else merge_rows(scope, src.select(*scope.columns), keys)
-    staged = stage(spark, merged, "upsert-merged")
-    replace_partitions(staged, path, partition_col)
-    emptied = set(touched) - set(touched_values(staged, partition_col))
-    clear_partitions(spark, path, partition_col, sorted(emptied))
+    replace_partitions(stage(spark, merged, "upsert-merged"), path, partition_col)
     return touched

@@ -85,7 +85,9 @@ def current_table(
     if name == "results":
         return latest_version(df, keys, [F.col("result_id")])
     payload = [c for c in processed_column_names(name) if c not in keys and c not in ("file_date", "ingestion_date")]
-    return latest_version(fail_on_conflicts(df, keys, payload, name), keys)
+    # One shuffle on the key serves both windows: the conflict check (key and delivery) and the
+    # pick of the latest delivery (key).
+    return latest_version(fail_on_conflicts(df.repartition(*keys), keys, payload, name), keys)
 
 
 def snapshot_dates(spark: SparkSession, store: FeedStore, deliveries: DataFrame, names) -> DataFrame:

@@ -236,7 +236,8 @@ def ingest_fact(
     rows = stage(spark, rows.select(*schema.fieldNames()), f"{name}-rows")
     loaded = check_keys(rows, keys)
     if loaded:
-        upsert(spark, rows, wh.path("processed", name), keys, "race_group", schema, checked=True)
+        upsert(spark, rows, wh.path("processed", name), keys, "race_group", schema, checked=True,
+               key_partitioned=True)
     return FeedLoad(name, stats["n"], loaded, stats["nulls"], stats["fractional"])
 
 

@@ -116,7 +116,7 @@ def live_positions_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("race_group", F.floor(F.col("race_id") / W.DEFAULT_RACE_GROUP_SIZE).cast("bigint"))
-        upsert(spark, rows, board_path, ["race_id", "driver_id"], "race_group")
+        upsert(spark, rows, board_path, ["race_id", "driver_id"], "race_group", key_partitioned=True)
 
     return _start(board, sink, checkpoint, once, mode="update")
 
@@ -180,6 +180,30 @@ def _delivery_marks(spark: SparkSession, store: FeedStore, names) -> DataFrame:
 STANDINGS_FEEDS = ("circuits", "races", "constructors", "drivers", "results")
 
 
+def needed_loads(present: dict[str, set]) -> dict[str, list[str]]:
+    """The feed loads of a micro-batch's deliveries that something reads, in date order.
+
+    A delivery with result rows loads everything it carries. In a delivery without results, a
+    dimension snapshot that a later snapshot of the same batch replaces before the next results
+    delivery (or the end of the batch) is never read by a report, so it is skipped.
+    """
+    dates = sorted(present)
+    plan: dict[str, list[str]] = {}
+    for i, d in enumerate(dates):
+        later = dates[i + 1:]
+        reader = next((x for x in later if "results" in present[x]), None)
+        feeds = []
+        for n in STANDINGS_FEEDS:
+            if n not in present[d]:
+                continue
+            replaced = any(n in present[x] for x in later if reader is None or x <= reader)
+            if "results" in present[d] or not replaced:
+                feeds.append(n)
+        if feeds:
+            plan[d] = feeds
+    return plan
+
+
 def driver_standings_stream(
     spark: SparkSession, store: FeedStore, wh: W.Warehouse, checkpoint: str,
     load_time: _dt.datetime | None = None, once: bool = True,
@@ -194,8 +218,7 @@ def driver_standings_stream(
         present: dict[str, set] = {}
         for r in batch.select("file_date", "feed").distinct().collect():
             present.setdefault(r["file_date"], set()).add(r["feed"])
-        for d in sorted(present):
-            feeds = [n for n in STANDINGS_FEEDS if n in present[d]]
+        for d, feeds in needed_loads(present).items():
             W.ingest_batch(wh, store, d, feeds=feeds, load_time=load_time)
             if "results" in feeds:
                 W.refresh_race_results(wh, d, load_time)
@@ -238,7 +261,8 @@ def late_row_alerts_stream(
             arrivals = batch.where(F.col("feed") != "races").groupBy("feed", "race_id", "file_date").agg(
                 F.count(F.lit(1)).alias("rows")
             ).withColumn("race_group", F.floor(F.col("race_id") / W.DEFAULT_RACE_GROUP_SIZE).cast("bigint"))
-            upsert(spark, arrivals, f"{root}/arrivals", ["feed", "race_id", "file_date"], "race_group")
+            upsert(spark, arrivals, f"{root}/arrivals", ["feed", "race_id", "file_date"], "race_group",
+                   key_partitioned=True)
             dates = batch.select("file_date").distinct()
             known = read_table(spark, f"{root}/deliveries")
             (dates if known is None else dates.join(known, "file_date", "left_anti")).write.mode("append").parquet(

@@ -57,3 +57,19 @@ def test_results_stream_survives_restarts(spark, sf001, scratch):
     st.run_to_end(st.ingest_results_stream(spark, store, wh, checkpoint, load_time=q.load_time_of(spark)))
     assert wh.table("processed", "results").count() == before
     assert isinstance(wh, W.Warehouse)
+
+
+def test_needed_loads_skip_replaced_snapshots():
+    present = {
+        "2024-01-01": {"circuits", "races", "drivers", "constructors", "results"},
+        "2024-01-08": {"circuits", "races", "drivers", "constructors"},
+        "2024-01-15": {"circuits", "races", "drivers", "constructors", "results"},
+        "2024-01-22": {"races", "drivers"},
+        "2024-01-29": {"circuits", "races"},
+    }
+    plan = st.needed_loads(present)
+    assert plan["2024-01-01"] == ["circuits", "races", "constructors", "drivers", "results"]
+    assert "2024-01-08" not in plan  # replaced by the next delivery before results arrive
+    assert plan["2024-01-15"] == ["circuits", "races", "constructors", "drivers", "results"]
+    assert plan["2024-01-22"] == ["drivers"]  # races is replaced again on 01-29
+    assert plan["2024-01-29"] == ["circuits", "races"]
