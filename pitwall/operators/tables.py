@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.session import scratch_path
+from pitwall.session import remove_own_folder, scratch_path
 
 
 class SourceKeyError(ValueError):
@@ -66,6 +66,34 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
+class Staging:
+    """Folders one job stages rows in, under the shared checkpoint folder.
+
+    Used as a context manager: on success the folders this object created are removed; on
+    failure they are kept, so the staged rows can be inspected or published again. Nothing else
+    is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def put(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_path(self.spark, purpose)
+        df.write.mode("overwrite").parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> "Staging":
+        return self
+
+    def __exit__(self, exc_type, exc, tb) -> None:
+        if exc_type is None:
+            for path in self.paths:
+                remove_own_folder(self.spark, path)
+            self.paths.clear()
+
+
 def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
@@ -102,22 +130,33 @@ def _any_null(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
-def check_keys(source: DataFrame, keys: Sequence[str]) -> int:
-    """Raise before writing when a key field is NULL or a key occurs twice in the source.
+def key_summary(source: DataFrame, keys: Sequence[str], partition_col: str | None = None) -> tuple[int, list]:
+    """Check the rows to merge and list the partitions they touch, in one aggregation job.
 
-    One aggregation job; returns the number of source rows.
+    Raises before anything is written when a key field is NULL or a key occurs twice. Returns
+    the number of rows and the distinct values of ``partition_col`` (one per touched partition,
+    so the list is bounded by the table's partition count).
     """
-    per_key = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(_any_null(keys)).alias("null_key"))
+    part = F.first(partition_col) if partition_col else F.lit(None)
+    per_key = source.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.max(_any_null(keys)).alias("null_key"), part.alias("part")
+    )
     stats = per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.coalesce(F.max("n"), F.lit(0)).alias("most"),
         F.coalesce(F.max("null_key"), F.lit(False)).alias("null_key"),
+        F.collect_set("part").alias("parts"),
     ).first()
     if stats["null_key"]:
         raise SourceKeyError(f"NULL value in merge key {list(keys)}")
     if stats["most"] > 1:
         raise SourceKeyError(f"duplicate merge key {list(keys)} in the rows to merge")
-    return stats["rows"]
+    return stats["rows"], sorted(stats["parts"])
+
+
+def check_keys(source: DataFrame, keys: Sequence[str]) -> int:
+    """Raise before writing when a key field is NULL or a key occurs twice; returns the row count."""
+    return key_summary(source, keys)[0]
 
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -173,11 +212,13 @@ def upsert(
     merge=None,
     checked: bool = False,
     key_partitioned: bool = False,
+    touched: Sequence | None = None,
 ) -> list:
     """Merge ``source`` into the partitioned table at ``path``; returns the touched partitions.
 
     1. Stage the source once and check its keys (no NULL, no duplicate) before any write
-       (``checked`` says the caller already did both).
+       (``checked`` says the caller already did both; ``touched`` then may carry the source's
+       partitions from that check).
     2. Create the table from the source when it does not exist.
     3. Touched partitions: those of the source, plus -- unless the partition value is a function
        of the key (``key_partitioned``) -- those of target rows matching a source key, since such
@@ -187,20 +228,23 @@ def upsert(
        and publish by dynamic partition overwrite. A merge never removes rows, so no touched
        partition ends up empty.
     """
-    src = source if checked else stage(spark, source, "upsert-source")
-    if not checked and check_keys(src, keys) == 0:
-        return []
-    target = read_table(spark, path, schema)
-    if target is None:
-        src.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return touched_values(src, partition_col)
-    candidates = src.select(partition_col)
-    if not key_partitioned:
-        candidates = candidates.unionByName(
-            target.join(src.select(*keys), list(keys), "left_semi").select(partition_col)
-        )
-    touched = sorted(touched_values(candidates, partition_col))
-    scope = target.where(F.col(partition_col).isin(touched))
-    merged = merge(scope, src, keys) if merge else merge_rows(scope, src.select(*scope.columns), keys)
-    replace_partitions(stage(spark, merged, "upsert-merged"), path, partition_col)
-    return touched
+    with Staging(spark) as staging:
+        src = source
+        if not checked:
+            src = staging.put(source, "upsert-source")
+            rows, touched = key_summary(src, keys, partition_col)
+            if rows == 0:
+                return []
+        target = read_table(spark, path, schema)
+        if target is None:
+            src.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+            return list(touched) if touched is not None else touched_values(src, partition_col)
+        if touched is None:
+            touched = touched_values(src, partition_col)
+        if not key_partitioned:
+            moved = target.join(src.select(*keys), list(keys), "left_semi").select(partition_col)
+            touched = sorted(set(touched) | set(touched_values(moved, partition_col)))
+        scope = target.where(F.col(partition_col).isin(touched))
+        merged = merge(scope, src, keys) if merge else merge_rows(scope, src.select(*scope.columns), keys)
+        replace_partitions(staging.put(merged, "upsert-merged"), path, partition_col)
+        return touched

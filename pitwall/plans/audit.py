@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import is_fractional
 from pitwall.operators.versions import first_per_key
-from pitwall.plans.history import FACT_KEYS, any_null, history_sql
+from pitwall.plans.history import any_null, history_sql
 from pitwall.sources.feeds import DIMENSION_FEEDS, FACT_FEEDS, FEEDS, feed
 from pitwall.sources.readers import FeedStore
 

@@ -46,7 +46,7 @@ def _snap(name: str, versioned: bool) -> list[str]:
     return [f"{name}_date"] if versioned else []
 
 
-def _dated(df: DataFrame, name: str, versioned: bool) -> list:
+def _dated(name: str, versioned: bool) -> list:
     return [F.col("file_date").alias(f"{name}_date")] if versioned else []
 
 
@@ -73,14 +73,14 @@ def wide_results(
     )
     r = races.select(
         "race_id", "circuit_id", "race_year", F.col("name").alias("race_name"),
-        F.col("date").alias("race_date"), F.col("time").alias("race_time"), *_dated(races, "races", v),
+        F.col("date").alias("race_date"), F.col("time").alias("race_time"), *_dated("races", v),
     )
-    c = circuits.select("circuit_id", F.col("location").alias("circuit_location"), *_dated(circuits, "circuits", v))
+    c = circuits.select("circuit_id", F.col("location").alias("circuit_location"), *_dated("circuits", v))
     d = drivers.select(
         "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
-        F.col("nationality").alias("driver_nationality"), *_dated(drivers, "drivers", v),
+        F.col("nationality").alias("driver_nationality"), *_dated("drivers", v),
     )
-    t = constructors.select("constructor_id", F.col("name").alias("team"), *_dated(constructors, "constructors", v))
+    t = constructors.select("constructor_id", F.col("name").alias("team"), *_dated("constructors", v))
     out = (
         res.join(r, ["race_id", *_snap("races", v)])
         .join(c, ["circuit_id", *_snap("circuits", v)])
@@ -106,12 +106,12 @@ def scored_results(
         *[f"{n}_date" for n in ("races", "drivers", "constructors") if v],
     )
     out = (
-        res.join(drivers.select("driver_id", F.col("name").alias("driver_name"), *_dated(drivers, "drivers", v)),
+        res.join(drivers.select("driver_id", F.col("name").alias("driver_name"), *_dated("drivers", v)),
                  ["driver_id", *_snap("drivers", v)])
         .join(constructors.select("constructor_id", F.col("name").alias("team_name"),
-                                  *_dated(constructors, "constructors", v)),
+                                  *_dated("constructors", v)),
               ["constructor_id", *_snap("constructors", v)])
-        .join(races.select("race_id", "race_year", *_dated(races, "races", v)), ["race_id", *_snap("races", v)])
+        .join(races.select("race_id", "race_year", *_dated("races", v)), ["race_id", *_snap("races", v)])
     )
     return out.select(
         "file_date", "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import full_name
 from pitwall.operators.ranking import standing_rank
 from pitwall.plans.history import history_sql
 

@@ -19,23 +19,25 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.functions.columns import is_fractional
 from pitwall.operators.tables import (
     SourceKeyError,
-    check_keys,
+    Staging,
     clear_partitions,
     ensure_table,
+    key_summary,
     merge_columns,
     overwrite_table,
     read_table,
     replace_partitions,
-    stage,
     touched_values,
     upsert,
 )
@@ -86,6 +88,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     race_group_size: int = DEFAULT_RACE_GROUP_SIZE
+    parallelism: int = 4  # feeds (or reports) of one delivery loaded at the same time
     _schemas: dict = field(default_factory=dict, repr=False)
 
     def path(self, layer: str, name: str) -> str:
@@ -174,6 +177,15 @@ def _score_rows(scored: DataFrame, file_date: str | None) -> DataFrame:
 
 # ---- ingestion -------------------------------------------------------------------------------
 
+def _concurrently(wh: Warehouse, tasks: list) -> list:
+    """Run independent table jobs from driver threads (Spark schedules their jobs side by side);
+    results keep the order of ``tasks`` and the first failure is raised."""
+    if wh.parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(wh.parallelism, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _present(spark: SparkSession, store: FeedStore, file_date: str, feeds) -> set[str]:
     """Which of ``feeds`` have rows for the delivery (one small job over all of them)."""
     frames = [store.read_raw(spark, n, file_date).select(F.lit(n).alias("feed")).limit(1) for n in feeds]
@@ -211,6 +223,10 @@ def ingest_fact(
     Rows with a NULL key field go to the quarantine folder. Results keep the lowest result id
     per race and driver; the other feeds collapse exact repeats and fail, before writing, on two
     differing rows of one key. Fractional points become NULL and are counted.
+
+    Jobs: one writes the deduplicated rows to staging while an ``Observation`` counts the
+    delivery (rows, NULL keys, fractional points); one checks keys and lists touched partitions;
+    then the upsert reads, merges, stages and publishes only those partitions.
     """
     spark = wh.spark
     validate_date(file_date)
@@ -218,26 +234,29 @@ def ingest_fact(
     raw = store.read(spark, name, file_date)
     extra = [is_fractional(F.col("points")).alias("_fractional")] if name == "results" else []
     src = conform(raw, name, data_source, load_time, extra).withColumn("race_group", wh.race_group())
-    src = stage(spark, src.withColumn("_null_key", any_null(keys)), f"{name}-delivery")
-    stats = src.agg(
+    counts = Observation(f"{name}-{file_date}-{uuid.uuid4().hex[:8]}")
+    observed = src.observe(
+        counts,
         F.count(F.lit(1)).alias("n"),
-        F.count_if("_null_key").alias("nulls"),
+        F.count_if(any_null(keys)).alias("nulls"),
         (F.count_if("_fractional") if name == "results" else F.lit(0)).alias("fractional"),
-    ).first()
-    if stats["nulls"]:
-        quarantine = src.where("_null_key").drop("_null_key", "_fractional", "race_group")
-        replace_partitions(quarantine, wh.path("quarantine", name), "file_date")
-    clean = src.where(~F.col("_null_key")).drop("_null_key", "_fractional")
+    )
+    clean = observed.where(~any_null(keys)).drop(*[c for c in ("_fractional",) if extra])
     if name == "results":
         rows = first_per_key(clean, keys, [F.col("result_id")])
     else:
         rows = clean.dropDuplicates()
     schema = wh.schema("processed", name)
-    rows = stage(spark, rows.select(*schema.fieldNames()), f"{name}-rows")
-    loaded = check_keys(rows, keys)
-    if loaded:
-        upsert(spark, rows, wh.path("processed", name), keys, "race_group", schema, checked=True,
-               key_partitioned=True)
+    with Staging(spark) as staging:
+        rows = staging.put(rows.select(*schema.fieldNames()), f"{name}-rows")
+        stats = counts.get
+        if stats["nulls"]:
+            quarantine = conform(raw, name, data_source, load_time).where(any_null(keys))
+            replace_partitions(quarantine, wh.path("quarantine", name), "file_date")
+        loaded, touched = key_summary(rows, keys, "race_group")
+        if loaded:
+            upsert(spark, rows, wh.path("processed", name), keys, "race_group", schema, checked=True,
+                   key_partitioned=True, touched=touched)
     return FeedLoad(name, stats["n"], loaded, stats["nulls"], stats["fractional"])
 
 
@@ -260,13 +279,13 @@ def ingest_batch(
     if missing:
         raise MissingDeliveryError(f"delivery {file_date} lacks {sorted(missing)}; nothing was written")
     load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
-    loads = []
-    for name in DIMENSION_FEEDS:
-        if name in requested:
-            loads.append(ingest_snapshot(wh, store, name, file_date, data_source, load_time, checked=True))
-    for name in FACT_FEEDS:
-        if name in requested:
-            loads.append(ingest_fact(wh, store, name, file_date, data_source, load_time))
+    # Feeds are independent tables: each phase submits its feeds' jobs concurrently.
+    dims = [n for n in DIMENSION_FEEDS if n in requested]
+    facts = [n for n in FACT_FEEDS if n in requested]
+    loads = _concurrently(wh, [lambda n=n: ingest_snapshot(wh, store, n, file_date, data_source, load_time, checked=True)
+                               for n in dims])
+    loads += _concurrently(wh, [lambda n=n: ingest_fact(wh, store, n, file_date, data_source, load_time)
+                                for n in facts])
     return spark.createDataFrame(
         [(x.feed, x.rows_read, x.rows_loaded, x.rows_quarantined) for x in loads], LOAD_SCHEMA
     )
@@ -332,10 +351,13 @@ def refresh_reports(wh: Warehouse, file_date: str, load_time: _dt.datetime | Non
         ensure_table(wh.spark, wh.path("presentation", "calculated_race_results"),
                      wh.schema("presentation", "calculated_race_results"), "race_year")
         return
-    refresh_race_results(wh, file_date, load_time)
-    refresh_standings(wh, file_date, "driver_standings")
-    refresh_standings(wh, file_date, "constructor_standings")
-    refresh_calculated_race_results(wh, file_date, load_time)
+    def report_and_standings():
+        refresh_race_results(wh, file_date, load_time)
+        _concurrently(wh, [lambda: refresh_standings(wh, file_date, "driver_standings"),
+                           lambda: refresh_standings(wh, file_date, "constructor_standings")])
+
+    # The scores read only processed tables, so they refresh beside the race report.
+    _concurrently(wh, [report_and_standings, lambda: refresh_calculated_race_results(wh, file_date, load_time)])
 
 
 # ---- whole-history jobs --------------------------------------------------------------------
@@ -410,20 +432,78 @@ def backfill(wh: Warehouse, store: FeedStore, load_time: _dt.datetime | None = N
                 df = df.withColumn("race_group", wh.race_group())
             overwrite_table(df.select(*wh.schema("processed", name).fieldNames()), wh.path("processed", name),
                             wh.partition_column("processed", name))
-    report = None
-    if wanted & {"race_results", "driver_standings", "constructor_standings"}:
-        report = stage(spark, rep.race_results_history(spark, store, load_time, with_key=True), "backfill-report")
-        if "race_results" in wanted:
-            overwrite_table(report, wh.path("presentation", "race_results"), "race_year")
-    for name, build in (("driver_standings", rep.driver_standings), ("constructor_standings", rep.constructor_standings)):
-        if name in wanted:
-            overwrite_table(build(report), wh.path("presentation", name), "race_year")
+    with Staging(spark) as staging:
+        if wanted & {"race_results", "driver_standings", "constructor_standings"}:
+            report = staging.put(rep.race_results_history(spark, store, load_time, with_key=True), "backfill-report")
+            if "race_results" in wanted:
+                overwrite_table(report, wh.path("presentation", "race_results"), "race_year")
+            for name, build in (("driver_standings", rep.driver_standings),
+                                ("constructor_standings", rep.constructor_standings)):
+                if name in wanted:
+                    overwrite_table(build(report), wh.path("presentation", name), "race_year")
     if "calculated_race_results" in wanted:
         scores = rep.calculated_race_results_history(spark, store, load_time, with_origin=True)
         overwrite_table(scores.select(*wh.schema("presentation", "calculated_race_results").fieldNames()),
                         wh.path("presentation", "calculated_race_results"), "race_year")
 
 
+def append_delivery(wh: Warehouse, store: FeedStore, file_date: str, load_time: _dt.datetime | None = None) -> int:
+    """Append a delivery's results with no key check -- the reload step after
+    :func:`drop_delivery_races` removed its races. Rows are conformed and deduplicated like an
+    upsert's source; returns the number of rows appended."""
+    keys = list(FACT_KEYS["results"])
+    rows = conform(store.read(wh.spark, "results", file_date), "results", load_time=load_time)
+    rows = first_per_key(rows.where(~any_null(keys)), keys, [F.col("result_id")]).withColumn("race_group", wh.race_group())
+    with Staging(wh.spark) as staging:
+        staged = staging.put(rows.select(*wh.schema("processed", "results").fieldNames()), "append")
+        staged.write.mode("append").partitionBy("race_group").parquet(wh.path("processed", "results"))
+        return staged.count()
+
+
+def rebuild_reports(wh: Warehouse, load_time: _dt.datetime | None = None, names=("race_results", "calculated_race_results")) -> None:
+    """Replace the race report and/or the scores whole from the current processed tables.
+
+    Repairs what incremental merges leave behind by design: attributes changed after a row's
+    last load, stale awarded points and rows of drivers demoted out of the top ten.
+    """
+    results, races, circuits, drivers, constructors = (
+        wh.table("processed", n) for n in ("results", "races", "circuits", "drivers", "constructors")
+    )
+    with Staging(wh.spark) as staging:
+        if "race_results" in names:
+            wide = rep.wide_results(results, races, circuits, drivers, constructors, load_time)
+            rows = staging.put(wide.select(*wh.schema("presentation", "race_results").fieldNames()), "rebuild")
+            overwrite_table(rows, wh.path("presentation", "race_results"), "race_year")
+        if "calculated_race_results" in names:
+            scored = rep.scored_results(results, races, drivers, constructors)
+            stamp = load_time_literal(load_time)
+            rows = _score_rows(scored, None).select(
+                *[c for c in rep.CALCULATED_COLUMNS if c not in ("created_date", "updated_date")],
+                stamp.alias("created_date"), F.lit(None).cast("timestamp").alias("updated_date"),
+                F.lit(None).cast("string").alias("created_by"),
+            )
+            overwrite_table(staging.put(rows, "rebuild"), wh.path("presentation", "calculated_race_results"), "race_year")
+
+
+def register_layers(wh: Warehouse, processed_db: str = "processed", presentation_db: str = "presentation") -> None:
+    """Name the layers in the session catalog: one database per layer at its folder, one table
+    per stored table, so that ``spark.table("presentation.driver_standings")`` and SQL work.
+
+    Tables are registered over their folders; partitioned ones have their partitions recovered
+    from the layout. Call again after loads to pick up new tables and partitions.
+    """
+    spark = wh.spark
+    for db, layer, names in ((processed_db, "processed", FEEDS), (presentation_db, "presentation", PRESENTATION_TABLES)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root.rstrip('/')}/{layer}'")
+        for name in names:
+            if read_table(spark, wh.path(layer, name)) is not None:
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING parquet LOCATION '{wh.path(layer, name)}'")
+                if wh.partition_column(layer, name):
+                    # Partitions are tracked by the catalog: pick up those written since.
+                    spark.sql(f"MSCK REPAIR TABLE {db}.{name}")
+                spark.sql(f"REFRESH TABLE {db}.{name}")
+
+
 def drop_delivery_races(wh: Warehouse, store: FeedStore, file_date: str) -> list:
     """Remove from processed results every race the delivery's results name, whichever
     delivery wrote the rows, so that the delivery can be reloaded by a plain append.
@@ -439,15 +519,19 @@ def drop_delivery_races(wh: Warehouse, store: FeedStore, file_date: str) -> list
         return []
     path = wh.path("processed", "results")
     scope = wh.stored("processed", "results").where(F.col("race_group").isin(groups))
-    kept = stage(spark, scope.join(named, "race_id", "left_anti"), "drop-races")
-    replace_partitions(kept, path, "race_group")
-    clear_partitions(spark, path, "race_group", sorted(set(groups) - set(touched_values(kept, "race_group"))))
+    with Staging(spark) as staging:
+        kept = staging.put(scope.join(named, "race_id", "left_anti"), "drop-races")
+        replace_partitions(kept, path, "race_group")
+        clear_partitions(spark, path, "race_group", sorted(set(groups) - set(touched_values(kept, "race_group"))))
     return groups
 
 
 __all__ = [
     "FeedLoad",
+    "append_delivery",
     "backfill",
+    "rebuild_reports",
+    "register_layers",
     "MissingDeliveryError",
     "SourceKeyError",
     "Warehouse",

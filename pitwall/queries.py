@@ -16,16 +16,16 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall import streaming as st
 from pitwall.plans import audit as aud
 from pitwall.plans import dominance as dom
-from pitwall.plans import reports as rep
 from pitwall.plans import laps, models, ratings
+from pitwall.plans import reports as rep
 from pitwall.plans import seasons as sea
 from pitwall.plans import sketches as sk
 from pitwall.plans import warehouse as wh_
 from pitwall.plans.history import current_table
 from pitwall.session import scratch_path
-from pitwall import streaming as st
 from pitwall.sources.readers import DeliveriesThrough, ParquetFeedStore
 
 LOAD_TIME_SETTING = "pitwall.load_time"
@@ -66,14 +66,22 @@ def constructor_standings(spark: SparkSession, feed_root: str) -> DataFrame:
     return rep.constructor_standings(race_results(spark, feed_root))
 
 
+def _rebuilt(spark: SparkSession, feed_root: str, name: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    t = load_time_of(spark)
+    wh_.backfill(wh, _store(feed_root), t, tables=["results", "races", "circuits", "drivers", "constructors"])
+    wh_.rebuild_reports(wh, t, names=(name,))
+    return wh.table("presentation", name)
+
+
 def rebuild_race_results(spark: SparkSession, feed_root: str) -> DataFrame:
-    """The race report rebuilt from the current processed tables."""
-    return rep.rebuild_race_results(spark, _store(feed_root), load_time_of(spark))
+    """The race report replaced whole from the current processed tables (latest attributes)."""
+    return _rebuilt(spark, feed_root, "race_results")
 
 
 def rebuild_calculated_race_results(spark: SparkSession, feed_root: str) -> DataFrame:
-    """The scores rebuilt from the current processed tables."""
-    return rep.rebuild_calculated_race_results(spark, _store(feed_root), load_time_of(spark))
+    """The scores replaced whole from the current processed tables."""
+    return _rebuilt(spark, feed_root, "calculated_race_results")
 
 
 def rows_per_race(spark: SparkSession, feed_root: str) -> DataFrame:
@@ -87,7 +95,7 @@ def rows_per_race_qualifying(spark: SparkSession, feed_root: str) -> DataFrame:
 
 
 def default_classified_race(race_report: DataFrame) -> tuple[int, str]:
-    """The first race (lowest round, then race id) of the newest season in the report."""
+    """The first race (earliest date, then lowest race id) of the newest season in the report."""
     row = (
         race_report.join(race_report.agg(F.max("race_year").alias("race_year")), "race_year")
         .orderBy("race_date", "race_id")

@@ -42,9 +42,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Scratch folders named by this process; only these may be removed again.
+_MADE_HERE: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the checkpoint root for one run's staged rows."""
-    return f"{checkpoint_root(spark)}/pitwall-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/pitwall-{purpose}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a scratch folder this process named with :func:`scratch_path`; any other path is
+    left alone. Returns whether something was removed."""
+    if path not in _MADE_HERE:
+        return False
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    removed = bool(fs.delete(hadoop_path, True))
+    _MADE_HERE.discard(path)
+    return removed
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

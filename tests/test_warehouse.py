@@ -126,3 +126,30 @@ def test_conflicting_keys_fail_before_writing(spark):
     with pytest.raises(Exception, match="duplicate"):
         for d in dates:
             W.ingest_fact(wh, store, "lap_times", d, load_time=LOAD_TIME)
+
+
+def test_drop_then_append_restores_the_delivery(spark, sf001):
+    store = ParquetFeedStore(sf001)
+    last = sorted(r[0] for r in store.read_raw(spark, "results").select("file_date").distinct().collect())[-1]
+    wh = q.new_warehouse(spark)
+    W.backfill(wh, DeliveriesThrough(store, last, inclusive=False), LOAD_TIME, tables=["results"])
+    W.ingest_fact(wh, store, "results", last, load_time=LOAD_TIME)
+    loaded = sorted(map(repr, spark_rows(wh.table("processed", "results"))[1]))
+    W.drop_delivery_races(wh, store, last)
+    W.append_delivery(wh, store, last, LOAD_TIME)
+    # Rows of the dropped races that came from earlier deliveries are gone for good; everything
+    # else, and every row of the delivery itself, is back.
+    after = spark_rows(wh.table("processed", "results"))[1]
+    assert len(after) <= len(loaded)
+    assert set(map(repr, after)) <= set(loaded)
+    named = {r[0] for r in store.read_raw(spark, "results", last).select("raceId").distinct().collect()}
+    mine = [r for r in wh.table("processed", "results").collect() if r["race_id"] in named]
+    assert all(r["file_date"] == last for r in mine)
+
+
+def test_layers_are_named_in_the_catalog(loaded, spark):
+    wh, counts = loaded
+    W.register_layers(wh, "proc_test", "pres_test")
+    expected = {r["table_name"]: r["rows"] for r in counts.collect()}
+    assert spark.table("proc_test.results").count() == expected["results"]
+    assert spark.sql("SELECT count(*) FROM pres_test.driver_standings").first()[0] == expected["driver_standings"]
