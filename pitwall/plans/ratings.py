@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 DAMPING = 0.85
 TOLERANCE = 1e-13  # L1 change of the score vector at which iteration stops
 MAX_ITERATIONS = 300
+# Score vectors up to this many drivers (about 16 bytes each) are broadcast to the result rows;
+# beyond it each step joins them with a shuffle instead.
+BROADCAST_MAX_DRIVERS = 4_000_000
 
 
 def beat_rank(
@@ -30,7 +33,9 @@ def beat_rank(
     ``score_i = (1 - d) / N + d * (sum_j score_j * w(j->i) / W_j + dangling / N)`` where
     ``w(j->i)`` counts races in which i finished ahead of j, ``W_j`` is j's total outgoing weight
     and ``dangling`` is the score of drivers who never finished behind anyone. Each step's scores
-    are checkpointed, which keeps the plan of the next step short.
+    are checkpointed, which keeps the plan of the next step short. The result rows are
+    partitioned by race once; with the score vector broadcast, a step shuffles only the per-row
+    inflow, pre-aggregated per driver.
     """
     rows = results.join(races.select("race_id"), "race_id", "left_semi").select(
         "race_id", "driver_id", "position_order"
@@ -45,8 +50,10 @@ def beat_rank(
     upto = by_race.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     race_total = Window.partitionBy("race_id")
     score = out_weight.select("driver_id", F.lit(1.0 / n).alias("score"), "out_w")
+    broadcast = n <= BROADCAST_MAX_DRIVERS  # n is exact, so this is a checked size
     for _ in range(max_iterations):
-        share = rows_w.join(score.select("driver_id", "score"), "driver_id").withColumn(
+        scores = score.select("driver_id", "score")
+        share = rows_w.join(F.broadcast(scores) if broadcast else scores, "driver_id").withColumn(
             "c", F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(0.0)
         )
         inflow = share.withColumn(
