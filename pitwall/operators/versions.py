@@ -42,3 +42,29 @@ def fail_on_conflicts(df: DataFrame, keys: Sequence[str], payload: Sequence[str]
 def latest_version(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[Column] = ()) -> DataFrame:
     """The row of each key's latest ``file_date`` (ties within a delivery broken by ``tiebreak``)."""
     return first_per_key(df, keys, [F.col("file_date").desc(), *tiebreak])
+
+
+def latest_checked_version(df: DataFrame, keys: Sequence[str], payload: Sequence[str], what: str) -> DataFrame:
+    """:func:`latest_version` plus the :func:`fail_on_conflicts` check, in one window.
+
+    Rows of a key are ordered by delivery (newest first) and then by their payload, so two
+    differing rows of one delivery are neighbours; comparing each row with its predecessor
+    finds them. One shuffle and one sort serve both the check and the pick.
+
+    The check compares window outputs only (the previous row's and this row's values, both
+    produced by the window), never the input columns, so predicates of a later query that the
+    optimizer merges into the same filter cannot rewrite it.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col("file_date").desc(), *[F.col(c).asc_nulls_first() for c in payload])
+    here = w.rowsBetween(Window.currentRow, Window.currentRow)
+    marked = df.withColumn("_row", F.struct(*[F.col(c) for c in payload]))
+    marked = marked.select(
+        "*",
+        F.lag("file_date").over(w).alias("_prev_date"), F.first("file_date").over(here).alias("_this_date"),
+        F.lag("_row").over(w).alias("_prev_row"), F.first("_row").over(here).alias("_this_row"),
+        F.row_number().over(w).alias("_rn"),
+    )
+    conflict = (F.col("_prev_date") == F.col("_this_date")) & ~F.col("_prev_row").eqNullSafe(F.col("_this_row"))
+    message = F.concat(F.lit(f"conflicting duplicate key in {what}, delivery "), F.col("_this_date"))
+    checked = marked.where(F.coalesce(F.when(conflict, F.raise_error(message)), F.lit(True)))
+    return checked.where(F.col("_rn") == 1).drop("_row", "_prev_date", "_this_date", "_prev_row", "_this_row", "_rn")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.versions import fail_on_conflicts, first_per_key, latest_version
+from pitwall.operators.versions import fail_on_conflicts, first_per_key, latest_checked_version, latest_version
 from pitwall.plans.conform import conform, processed_column_names
 from pitwall.sources.feeds import DIMENSION_FEEDS, feed
 from pitwall.sources.readers import FeedStore
@@ -85,9 +85,7 @@ def current_table(
     if name == "results":
         return latest_version(df, keys, [F.col("result_id")])
     payload = [c for c in processed_column_names(name) if c not in keys and c not in ("file_date", "ingestion_date")]
-    # One shuffle on the key serves both windows: the conflict check (key and delivery) and the
-    # pick of the latest delivery (key).
-    return latest_version(fail_on_conflicts(df.repartition(*keys), keys, payload, name), keys)
+    return latest_checked_version(df, keys, payload, name)
 
 
 def snapshot_dates(spark: SparkSession, store: FeedStore, deliveries: DataFrame, names) -> DataFrame:

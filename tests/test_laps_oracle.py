@@ -67,3 +67,26 @@ def test_approx_quantiles_rank_error(spark, sf01):
             hi = sum(1 for v in values if v <= value)
             assert lo <= hi, "value not in the circuit's laps"
             assert min(abs(r - target) for r in (lo, hi, min(max(target, lo), hi))) <= 0.01 * n
+
+
+def test_conflicting_rows_of_one_delivery_stop_the_query(spark):
+    import os
+
+    from pitwall.plans.history import current_table
+    from pitwall.sources import ParquetFeedStore
+
+    odd = ParquetFeedStore(os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    with pytest.raises(Exception, match="conflicting duplicate key in lap_times"):
+        current_table(spark, odd, "lap_times").count()
+
+
+def test_exact_repeats_are_not_conflicts(spark):
+    from pitwall.operators.versions import latest_checked_version
+
+    rows = spark.createDataFrame(
+        [(1, 1, "2024-01-01", 90000, None), (1, 1, "2024-01-01", 90000, None), (1, 1, "2024-01-08", 91000, 2),
+         (1, 2, "2024-01-01", 88000, 1)],
+        "race_id bigint, lap int, file_date string, milliseconds int, position int",
+    )
+    got = sorted(tuple(r) for r in latest_checked_version(rows, ["race_id", "lap"], ["milliseconds", "position"], "t").collect())
+    assert got == [(1, 1, "2024-01-08", 91000, 2), (1, 2, "2024-01-01", 88000, 1)]
