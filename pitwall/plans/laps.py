@@ -1,10 +1,10 @@
 """Lap timing and pit stop analytics.
 
-``lap_times`` is the largest table, and one race, circuit or driver can hold a large share of
-its rows. Per-race and per-circuit figures are therefore computed as aggregates (which combine
-map-side before the shuffle) joined back to the rows, not as windows that would pull a whole
-race into one task; adaptive execution splits a skewed join partition. Windows are used only
-within one driver's race, a few dozen laps.
+``lap_times`` is the largest table, and one circuit or driver can hold a large share of its
+rows. Per-circuit and per-season figures are therefore computed as aggregates (which combine
+map-side before the shuffle), joined back through a broadcast of the small aggregate, never as
+windows that would pull a whole circuit or driver into one task. Windows run only over bounded
+groups: one race (its laps), one lap of a race, or one driver's race.
 """
 
 from __future__ import annotations
@@ -24,20 +24,30 @@ def _timed(laps: DataFrame) -> DataFrame:
 
 
 def fastest_lap_per_race(laps: DataFrame) -> DataFrame:
-    """Every driver who set the race's fastest lap, with the first lap they set it on."""
-    timed = _timed(laps)
-    best = timed.groupBy("race_id").agg(F.min("milliseconds").alias("best"))
-    at_best = timed.join(best, "race_id").where(F.col("milliseconds") == F.col("best"))
-    return at_best.groupBy("race_id", "driver_id").agg(
-        F.min("lap").alias("lap"), F.first("best").alias("milliseconds")
+    """Every driver who set the race's fastest lap, with the first lap they set it on.
+
+    Each driver's best lap is found by an aggregate first; the race's best is then a window over
+    the race's few driver rows.
+    """
+    per_driver = _timed(laps).groupBy("race_id", "driver_id").agg(
+        F.min_by("lap", F.struct("milliseconds", "lap")).alias("lap"),
+        F.min("milliseconds").alias("milliseconds"),
     )
+    best = F.min("milliseconds").over(Window.partitionBy("race_id"))
+    ranked = per_driver.withColumn("best", best)
+    return ranked.where(F.col("milliseconds") == F.col("best")).select("race_id", "driver_id", "lap", "milliseconds")
 
 
 def circuit_lap_records(laps: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
-    """All-time lap record per circuit, its holders and the first race it was set in."""
+    """All-time lap record per circuit, its holders and the first race it was set in.
+
+    Laps are first reduced to each driver's best per race (an aggregate that combines map-side);
+    the per-circuit record and its holders both read that reduced table.
+    """
     timed = _timed(laps).join(races.select("race_id", "circuit_id", "date"), "race_id")
-    record = timed.groupBy("circuit_id").agg(F.min("milliseconds").alias("record_ms"))
-    at_record = timed.join(record, "circuit_id").where(F.col("milliseconds") == F.col("record_ms"))
+    best = timed.groupBy("circuit_id", "race_id", "date", "driver_id").agg(F.min("milliseconds").alias("best"))
+    record = best.groupBy("circuit_id").agg(F.min("best").alias("record_ms"))
+    at_record = best.join(record, "circuit_id").where(F.col("best") == F.col("record_ms"))
     holders = at_record.groupBy("circuit_id", "record_ms").agg(
         F.countDistinct("driver_id").alias("holders"),
         F.min(F.struct("date", "race_id")).getField("race_id").alias("first_race_id"),
@@ -90,17 +100,19 @@ def lap_position_changes(laps: DataFrame) -> DataFrame:
 
 
 def gap_to_leader(laps: DataFrame) -> DataFrame:
-    """Elapsed race time per driver and lap, and the gap to the fastest elapsed time at that lap."""
+    """Elapsed race time per driver and lap, and the gap to the fastest elapsed time at that lap.
+
+    Two windows over small groups: a driver's race (running sum) and one lap of one race (the
+    leader's elapsed time), so the lap rows are read once.
+    """
     running = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     elapsed = _timed(laps).select(
         "race_id", "driver_id", "lap", F.sum(F.col("milliseconds").cast("bigint")).over(running).alias("elapsed_ms")
     )
-    leader = elapsed.groupBy("race_id", "lap").agg(F.min("elapsed_ms").alias("lead_ms"))
-    return elapsed.join(leader, ["race_id", "lap"]).select(
-        "race_id", "driver_id", "lap", "elapsed_ms", (F.col("elapsed_ms") - F.col("lead_ms")).alias("gap_ms")
-    )
+    lead = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
+    return elapsed.select("race_id", "driver_id", "lap", "elapsed_ms", (F.col("elapsed_ms") - lead).alias("gap_ms"))
 
 
 def tyre_stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
@@ -125,13 +137,21 @@ def tyre_stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
 
 
+def _race_lower_median(col: str) -> F.Column:
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`) OVER (PARTITION BY race_id)")
+
+
 def lap_time_outliers(laps: DataFrame, mads: int = OUTLIER_MADS) -> DataFrame:
-    """Laps slower than the race's lower median plus ``mads`` lower-median absolute deviations."""
+    """Laps slower than the race's lower median plus ``mads`` lower-median absolute deviations.
+
+    The median and the deviation are window aggregates over one race (its laps, a bounded
+    group), so the lap rows are read and shuffled once.
+    """
     timed = _timed(laps).select("race_id", "driver_id", "lap", "milliseconds")
-    median = timed.groupBy("race_id").agg(lower_median("milliseconds").cast("int").alias("median_ms"))
-    dev = timed.join(median, "race_id").withColumn("dev", F.abs(F.col("milliseconds") - F.col("median_ms")))
-    mad = dev.groupBy("race_id").agg(lower_median("dev").cast("int").alias("mad_ms"))
-    flagged = dev.join(mad, "race_id").where(F.col("milliseconds") > F.col("median_ms") + mads * F.col("mad_ms"))
+    with_median = timed.withColumn("median_ms", _race_lower_median("milliseconds").cast("int"))
+    dev = with_median.withColumn("dev", F.abs(F.col("milliseconds") - F.col("median_ms")))
+    with_mad = dev.withColumn("mad_ms", _race_lower_median("dev").cast("int"))
+    flagged = with_mad.where(F.col("milliseconds") > F.col("median_ms") + mads * F.col("mad_ms"))
     return flagged.select("race_id", "driver_id", "lap", "milliseconds", "median_ms", "mad_ms")
 
 
