@@ -153,3 +153,16 @@ def test_layers_are_named_in_the_catalog(loaded, spark):
     expected = {r["table_name"]: r["rows"] for r in counts.collect()}
     assert spark.table("proc_test.results").count() == expected["results"]
     assert spark.sql("SELECT count(*) FROM pres_test.driver_standings").first()[0] == expected["driver_standings"]
+
+
+@pytest.mark.parametrize("query,sql", [
+    (q.ingest_circuits, hist.LATEST_CIRCUITS_SQL),
+    (q.ingest_races, hist.LATEST_RACES_SQL),
+    (q.ingest_constructors, hist.LATEST_CONSTRUCTORS_SQL),
+    (q.ingest_drivers, hist.LATEST_DRIVERS_SQL),
+    (q.ingest_results, hist.CURRENT_RESULTS_SQL),
+    (q.ingest_qualifying, hist.CURRENT_QUALIFYING_SQL),
+    (q.rerun_delivery, hist.CURRENT_RESULTS_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_named_warehouse_queries(spark, sf001, query, sql):
+    assert_same_rows(query(spark, sf001), duck_for(sf001), sql)
