@@ -88,7 +88,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     race_group_size: int = DEFAULT_RACE_GROUP_SIZE
-    parallelism: int = 4  # feeds (or reports) of one delivery loaded at the same time
+    parallelism: int = 8  # feeds (or reports) of one delivery loaded at the same time
     _schemas: dict = field(default_factory=dict, repr=False)
 
     def path(self, layer: str, name: str) -> str:
@@ -279,13 +279,15 @@ def ingest_batch(
     if missing:
         raise MissingDeliveryError(f"delivery {file_date} lacks {sorted(missing)}; nothing was written")
     load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
-    # Feeds are independent tables: each phase submits its feeds' jobs concurrently.
+    # Feeds are independent tables (fact upserts read no dimension), so every requested feed's
+    # jobs are submitted concurrently; the reports that join them run after the whole batch.
     dims = [n for n in DIMENSION_FEEDS if n in requested]
     facts = [n for n in FACT_FEEDS if n in requested]
-    loads = _concurrently(wh, [lambda n=n: ingest_snapshot(wh, store, n, file_date, data_source, load_time, checked=True)
-                               for n in dims])
-    loads += _concurrently(wh, [lambda n=n: ingest_fact(wh, store, n, file_date, data_source, load_time)
-                                for n in facts])
+    loads = _concurrently(
+        wh,
+        [lambda n=n: ingest_snapshot(wh, store, n, file_date, data_source, load_time, checked=True) for n in dims]
+        + [lambda n=n: ingest_fact(wh, store, n, file_date, data_source, load_time) for n in facts],
+    )
     return spark.createDataFrame(
         [(x.feed, x.rows_read, x.rows_loaded, x.rows_quarantined) for x in loads], LOAD_SCHEMA
     )
