@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.ranking import standing_rank
+from pitwall.functions.columns import lap_time_ms
 from pitwall.operators.stats import lower_median
 from pitwall.plans.history import history_sql
 
@@ -58,6 +59,25 @@ def circuit_lap_records(laps: DataFrame, races: DataFrame, circuits: DataFrame)
     )
 
 
+def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
+    """Each qualifier's best session lap and its gap to the race's pole time.
+
+    Session times ``m:ss.fff`` become milliseconds (any other text, empty included, gives no
+    value); rows without any time are left out. The pole is a window minimum over one race's
+    qualifiers, a bounded group.
+    """
+    best = F.least(lap_time_ms("q1"), lap_time_ms("q2"), lap_time_ms("q3"))
+    timed = qualifying.select("race_id", "driver_id", "qualifying_id", best.alias("best_ms")).where(
+        F.col("best_ms").isNotNull()
+    )
+    with_pole = timed.withColumn("pole_ms", F.min("best_ms").over(Window.partitionBy("race_id")))
+    gap = F.col("best_ms") - F.col("pole_ms")
+    return with_pole.select(
+        "race_id", "driver_id", "qualifying_id", F.col("best_ms").cast("int").alias("best_ms"),
+        gap.cast("int").alias("gap_ms"), (F.lit(100.0) * gap / F.col("pole_ms")).alias("gap_pct"),
+    )
+
+
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     return pit_stops.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("stops"),
@@ -292,3 +312,24 @@ FULL OUTER JOIN (SELECT race_id, driver_id, count(*) AS lap_rows, max(lap) AS ma
   ON r.race_id = l.race_id AND r.driver_id = l.driver_id
 WHERE r.laps IS NULL OR r.laps <> coalesce(l.lap_rows, 0)
 """)
+
+QUALIFYING_GAP_TO_POLE_SQL = history_sql(r"""
+SELECT race_id, driver_id, qualifying_id, best_ms, gap_ms, 100.0 * gap_ms / pole_ms AS gap_pct
+FROM (SELECT race_id, driver_id, qualifying_id, best_ms, best_ms - min(best_ms) OVER (PARTITION BY race_id) AS gap_ms,
+             min(best_ms) OVER (PARTITION BY race_id) AS pole_ms
+      FROM (SELECT race_id, driver_id, qualifying_id, CAST(least(
+                     CASE WHEN regexp_full_match(q1, '(\d+):(\d{2})\.(\d{3})')
+                          THEN CAST(regexp_extract(q1, '^(\d+):', 1) AS INTEGER) * 60000
+                               + CAST(regexp_extract(q1, ':(\d{2})\.', 1) AS INTEGER) * 1000
+                               + CAST(regexp_extract(q1, '\.(\d{3})$', 1) AS INTEGER) END,
+                     CASE WHEN regexp_full_match(q2, '(\d+):(\d{2})\.(\d{3})')
+                          THEN CAST(regexp_extract(q2, '^(\d+):', 1) AS INTEGER) * 60000
+                               + CAST(regexp_extract(q2, ':(\d{2})\.', 1) AS INTEGER) * 1000
+                               + CAST(regexp_extract(q2, '\.(\d{3})$', 1) AS INTEGER) END,
+                     CASE WHEN regexp_full_match(q3, '(\d+):(\d{2})\.(\d{3})')
+                          THEN CAST(regexp_extract(q3, '^(\d+):', 1) AS INTEGER) * 60000
+                               + CAST(regexp_extract(q3, ':(\d{2})\.', 1) AS INTEGER) * 1000
+                               + CAST(regexp_extract(q3, '\.(\d{3})$', 1) AS INTEGER) END) AS INTEGER) AS best_ms
+            FROM cur_qualifying) t
+      WHERE best_ms IS NOT NULL)
+""")

@@ -256,6 +256,10 @@ def race_pace_ranking(spark: SparkSession, feed_root: str) -> DataFrame:
     return laps.race_pace_ranking(*_current(spark, feed_root, "lap_times", "pit_stops"))
 
 
+def qualifying_gap_to_pole(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.qualifying_gap_to_pole(*_current(spark, feed_root, "qualifying"))
+
+
 def laps_led(spark: SparkSession, feed_root: str) -> DataFrame:
     return laps.laps_led(*_current(spark, feed_root, "lap_times", "races"))
 

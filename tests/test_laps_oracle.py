@@ -23,6 +23,7 @@ CASES = [
     (q.lap_time_outliers, laps.LAP_TIME_OUTLIERS_SQL),
     (q.race_pace_ranking, laps.RACE_PACE_RANKING_SQL),
     (q.laps_led, laps.LAPS_LED_SQL),
+    (q.qualifying_gap_to_pole, laps.QUALIFYING_GAP_TO_POLE_SQL),
     (q.lap_count_mismatch, laps.LAP_COUNT_MISMATCH_SQL),
 ]
 
@@ -90,3 +91,16 @@ def test_exact_repeats_are_not_conflicts(spark):
     )
     got = sorted(tuple(r) for r in latest_checked_version(rows, ["race_id", "lap"], ["milliseconds", "position"], "t").collect())
     assert got == [(1, 1, "2024-01-08", 91000, 2), (1, 2, "2024-01-01", 88000, 1)]
+
+
+def test_session_times_parse_only_minutes_seconds_millis(spark):
+    from pitwall.plans.laps import qualifying_gap_to_pole
+
+    # Invented qualifying rows: odd texts give no value; a row with no value is left out.
+    rows = spark.createDataFrame(
+        [(1, 10, 100, "1:23.456", "1:22.001", None), (1, 11, 101, "", "83.456", "1:30"),
+         (1, 12, 102, "10:02.003", None, None), (2, 13, 103, "1:05.000", None, None)],
+        "race_id bigint, driver_id bigint, qualifying_id bigint, q1 string, q2 string, q3 string",
+    )
+    got = {r["qualifying_id"]: (r["best_ms"], r["gap_ms"]) for r in qualifying_gap_to_pole(rows).collect()}
+    assert got == {100: (82001, 0), 102: (602003, 520002), 103: (65000, 0)}

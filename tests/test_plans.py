@@ -13,7 +13,7 @@ RELATIONAL = [
     q.ranked_teams, q.top_drivers_by_year, q.season_points_progression, q.constructor_points_progression,
     q.driver_career_summary, q.teammate_head_to_head, q.win_streaks, q.driver_age_at_first_win,
     q.nationality_points, q.rescored_standings, q.qualifying_vs_race, q.fastest_lap_per_race,
-    q.circuit_lap_records, q.pit_crew_medians, q.lap_position_changes, q.gap_to_leader, q.tyre_stints,
+    q.circuit_lap_records, q.qualifying_gap_to_pole, q.pit_crew_medians, q.lap_position_changes, q.gap_to_leader, q.tyre_stints,
     q.lap_time_outliers, q.race_pace_ranking, q.laps_led, q.lap_count_mismatch,
     q.approx_distinct_drivers_per_season, q.approx_lap_time_quantiles, q.orphan_results, q.late_rows_report,
     q.result_corrections, q.dimension_changes, q.delivery_audit, q.profile_results, q.predict_lap_times,
