@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.staging import staged
+from pitwall.llm.staging import small_batches, staged
 from pitwall.llm.words import ALPHANUMERIC, hash_words
 
 #: Most benchmark text in one automaton. A larger benchmark is matched in blocks, one pass each.
@@ -150,6 +150,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     item without words matches nothing; one without an id marks words but is not listed. A null
     text has no words.
     """
+    small_batches(docs.sparkSession)
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("name"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.staging import staged
+from pitwall.llm.staging import small_batches, staged
 from pitwall.llm.words import grouped, mix
 
 ORDER = 4
@@ -195,6 +195,7 @@ def _predict(model: KneserNey):
 
 
 def _scored(docs: DataFrame, model: KneserNey) -> DataFrame:
+    small_batches(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("binary").alias("text"))
     return rows.mapInArrow(_predict(model), f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, entropy double, n_chars long, rejected boolean")
 

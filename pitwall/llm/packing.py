@@ -16,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tokens import Encoder
+from pitwall.llm.staging import small_batches
+from pitwall.llm.tokens import encoder
 
 #: Documents packed against each other at a time; more only closes the last gaps a little better.
 WINDOW_DOCS = 10_000
@@ -81,10 +82,10 @@ def _pack(capacity: int):
 
 def _lengths(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path)
-        width = encoder.dtype.itemsize
+        coder = encoder(path)
+        width = coder.dtype.itemsize
         for batch in batches:
-            sizes = [len(encoder.encode(t)) // width + 1 for t in batch.column(1).to_pylist()]
+            sizes = [len(coder.encode(t)) // width + 1 for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), *batch.columns[2:]], names=["id", "size", "source", "cluster"])
     return run
 
@@ -97,6 +98,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, cluste
     sequence only if neither their source nor their ``cluster`` is the same; by default documents
     with equal texts are a cluster. A null source or cluster conflicts with nothing.
     """
+    small_batches(docs.sparkSession)
     own = F.xxhash64("text") if cluster is None else cluster.cast("long")
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"), F.col("source").cast("string").alias("source"), own.alias("cluster"))
     sizes = rows.mapInArrow(_lengths(tokenizer), "id long, size long, source string, cluster long")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.llm import decontaminate, language, line_dedup, near_dup, packing
+from pitwall.llm import decontaminate, katz, language, line_dedup, near_dup, packing, quality, toxicity, warc
+from pitwall.llm import token_files as token_files_
 from pitwall.llm.tokens import tokenizer_file
 
 
@@ -35,3 +36,28 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     return language.language_report(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted quality rules and outliers among all documents."""
+    return quality.quality_report(_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in binary files, described from those files."""
+    return token_files_.token_file_report(spark, _table(spark, folder, "documents"), tokenizer_file())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document."""
+    return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages as archive records in ZIP packages, described from those packages."""
+    return warc.archive_report(spark, _table(spark, folder, "pages"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a word-pair model of the corpus."""
+    return katz.language_model_report(_table(spark, folder, "documents"))

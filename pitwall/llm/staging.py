@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from pitwall.session import remove_own_folder, scratch_path
 
 
+#: Arrow batches stay this small, since a Python worker holds a few copies of one.
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound what a Python worker gets at once; one longer text is still a batch of its own."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
 
@@ -34,6 +43,7 @@ def keyed(docs: DataFrame, row: bool = True) -> DataFrame:
 
     The caller's columns travel inside the struct ``row``, so their names never clash.
     """
+    small_batches(docs.sparkSession)
     parts = [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("fp"), F.col("text").cast("binary").alias("text")]
     return docs.select(*([F.struct("*").alias("row")] if row else []), *parts)
 
