@@ -85,7 +85,7 @@ def _lengths(path: str):
         coder = encoder(path)
         width = coder.dtype.itemsize
         for batch in batches:
-            sizes = [len(coder.encode(t)) // width + 1 for t in batch.column(1).to_pylist()]
+            sizes = [len(ids) // width + 1 for ids in coder.encode(batch.column(1).to_pylist())]
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), *batch.columns[2:]], names=["id", "size", "source", "cluster"])
     return run
 

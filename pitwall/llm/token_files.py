@@ -58,8 +58,8 @@ def _write(folder: str, tokenizer: str, end_id: int):
         at, offsets, blocks = 0, [], []
         with system.open_output_stream(f"{root}/{name}.records") as out:
             for batch in batches:
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    ids = coder.encode(text) + end
+                for doc, own in zip(batch.column(0).to_pylist(), coder.encode(batch.column(1).to_pylist())):
+                    ids = own + end
                     if len(offsets) % BLOCK_RECORDS == 0:
                         blocks.append([at, 0, 0, 0])
                     record = frame(struct.pack(ID, doc is not None, doc or 0) + ids)

@@ -7,14 +7,19 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 300_000
+#: Words kept since the last clearing; those used between two clearings stay longer.
+CACHED_WORDS = 200_000
+ENCODED_AT_ONCE = 5_000
+#: Set between words that are encoded together; NUL has a token that no other text gives.
+MARK = "\0"
 
 
 class Encoder:
     """Encodes whole texts without special tokens.
 
-    Where the tokenizer treats white space as a mere separator, each word is encoded once and then
-    looked up, which gives the same ids as encoding the text.
+    Where the tokenizer treats white space as a mere separator, folds case and takes a final comma
+    or full stop for itself, each word is encoded once and then looked up, which gives the same ids
+    as encoding the text.
     """
 
     def __init__(self, path: str):
@@ -23,29 +28,52 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        apart = [i for word in ("ab", "Cd", "!e") for i in self._ids([word])[0]]
-        self.by_word = self._ids(["ab  Cd\n!e"])[0] == apart
+        self.mark = self._ids(MARK)
+        apart = [i for word in ("ab", "cd", ",", MARK, "!e", ".") for i in self._ids(word)]
+        self.by_word = len(self.mark) == 1 and self._ids(f"ab  Cd,\n{MARK} !E.") == apart
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, text: bytes | None) -> bytes:
-        """Little-endian ids of ``dtype``; none for a null text."""
-        if not text:
-            return b""
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words in one text, cut at the marks between them."""
+        for at in range(0, len(words), ENCODED_AT_ONCE):
+            some = words[at : at + ENCODED_AT_ONCE]
+            ids = np.array(self._ids(f" {MARK} ".join(w.decode("utf-8", "replace") for w in some) + f" {MARK}"), self.dtype)
+            ends = np.flatnonzero(ids == self.mark[0])
+            data, width, start = ids.tobytes(), self.dtype.itemsize, 0
+            for word, end in zip(some, (ends * width).tolist()):
+                self.known[word] = data[start:end]
+                start = end + width
+
+    def _look_up(self, words: list[bytes]) -> None:
+        """Make every word known."""
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.before = {}, self.known
+        new = set(words).difference(self.known)
+        for word in new.intersection(self.before):
+            self.known[word] = self.before[word]
+        new.difference_update(self.before)
+        ended = {w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalnum()}
+        stems = {w[:-1] for w in ended} | {b",", b"."}
+        plain = (new - ended | stems).difference(self.known)
+        self._learn([w for w in plain if b"\0" not in w])
+        for word in plain:
+            if b"\0" in word:
+                self.known[word] = np.array(self._ids(word.decode("utf-8", "replace")), self.dtype).tobytes()
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Little-endian ids of ``dtype`` for each text; none for a null text."""
         if not self.by_word:
-            return np.array(self._ids([text.decode("utf-8", "replace")])[0], self.dtype).tobytes()
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
-            for word, ids in zip(new, self._ids([w.decode("utf-8", "replace") for w in new])):
-                self.known[word] = np.array(ids, self.dtype).tobytes()
-            return b"".join(map(self.known.__getitem__, words))
+            found = self.tokenizer.encode_batch_fast([(t or b"").decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+            return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        split = [(t or b"").lower().split() for t in texts]
+        self._look_up([w for words in split for w in words])
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
