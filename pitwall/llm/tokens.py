@@ -3,23 +3,37 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 
 #: Words kept since the last clearing; those used between two clearings stay longer.
-CACHED_WORDS = 200_000
-ENCODED_AT_ONCE = 5_000
+CACHED_WORDS = 60_000
+ENCODED_AT_ONCE = 2_000
 #: Set between words that are encoded together; NUL has a token that no other text gives.
 MARK = "\0"
+#: Punctuation that is a token run of its own after a letter or digit; apostrophes may join it.
+ENDINGS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else the next from 256 on."""
+    printable = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 class Encoder:
     """Encodes whole texts without special tokens.
 
-    Where the tokenizer treats white space as a mere separator, folds case and takes a final comma
-    or full stop for itself, each word is encoded once and then looked up, which gives the same ids
-    as encoding the text.
+    Where the tokenizer treats white space as a mere separator, folds case and takes punctuation
+    after a word for itself, each word is encoded once and then looked up, which gives the same ids
+    as encoding the text. Words of letters only go straight to the vocabulary's merges.
     """
 
     def __init__(self, path: str):
@@ -28,15 +42,20 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = self._ids(MARK)
         apart = [i for word in ("ab", "cd", ",", MARK, "!e", ".") for i in self._ids(word)]
         self.by_word = len(self.mark) == 1 and self._ids(f"ab  Cd,\n{MARK} !E.") == apart
+        self.letters_alone = all(self._merged(w) == self._ids(w) for w in ("ab", "naïve", "größe"))
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _merged(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode words in one text, cut at the marks between them."""
         for at in range(0, len(words), ENCODED_AT_ONCE):
@@ -56,15 +75,24 @@ class Encoder:
         for word in new.intersection(self.before):
             self.known[word] = self.before[word]
         new.difference_update(self.before)
-        ended = {w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalnum()}
-        stems = {w[:-1] for w in ended} | {b",", b"."}
-        plain = (new - ended | stems).difference(self.known)
-        self._learn([w for w in plain if b"\0" not in w])
+        ended = {}
+        for word in new:
+            stem = word.rstrip(ENDINGS)
+            if len(stem) < len(word) and not any(t in word for t in self.special) and stem.decode("utf-8", "replace")[-1:].isalnum():
+                ended[word] = (stem, word[len(stem) :])
+        plain = new.difference(ended).union(*ended.values()).difference(self.known)
+        together = []
         for word in plain:
-            if b"\0" in word:
-                self.known[word] = np.array(self._ids(word.decode("utf-8", "replace")), self.dtype).tobytes()
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+            text = word.decode("utf-8", "replace")
+            if self.letters_alone and text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                self.known[word] = array(self.dtype.char, self._merged(text)).tobytes()
+            elif MARK in text:
+                self.known[word] = np.array(self._ids(text), self.dtype).tobytes()
+            else:
+                together.append(word)
+        self._learn(together)
+        for word, (stem, ending) in ended.items():
+            self.known[word] = self.known[stem] + self.known[ending]
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Little-endian ids of ``dtype`` for each text; none for a null text."""
