@@ -25,7 +25,7 @@ DISCOUNT = 0.75
 SAMPLE_DOCS = 1000
 START, GAP = 1, 32
 ALPHABET = 1 << 16
-GROUP = 1 << 20
+GROUP = 1 << 18
 #: Standard deviations above the usual cross-entropy at which a long text is rejected.
 REJECT_AT = 8.0
 

@@ -9,9 +9,13 @@ from unicodedata import is_normalized
 
 import numpy as np
 
+from pitwall.llm.words import grouped
+
 #: Words kept since the last clearing; those used between two clearings stay longer.
 CACHED_WORDS = 60_000
 ENCODED_AT_ONCE = 2_000
+#: Text split into words at a time; as Python objects they take ten times the space.
+SPLIT_BYTES = 1 << 19
 #: Set between words that are encoded together; NUL has a token that no other text gives.
 MARK = "\0"
 #: Punctuation that is a token run of its own after a letter or digit; apostrophes may join it.
@@ -67,11 +71,11 @@ class Encoder:
                 self.known[word] = data[start:end]
                 start = end + width
 
-    def _look_up(self, words: list[bytes]) -> None:
+    def _look_up(self, words: set[bytes]) -> None:
         """Make every word known."""
         if len(self.known) > CACHED_WORDS:
             self.known, self.before = {}, self.known
-        new = set(words).difference(self.known)
+        new = words.difference(self.known)
         for word in new.intersection(self.before):
             self.known[word] = self.before[word]
         new.difference_update(self.before)
@@ -99,9 +103,12 @@ class Encoder:
         if not self.by_word:
             found = self.tokenizer.encode_batch_fast([(t or b"").decode("utf-8", "replace") for t in texts], add_special_tokens=False)
             return [np.array(e.ids, self.dtype).tobytes() for e in found]
-        split = [(t or b"").lower().split() for t in texts]
-        self._look_up([w for words in split for w in words])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = []
+        for i, j in grouped(texts, SPLIT_BYTES):
+            split = [(t or b"").lower().split() for t in texts[i:j]]
+            self._look_up({w for words in split for w in words})
+            found += [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return found
 
 
 @lru_cache(maxsize=1)
