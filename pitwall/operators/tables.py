@@ -225,8 +225,8 @@ def upsert(
        a row moves when its partition value changed. That lookup reads only key and partition
        columns.
     4. Read only the touched partitions, merge (``merge_rows`` unless ``merge`` is given), stage,
-       and publish by dynamic partition overwrite. A merge never removes rows, so no touched
-       partition ends up empty.
+       and publish by dynamic partition overwrite. A partition that all its rows moved out of
+       is cleared.
     """
     with Staging(spark) as staging:
         src = source
@@ -246,5 +246,8 @@ def upsert(
             touched = sorted(set(touched) | set(touched_values(moved, partition_col)))
         scope = target.where(F.col(partition_col).isin(touched))
         merged = merge(scope, src, keys) if merge else merge_rows(scope, src.select(*scope.columns), keys)
-        replace_partitions(staging.put(merged, "upsert-merged"), path, partition_col)
+        ready = staging.put(merged, "upsert-merged")
+        replace_partitions(ready, path, partition_col)
+        if not key_partitioned:
+            clear_partitions(spark, path, partition_col, sorted(set(touched) - set(touched_values(ready, partition_col))))
         return touched

@@ -146,7 +146,8 @@ def dimension_changes(spark: SparkSession, store: FeedStore) -> DataFrame:
     """Attribute changes of each dimension id between consecutive deliveries.
 
     A lag over each id's deliveries (one row per delivery) compares every field; the changed
-    field names are sorted and joined by commas.
+    field names are sorted and joined by commas. Values compare as delivered, so a change between
+    an empty field and a missing marker counts.
     """
     frames = []
     for name in DIMENSION_FEEDS:
@@ -154,7 +155,7 @@ def dimension_changes(spark: SparkSession, store: FeedStore) -> DataFrame:
         id_col = fd.raw_key[0]
         fields = [f for f in fd.field_names if f != id_col]
         w = Window.partitionBy(id_col).orderBy("file_date")
-        rows = store.read(spark, name)
+        rows = store.read_raw(spark, name)
         prev = {f: F.lag(f).over(w) for f in fields}
         diff = F.filter(
             F.array(*[F.when(~F.col(f).eqNullSafe(prev[f]), F.lit(f)) for f in fields]), lambda x: x.isNotNull()

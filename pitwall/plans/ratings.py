@@ -9,15 +9,13 @@ rows, a window within each race (a few dozen rows) and an aggregate per driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-TOLERANCE = 1e-13  # L1 change of the score vector at which iteration stops
-MAX_ITERATIONS = 300
-# Score vectors up to this many drivers (about 16 bytes each) are broadcast to the result rows;
-# beyond it each step joins them with a shuffle instead.
-BROADCAST_MAX_DRIVERS = 4_000_000
+RELATIVE_ERROR = 1e-6  # largest error of any driver's score, relative to the score
 
 
 def beat_rank(
@@ -25,8 +23,7 @@ def beat_rank(
     results: DataFrame,
     races: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = TOLERANCE,
-    max_iterations: int = MAX_ITERATIONS,
+    relative_error: float = RELATIVE_ERROR,
 ) -> DataFrame:
     """PageRank of drivers over finishing order; scores sum to 1.
 
@@ -34,8 +31,11 @@ def beat_rank(
     ``w(j->i)`` counts races in which i finished ahead of j, ``W_j`` is j's total outgoing weight
     and ``dangling`` is the score of drivers who never finished behind anyone. Each step's scores
     are checkpointed, which keeps the plan of the next step short. The result rows are
-    partitioned by race once; with the score vector broadcast, a step shuffles only the per-row
-    inflow, pre-aggregated per driver.
+    partitioned by race once.
+
+    A step shrinks the remaining error by ``damping`` at least and no score is below (1 - d) / N, so
+    the change at which to stop and the number of steps that surely suffice follow from the error
+    allowed; if rounding keeps the scores from settling, the job fails.
     """
     rows = results.join(races.select("race_id"), "race_id", "left_semi").select(
         "race_id", "driver_id", "position_order"
@@ -50,10 +50,10 @@ def beat_rank(
     upto = by_race.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     race_total = Window.partitionBy("race_id")
     score = out_weight.select("driver_id", F.lit(1.0 / n).alias("score"), "out_w")
-    broadcast = n <= BROADCAST_MAX_DRIVERS  # n is exact, so this is a checked size
-    for _ in range(max_iterations):
+    tolerance = relative_error * (1 - damping) ** 2 / damping / n
+    for _ in range(math.ceil(math.log(tolerance / 2) / math.log(damping)) + 2):
         scores = score.select("driver_id", "score")
-        share = rows_w.join(F.broadcast(scores) if broadcast else scores, "driver_id").withColumn(
+        share = rows_w.join(scores, "driver_id").withColumn(
             "c", F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(0.0)
         )
         inflow = share.withColumn(
@@ -72,5 +72,5 @@ def beat_rank(
         change = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
         score = new.drop("old")
         if change < tolerance:
-            break
-    return score.select("driver_id", "score")
+            return score.select("driver_id", "score")
+    raise ArithmeticError(f"scores of {n} drivers did not settle to a relative error of {relative_error}")

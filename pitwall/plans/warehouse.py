@@ -18,6 +18,7 @@ a score row (so that rerunning a delivery is not mistaken for a correction).
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -66,6 +67,8 @@ class FeedLoad:
     fractional_points: int = 0
 
 
+LOG = logging.getLogger(__name__)
+
 LOAD_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
     T.StructField("rows_read", T.LongType()),
@@ -250,10 +253,12 @@ def ingest_fact(
     with Staging(spark) as staging:
         rows = staging.put(rows.select(*schema.fieldNames()), f"{name}-rows")
         stats = counts.get
+        loaded, touched = key_summary(rows, keys, "race_group")
+        if stats["fractional"]:
+            LOG.warning("%s %s: %d results have fractional points, which are stored as NULL", name, file_date, stats["fractional"])
         if stats["nulls"]:
             quarantine = conform(raw, name, data_source, load_time).where(any_null(keys))
             replace_partitions(quarantine, wh.path("quarantine", name), "file_date")
-        loaded, touched = key_summary(rows, keys, "race_group")
         if loaded:
             upsert(spark, rows, wh.path("processed", name), keys, "race_group", schema, checked=True,
                    key_partitioned=True, touched=touched)

@@ -12,6 +12,7 @@ so a rerun can reproduce a load exactly; otherwise the current time.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,15 +95,13 @@ def rows_per_race_qualifying(spark: SparkSession, feed_root: str) -> DataFrame:
     return rep.rows_per_race(current_table(spark, _store(feed_root), "qualifying"))
 
 
-def default_classified_race(race_report: DataFrame) -> tuple[int, str]:
-    """The first race (earliest date, then lowest race id) of the newest season in the report."""
-    row = (
-        race_report.join(race_report.agg(F.max("race_year").alias("race_year")), "race_year")
-        .orderBy("race_date", "race_id")
-        .select("race_year", "race_name")
-        .first()
-    )
-    return int(row["race_year"]), row["race_name"]
+def classified_race(race_report: DataFrame, season: int | None, race_name: str | None) -> tuple[int, str] | None:
+    """Season and name of the race asked for; what is missing is the newest season that fits and
+    then its first race (earliest date, then lowest race id). None if no race fits."""
+    wanted = [F.lit(True)] + [F.col(c) == v for c, v in (("race_year", season), ("race_name", race_name)) if v is not None]
+    fitting = race_report.where(reduce(lambda x, y: x & y, wanted))
+    first = fitting.agg(F.min_by(F.struct("race_year", "race_name"), F.struct(-F.col("race_year"), "race_date", "race_id"))).first()[0]
+    return first and (int(first["race_year"]), first["race_name"])
 
 
 def race_classification(
@@ -111,7 +110,7 @@ def race_classification(
     """Report rows of one named race of one season (default: the newest season's first race)."""
     report = race_results(spark, feed_root)
     if season is None or race_name is None:
-        season, race_name = default_classified_race(report)
+        season, race_name = classified_race(report, season, race_name) or (season, race_name)
     return rep.race_classification(report, season, race_name)
 
 

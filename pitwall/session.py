@@ -67,12 +67,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> bool:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` where none is configured."""
+    """Use the session's checkpoint folder, or set ``fallback`` where none is configured.
+
+    Only a local run may fall back: on a cluster the folder must be one that every executor sees.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("spark.checkpoint.dir is not set; a cluster needs a shared folder there")
     if "://" not in fallback:
         os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback

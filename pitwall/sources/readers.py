@@ -29,17 +29,19 @@ def text_schema(fd: Feed) -> T.StructType:
     return _as_text(fd.fields)
 
 
-def _typed(col: Column, dtype: T.DataType) -> Column:
+def _typed(col: Column, dtype: T.DataType, stored: T.DataType) -> Column:
     if isinstance(dtype, T.StructType):
-        return F.struct(*[_typed(col.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields])
+        return F.struct(*[_typed(col.getField(f.name), f.dataType, stored[f.name].dataType).alias(f.name) for f in dtype.fields])
     if isinstance(dtype, T.StringType):
         return missing_to_null(col)
+    if stored == dtype:  # a plain column keeps filters on it in the scan
+        return col
     return missing_to_null(col.cast("string")).try_cast(dtype)
 
 
-def declared_columns(fd: Feed) -> list[Column]:
-    """Columns that turn a feed frame (any leaf types) into the declared types, ``\\N`` as NULL."""
-    return [_typed(F.col(f.name), f.dataType).alias(f.name) for f in fd.fields.fields]
+def declared_columns(fd: Feed, stored: T.StructType) -> list[Column]:
+    """Columns that turn a feed frame of schema ``stored`` into the declared types, ``\\N`` as NULL."""
+    return [_typed(F.col(f.name), f.dataType, stored[f.name].dataType).alias(f.name) for f in fd.fields.fields]
 
 
 class FeedStore(ABC):
@@ -52,7 +54,7 @@ class FeedStore(ABC):
     def read(self, spark: SparkSession, name: str, file_date: str | None = None) -> DataFrame:
         fd = lookup_feed(name)
         raw = self.read_raw(spark, name, file_date)
-        return raw.select(*declared_columns(fd), F.col("file_date").cast("string").alias("file_date"))
+        return raw.select(*declared_columns(fd, raw.schema), F.col("file_date").cast("string").alias("file_date"))
 
     def read_stream(self, spark: SparkSession, name: str) -> DataFrame:
         """The feed as a stream of files: every new file is picked up once, oldest first."""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pitwall.operators.tables import read_table, upsert
+from pitwall.operators.tables import read_table, replace_partitions, upsert
 from pitwall.operators.versions import first_per_key
 from pitwall.plans import audit as aud
 from pitwall.plans import warehouse as W
@@ -180,30 +180,6 @@ def _delivery_marks(spark: SparkSession, store: FeedStore, names) -> DataFrame:
 STANDINGS_FEEDS = ("circuits", "races", "constructors", "drivers", "results")
 
 
-def needed_loads(present: dict[str, set]) -> dict[str, list[str]]:
-    """The feed loads of a micro-batch's deliveries that something reads, in date order.
-
-    A delivery with result rows loads everything it carries. In a delivery without results, a
-    dimension snapshot that a later snapshot of the same batch replaces before the next results
-    delivery (or the end of the batch) is never read by a report, so it is skipped.
-    """
-    dates = sorted(present)
-    plan: dict[str, list[str]] = {}
-    for i, d in enumerate(dates):
-        later = dates[i + 1:]
-        reader = next((x for x in later if "results" in present[x]), None)
-        feeds = []
-        for n in STANDINGS_FEEDS:
-            if n not in present[d]:
-                continue
-            replaced = any(n in present[x] for x in later if reader is None or x <= reader)
-            if "results" in present[d] or not replaced:
-                feeds.append(n)
-        if feeds:
-            plan[d] = feeds
-    return plan
-
-
 def driver_standings_stream(
     spark: SparkSession, store: FeedStore, wh: W.Warehouse, checkpoint: str,
     load_time: _dt.datetime | None = None, once: bool = True,
@@ -218,7 +194,8 @@ def driver_standings_stream(
         present: dict[str, set] = {}
         for r in batch.select("file_date", "feed").distinct().collect():
             present.setdefault(r["file_date"], set()).add(r["feed"])
-        for d, feeds in needed_loads(present).items():
+        for d, found in sorted(present.items()):
+            feeds = [n for n in STANDINGS_FEEDS if n in found]
             W.ingest_batch(wh, store, d, feeds=feeds, load_time=load_time)
             if "results" in feeds:
                 W.refresh_race_results(wh, d, load_time)
@@ -256,43 +233,36 @@ def late_row_alerts_stream(
         stream = stream.unionByName(f)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            arrivals = batch.where(F.col("feed") != "races").groupBy("feed", "race_id", "file_date").agg(
-                F.count(F.lit(1)).alias("rows")
-            ).withColumn("race_group", F.floor(F.col("race_id") / W.DEFAULT_RACE_GROUP_SIZE).cast("bigint"))
-            upsert(spark, arrivals, f"{root}/arrivals", ["feed", "race_id", "file_date"], "race_group",
-                   key_partitioned=True)
-            dates = batch.select("file_date").distinct()
-            known = read_table(spark, f"{root}/deliveries")
-            (dates if known is None else dates.join(known, "file_date", "left_anti")).write.mode("append").parquet(
-                f"{root}/deliveries")
-            race_rows = batch.where(F.col("feed") == "races")
-            newest = race_rows.agg(F.max("file_date")).first()[0]
-            current = read_table(spark, f"{root}/races")
-            current_date = current.agg(F.max("file_date")).first()[0] if current is not None else None
-            if newest is not None and (current_date is None or newest >= current_date):
-                snap = race_rows.where(F.col("file_date") == newest).select("race_id", "date", "file_date")
-                snap.write.mode("overwrite").parquet(f"{root}/races")
-            batch_arrivals = arrivals.drop("race_group")
-            alerts = _judge(spark, root, batch_arrivals).withColumn("batch_id", F.lit(batch_id))
-            alerts.write.mode("append").parquet(f"{root}/alerts")
-        finally:
-            batch.unpersist()
+        # Everything is kept by batch, so a batch that is run again replaces its own rows.
+        number = F.lit(batch_id).alias("batch_id")
+        counted = batch.where("feed != 'races' and race_id is not null").groupBy("feed", "race_id", "file_date")
+        replace_partitions(counted.agg(F.count(F.lit(1)).alias("rows")).select("*", number), f"{root}/arrivals", "batch_id")
+        replace_partitions(batch.select("file_date").distinct().select("*", number), f"{root}/deliveries", "batch_id")
+        race_rows = batch.where(F.col("feed") == "races")
+        newest = race_rows.agg(F.max("file_date")).first()[0]
+        current = read_table(spark, f"{root}/races")
+        current_date = current.agg(F.max("file_date")).first()[0] if current is not None else None
+        if newest is not None and (current_date is None or newest >= current_date):
+            snap = race_rows.where(F.col("file_date") == newest).select("race_id", "date", "file_date")
+            snap.write.mode("overwrite").parquet(f"{root}/races")
+        if newest is not None or current is not None:
+            own = spark.read.parquet(f"{root}/arrivals").where(F.col("batch_id") == batch_id).drop("batch_id")
+            replace_partitions(_judge(spark, root, own).select("*", number), f"{root}/alerts", "batch_id")
 
     return _start(stream, sink, checkpoint, once)
 
 
 def _judge(spark: SparkSession, root: str, arrivals: DataFrame) -> DataFrame:
     races = spark.read.parquet(f"{root}/races")
-    due = aud.due_dates(races, spark.read.parquet(f"{root}/deliveries"))
+    due = aud.due_dates(races, spark.read.parquet(f"{root}/deliveries").select("file_date").distinct())
     late = arrivals.where(F.col("race_id").isNotNull()).join(due, "race_id").where(F.col("file_date") > F.col("due_date"))
     return late.select("feed", "race_id", "file_date", "due_date", "rows")
 
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Late rows of everything the alert stream has seen, judged by its newest races snapshot."""
-    return _judge(spark, root, spark.read.parquet(f"{root}/arrivals").drop("race_group"))
+    arrivals = spark.read.parquet(f"{root}/arrivals").groupBy("feed", "race_id", "file_date").agg(F.sum("rows").alias("rows"))
+    return _judge(spark, root, arrivals)
 
 
 # Reference SQL (DuckDB) over the raw feed views for the final state of two streams.

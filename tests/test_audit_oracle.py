@@ -54,7 +54,6 @@ def test_dimension_changes_brute_force(spark, sf001):
         prev = {}
         for row in cur.fetchall():
             rec = dict(zip(cols, row))
-            rec = {k: (None if v == "\\N" else v) for k, v in rec.items()}
             key = rec[id_col]
             if key in prev:
                 changed = sorted(c for c in cols if c not in (id_col, "file_date") and prev[key][c] != rec[c])

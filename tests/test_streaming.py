@@ -59,17 +59,16 @@ def test_results_stream_survives_restarts(spark, sf001, scratch):
     assert isinstance(wh, W.Warehouse)
 
 
-def test_needed_loads_skip_replaced_snapshots():
-    present = {
-        "2024-01-01": {"circuits", "races", "drivers", "constructors", "results"},
-        "2024-01-08": {"circuits", "races", "drivers", "constructors"},
-        "2024-01-15": {"circuits", "races", "drivers", "constructors", "results"},
-        "2024-01-22": {"races", "drivers"},
-        "2024-01-29": {"circuits", "races"},
-    }
-    plan = st.needed_loads(present)
-    assert plan["2024-01-01"] == ["circuits", "races", "constructors", "drivers", "results"]
-    assert "2024-01-08" not in plan  # replaced by the next delivery before results arrive
-    assert plan["2024-01-15"] == ["circuits", "races", "constructors", "drivers", "results"]
-    assert plan["2024-01-22"] == ["drivers"]  # races is replaced again on 01-29
-    assert plan["2024-01-29"] == ["circuits", "races"]
+def test_late_rows_of_a_delivery_that_arrives_in_two_parts(spark, sf001, scratch):
+    """A lap file split over two micro-batches counts as much as in one, and rows without a race are left out."""
+    archive = ParquetFeedStore(sf001)
+    landing = os.path.join(scratch, "feeds")
+    names = [*st.LATE_FEEDS, "races"]
+    parts = {n: archive.read_raw(spark, n).randomSplit([0.5, 0.5], 3) if n == "lap_times" else [archive.read_raw(spark, n)] for n in names}
+    store, root, checkpoint = ParquetFeedStore(landing), scratch_path(spark, "late"), scratch_path(spark, "late-checkpoint")
+    for turn in range(2):
+        for n in names:
+            if turn < len(parts[n]):
+                parts[n][turn].write.mode("append").parquet(f"{landing}/{n}.parquet")
+        st.run_to_end(st.late_row_alerts_stream(spark, store, root, checkpoint))
+    assert_same_rows(st.late_rows(spark, root), duck_for(sf001), aud.LATE_ROWS_REPORT_SQL)

@@ -31,6 +31,17 @@ def test_upsert_matches_dictionary_model(spark, batches):
     assert got == model
 
 
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batches=st.lists(st.dictionaries(st.integers(0, 5), st.integers(0, 3), min_size=1, max_size=4), min_size=2, max_size=3))
+def test_upsert_moves_rows_between_partitions(spark, batches):
+    path = scratch_path(spark, "property")
+    model: dict[int, int] = {}
+    for b in [{1: 1}, {1: 2}, *batches]:
+        upsert(spark, spark.createDataFrame([(k, part, "v") for k, part in b.items()], SCHEMA), path, ["k"], "part")
+        model.update(b)
+    assert sorted((r["k"], r["part"]) for r in read_table(spark, path).where("k is not null").collect()) == sorted(model.items())
+
+
 def test_upsert_rejects_duplicate_and_null_keys(spark):
     path = scratch_path(spark, "property")
     for rows in ([(1, 1, "a"), (1, 1, "b")], [(None, 1, "a")]):
