@@ -53,17 +53,27 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
     return spark.read.schema(schema).parquet(path)
 
 
+def gathered(df: DataFrame, partition_col: str) -> DataFrame:
+    """Bring the rows of each table partition together before a write.
+
+    Otherwise every task writes a file into every partition. Spark splits partitions that are too
+    large for one task, so a large one gets several files of a fair size.
+    """
+    return df.hint("rebalance", F.col(partition_col))
+
+
 def overwrite_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Replace every row of the table (partitions absent from ``df`` disappear)."""
-    writer = df.write.mode("overwrite")
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+        gathered(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df``; other partitions keep their files."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    (gathered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
 
 
 class Staging:
@@ -237,7 +247,7 @@ def upsert(
                 return []
         target = read_table(spark, path, schema)
         if target is None:
-            src.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+            overwrite_table(src, path, partition_col)
             return list(touched) if touched is not None else touched_values(src, partition_col)
         if touched is None:
             touched = touched_values(src, partition_col)

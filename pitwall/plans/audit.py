@@ -176,18 +176,13 @@ def delivery_audit(spark: SparkSession, store: FeedStore) -> DataFrame:
     frames = []
     for name in FEEDS:
         raw = store.read_raw(spark, name)
-        has_race = "raceId" in raw.columns
-        counts = raw.groupBy("file_date").agg(
-            F.count(F.lit(1)).alias("rows"),
-            (F.countDistinct("raceId") if has_race else F.lit(None).cast("bigint")).alias("races"),
-        )
-        distinct = raw.distinct().groupBy("file_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
-        frames.append(
-            counts.join(distinct, "file_date").select(
-                F.lit(name).alias("feed"), "file_date", "rows", "distinct_rows",
-                (F.col("rows") - F.col("distinct_rows")).alias("repeated"), "races",
-            )
-        )
+        races = F.countDistinct("raceId") if "raceId" in raw.columns else F.lit(None).cast("bigint")
+        different = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+        counts = different.groupBy("file_date").agg(
+            F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), races.alias("races"))
+        frames.append(counts.select(
+            F.lit(name).alias("feed"), "file_date", "rows", "distinct_rows",
+            (F.col("rows") - F.col("distinct_rows")).alias("repeated"), "races"))
     return _union_all(frames)
 
 

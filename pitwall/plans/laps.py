@@ -135,8 +135,8 @@ def gap_to_leader(laps: DataFrame) -> DataFrame:
     return elapsed.select("race_id", "driver_id", "lap", "elapsed_ms", (F.col("elapsed_ms") - lead).alias("gap_ms"))
 
 
-def tyre_stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Stints between pit stops: a lap's stint is one plus the stop laps strictly before it.
+def _stint_laps(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Lap rows with their ``stint``: one plus the driver's stop laps strictly before the lap.
 
     Stop laps and lap rows are merged into one ordered stream per driver's race; a running count
     of stop marks (which sort after the lap row of the same lap) numbers the stints.
@@ -149,7 +149,12 @@ def tyre_stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     numbered = rows.unionByName(marks).withColumn("stint", (F.sum("is_stop").over(w) + 1).cast("int"))
-    return numbered.where(F.col("is_stop") == 0).groupBy("race_id", "driver_id", "stint").agg(
+    return numbered.where(F.col("is_stop") == 0)
+
+
+def tyre_stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Stints between pit stops, with their laps and average lap time."""
+    return _stint_laps(laps, pit_stops).groupBy("race_id", "driver_id", "stint").agg(
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),
         F.count(F.lit(1)).alias("laps"),
@@ -157,6 +162,24 @@ def tyre_stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
 
 
+def stint_pace_trend(laps: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit, the change in lap time with every further lap of a stint, in milliseconds.
+
+    A least-squares slope within stints: each lap is compared with its stint's means, so a fast car
+    or a late stint does not tilt it. First laps and stop laps are left out. A stint adds up to five
+    whole numbers, from which its squares and products around the means follow exactly.
+    """
+    stops = pit_stops.select("race_id", "driver_id", "lap").distinct()
+    rows = _stint_laps(laps, pit_stops).where("lap != 1 and milliseconds is not null").join(stops, ["race_id", "driver_id", "lap"], "left_anti")
+    x, y = F.col("lap").cast("long"), F.col("milliseconds").cast("long")
+    stints = rows.groupBy("race_id", "driver_id", "stint").agg(
+        F.count("*").alias("n"), F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"))
+    around = stints.select("race_id", "n", ((F.col("n") * F.col("xy") - F.col("x") * F.col("y")) / F.col("n")).alias("xy"),
+                           ((F.col("n") * F.col("xx") - F.col("x") * F.col("x")) / F.col("n")).alias("xx"))
+    return around.join(races.select("race_id", "circuit_id"), "race_id").groupBy("circuit_id").agg(
+        F.count("*").alias("stints"), F.sum("n").alias("laps"), F.try_divide(F.sum("xy"), F.sum("xx")).alias("ms_per_lap"))
+
+
 def _race_lower_median(col: str) -> F.Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`) OVER (PARTITION BY race_id)")
 
@@ -333,3 +356,18 @@ FROM (SELECT race_id, driver_id, qualifying_id, best_ms, best_ms - min(best_ms)
             FROM cur_qualifying) t
       WHERE best_ms IS NOT NULL)
 """)
+
+STINT_PACE_TREND_SQL = history_sql("""
+SELECT circuit_id, count(DISTINCT (race_id, driver_id, stint)) AS stints, count(*) AS laps,
+       sum(x * y) / nullif(sum(x * x), 0) AS ms_per_lap
+FROM (SELECT *, lap - avg(lap) OVER stint_laps AS x, milliseconds - avg(milliseconds) OVER stint_laps AS y
+      FROM (SELECT l.race_id, l.driver_id, l.lap, l.milliseconds,
+                   (SELECT count(DISTINCT p.lap) FROM cur_pit_stops p
+                    WHERE p.race_id = l.race_id AND p.driver_id = l.driver_id AND p.lap < l.lap) AS stint
+            FROM cur_lap_times l
+            WHERE l.lap <> 1 AND l.milliseconds IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM cur_pit_stops p WHERE p.race_id = l.race_id AND p.driver_id = l.driver_id AND p.lap = l.lap))
+      WINDOW stint_laps AS (PARTITION BY race_id, driver_id, stint))
+JOIN cur_races USING (race_id)
+GROUP BY circuit_id
+""")

@@ -119,6 +119,20 @@ def scored_results(
     )
 
 
+def name_delivery_scores(
+    results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame, file_date: str,
+    view: str = "race_result_updated",
+) -> DataFrame:
+    """Name one delivery's top-ten finishes as a session view for SQL; naming it again replaces it.
+
+    Takes processed tables, stored or computed. The date is compared as a value.
+    """
+    batch = results.where(F.col("file_date") == F.lit(file_date))
+    scored = scored_results(batch, races, drivers, constructors)
+    scored.select(*[c for c in CALCULATED_COLUMNS if c not in ("created_date", "updated_date")]).createOrReplaceTempView(view)
+    return results.sparkSession.table(view)
+
+
 def driver_standings(race_results: DataFrame) -> DataFrame:
     """Season standings per (season, driver name, nationality): points, wins and rank."""
     totals = race_results.groupBy("race_year", "driver_name", "driver_nationality").agg(
@@ -153,6 +167,12 @@ def _versioned_inputs(spark: SparkSession, store: FeedStore, names, load_time) -
     return batch, dims
 
 
+def delivered_race_results(spark: SparkSession, store: FeedStore, load_time: _dt.datetime | None = None) -> DataFrame:
+    """The rows every delivery brings to the race report, with the snapshots loaded at that time."""
+    batch, dims = _versioned_inputs(spark, store, ["races", "circuits", "drivers", "constructors"], load_time)
+    return wide_results(batch, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], load_time, versioned=True)
+
+
 def race_results_history(
     spark: SparkSession, store: FeedStore, load_time: _dt.datetime | None = None, with_key: bool = False
 ) -> DataFrame:
@@ -162,10 +182,7 @@ def race_results_history(
     each race and driver the newest delivery whose row survived the joins wins. Attributes stay
     as of each row's last load.
     """
-    batch, dims = _versioned_inputs(spark, store, ["races", "circuits", "drivers", "constructors"], load_time)
-    wide = wide_results(batch, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"],
-                        load_time, versioned=True)
-    latest = first_per_key(wide, ["race_id", "driver_id"], [F.col("file_date").desc()])
+    latest = first_per_key(delivered_race_results(spark, store, load_time), ["race_id", "driver_id"], [F.col("file_date").desc()])
     return latest.select(*RACE_RESULTS_COLUMNS, *(["driver_id"] if with_key else []))
 
 

@@ -7,9 +7,12 @@ holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.tables import replace_partitions
+from pitwall.sources.readers import FeedStore
+
 # 2^14 buckets: about 0.8% standard error in estimation mode. Small counts stay in the sketch's
 # exact coupon-list mode.
 HLL_LG_K = 14
@@ -33,6 +36,21 @@ def approx_distinct_drivers_per_season(results: DataFrame, races: DataFrame) ->
     return merge_driver_sketches(distinct_driver_sketches(results, races))
 
 
+def refresh_delivery_sketches(spark: SparkSession, store: FeedStore, path: str, file_date: str) -> None:
+    """Store one delivery's sketch of driver ids per season; loading it again replaces its sketches."""
+    rows = store.read(spark, "results", file_date).select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
+    races = store.read(spark, "races", file_date).select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
+    sketches = distinct_driver_sketches(rows.where("driver_id is not null"), races)
+    replace_partitions(sketches.withColumn("delivery", F.lit(file_date)), path, "delivery")
+
+
+def season_drivers_from_sketches(spark: SparkSession, path: str) -> DataFrame:
+    """Deliveries and estimated distinct drivers per season, from the stored sketches alone."""
+    stored = spark.read.schema("race_year int, sketch binary, delivery string").parquet(path)
+    merged = stored.groupBy("race_year").agg(F.count("*").alias("deliveries"), F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("race_year", "deliveries", F.hll_sketch_estimate("sketch").alias("drivers"))
+
+
 def approx_lap_time_quantiles(laps: DataFrame, races: DataFrame) -> DataFrame:
     """Exact lap count and approximate median and 90th percentile lap time per circuit."""
     rows = laps.where(F.col("milliseconds").isNotNull()).join(races.select("race_id", "circuit_id"), "race_id")

@@ -22,10 +22,11 @@ from pitwall.plans import audit as aud
 from pitwall.plans import dominance as dom
 from pitwall.plans import laps, models, ratings
 from pitwall.plans import reports as rep
+from pitwall.plans import reviews as rev
 from pitwall.plans import seasons as sea
 from pitwall.plans import sketches as sk
 from pitwall.plans import warehouse as wh_
-from pitwall.plans.history import current_table
+from pitwall.plans.history import current_table, latest_date
 from pitwall.session import scratch_path
 from pitwall.sources.readers import DeliveriesThrough, ParquetFeedStore
 
@@ -114,6 +115,15 @@ def race_classification(
     return rep.race_classification(report, season, race_name)
 
 
+def delivery_scores_view(spark: SparkSession, feed_root: str, file_date: str | None = None) -> DataFrame:
+    """Name one delivery's (default: the newest's) scored finishes ``race_result_updated`` for SQL."""
+    store = _store(feed_root)
+    d = file_date or latest_date(store.read_raw(spark, "results"))
+    then = DeliveriesThrough(store, d)
+    tables = [current_table(spark, then, n) for n in ("results", "races", "drivers", "constructors")]
+    return rep.name_delivery_scores(*tables, file_date=d)
+
+
 # ---- dominance -------------------------------------------------------------------------------
 
 def dominant_drivers(spark: SparkSession, feed_root: str) -> DataFrame:
@@ -247,6 +257,10 @@ def tyre_stints(spark: SparkSession, feed_root: str) -> DataFrame:
     return laps.tyre_stints(*_current(spark, feed_root, "lap_times", "pit_stops"))
 
 
+def stint_pace_trend(spark: SparkSession, feed_root: str) -> DataFrame:
+    return laps.stint_pace_trend(*_current(spark, feed_root, "lap_times", "pit_stops", "races"))
+
+
 def lap_time_outliers(spark: SparkSession, feed_root: str) -> DataFrame:
     return laps.lap_time_outliers(*_current(spark, feed_root, "lap_times"))
 
@@ -271,6 +285,14 @@ def approx_distinct_drivers_per_season(spark: SparkSession, feed_root: str) -> D
     return sk.approx_distinct_drivers_per_season(*_current(spark, feed_root, "results", "races"))
 
 
+def season_sketch_merge(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Approximate distinct drivers per season, from sketches stored delivery by delivery."""
+    store, path = _store(feed_root), scratch_path(spark, "driver-sketches")
+    for d in _feed_dates(spark, store, "results"):
+        sk.refresh_delivery_sketches(spark, store, path, d)
+    return sk.season_drivers_from_sketches(spark, path)
+
+
 def approx_lap_time_quantiles(spark: SparkSession, feed_root: str) -> DataFrame:
     return sk.approx_lap_time_quantiles(*_current(spark, feed_root, "lap_times", "races"))
 
@@ -288,6 +310,41 @@ def quarantine_report(spark: SparkSession, feed_root: str, quarantine_path: str
     return aud.quarantine_report(spark.read.parquet(path)).select("feed", "file_date", "reason", "rows")
 
 
+def delivery_preflight(spark: SparkSession, feed_root: str, review_path: str | None = None) -> DataFrame:
+    """What would stop each delivery's load: missing feeds and rows that contradict each other.
+
+    The contradicting rows are written to ``review_path`` (default: a new folder under the
+    session's checkpoint folder).
+    """
+    path = review_path or scratch_path(spark, "conflicting-rows")
+    rows = rev.conflicting_rows(spark, _store(feed_root))
+    rows.write.mode("overwrite").parquet(path)
+    return rev.delivery_preflight(spark, _store(feed_root), spark.read.schema(rows.schema).parquet(path))
+
+
+def standings_change_log(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Every change that a delivery made to the season driver standings."""
+    return rev.standings_change_log(rep.delivered_race_results(spark, _store(feed_root), load_time_of(spark)))
+
+
+def scores_drift_report(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Where the merged scores no longer match the current processed tables."""
+    current = rep.rebuild_calculated_race_results(spark, _store(feed_root), load_time_of(spark))
+    return rev.scores_drift(calculated_race_results(spark, feed_root), current)
+
+
+def fractional_points_report(spark: SparkSession, feed_root: str, deliveries_path: str | None = None) -> DataFrame:
+    """Points lost because stored results hold whole numbers, and what that does to the ranking.
+
+    How many values each delivery lost is written to ``deliveries_path`` (default: a new folder
+    under the session's checkpoint folder).
+    """
+    store = _store(feed_root)
+    path = deliveries_path or scratch_path(spark, "lost-points")
+    rev.lost_points_by_delivery(spark, store).write.mode("overwrite").parquet(path)
+    return rev.fractional_points_report(spark, store, *_current(spark, feed_root, "races"))
+
+
 def orphan_results(spark: SparkSession, feed_root: str) -> DataFrame:
     return aud.orphan_results(*_current(spark, feed_root, "results", "races", "drivers", "constructors"))
 

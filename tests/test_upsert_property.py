@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pitwall.operators.tables import SourceKeyError, merge_columns, read_table, upsert
+from pitwall.operators.tables import SourceKeyError, merge_columns, overwrite_table, read_table, replace_partitions, upsert
 from pitwall.session import scratch_path
 
 SCHEMA = "k bigint, part bigint, v string"
@@ -64,3 +64,12 @@ def test_column_upsert_updates_only_named_columns(spark):
     assert (out[1]["name"], out[1]["score"], out[1]["updated_date"]) == ("old", None, "now")  # NULL overwrites
     assert (out[2]["name"], out[2]["score"], out[2]["updated_date"]) == ("keep", 7, None)
     assert (out[3]["name"], out[3]["score"], out[3]["created_date"], out[3]["updated_date"]) == ("fresh", 9, "now", None)
+
+
+def test_partitioned_write_makes_few_files(spark, scratch):
+    rows = spark.range(0, 4000, numPartitions=40).selectExpr("id", "id % 5 as part")
+    overwrite_table(rows, f"{scratch}/table", "part")
+    assert len(spark.read.parquet(f"{scratch}/table").inputFiles()) <= 10
+    replace_partitions(rows.where("part < 2"), f"{scratch}/table", "part")
+    assert len(spark.read.parquet(f"{scratch}/table").inputFiles()) <= 10
+    assert spark.read.parquet(f"{scratch}/table").count() == 4000
