@@ -99,6 +99,18 @@ def test_words_encode_like_texts():
     assert encoder(tokenizer_file()).encode([t.encode() for t in texts]) == want
 
 
+def test_looked_up_words_give_the_ids_of_whole_texts(monkeypatch):
+    # Made-up strings around the rules for word ends, case, special tokens and combining marks.
+    parts = ["a", "B", "é", "É", ".", ",", "'", '"', "-", "3", "s", "×", "ÿ", "\u0301", "#", "<|", "<|endoftext|>", " ", "\n", "\u00a0", "漢", "ŉ", "\0", "½"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
+    coder = encoder(tokenizer_file())
+    want = [np.array(e.ids, coder.dtype).tobytes() for e in coder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert coder.encode([t.encode() for t in texts]) == want
+    monkeypatch.setattr("pitwall.llm.tokens.KNOWN_WORDS", 10)
+    assert [coder.encode([t.encode()])[0] for t in texts[:300]] == want[:300]
+
+
 def test_token_files(spark):
     rows = [(i, t, 5) for i, t in enumerate(ODD)] + [(None, "no id", 5), (3, "same id", 5), (70, "last words", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(4)
