@@ -1,13 +1,14 @@
 """Web archive records in ZIP packages.
 
-Each task writes one package with two members, stored without compression: ``archive/data.warc`` and
-``indexes/index.tsv`` (record id, offset, length). A reader finds the members through the package's
+Each task writes one package with two stored members: ``archive/data.warc.gz``, in which every record
+is a gzip member of its own, and ``indexes/index.tsv`` (record id, offset, length). A reader finds the members through the package's
 central directory, ZIP64 fields included, and reads single records by their byte range.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import struct
@@ -25,7 +26,7 @@ from pitwall.llm.files import located
 from pitwall.llm.staging import small_batches, staged
 from pitwall.session import scratch_path
 
-DATA, INDEX = "archive/data.warc", "indexes/index.tsv"
+DATA, INDEX = "archive/data.warc.gz", "indexes/index.tsv"
 NO_ID = "none"
 READ_BYTES = 4 << 20
 
@@ -67,7 +68,7 @@ def _write(folder: str, date: str):
             with package.open(DATA, "w", force_zip64=True) as member:
                 for batch in batches:
                     for page, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
-                        record = warc_record(page, url, html or b"", refers_to, date)
+                        record = gzip.compress(warc_record(page, url, html or b"", refers_to, date), 1, mtime=0)
                         member.write(record)
                         index.append(f"{NO_ID if page is None else page}\t{at}\t{len(record)}\n")
                         at += len(record)
@@ -144,7 +145,7 @@ def records(path: str) -> Iterator[bytes]:
             if offset + size > held_at + len(held):  # neighbouring records come in one read
                 source.seek(data + offset)
                 held, held_at = source.read(max(size, min(READ_BYTES, found[DATA][1] - offset))), offset
-            yield held[offset - held_at : offset - held_at + size]
+            yield gzip.decompress(held[offset - held_at : offset - held_at + size])
 
 
 def _page(urn: str | None) -> int | None:
