@@ -4,8 +4,10 @@ One hash of every word shingle fills all signature bins; empty bins borrow from
 hash of their own number (optimal densification). Bands of bins name buckets. Inside a bucket only
 star edges are compared: every member against one centre, the member that shares most buckets with
 others. Links are confirmed on full shingle sets; further rounds give buckets that still hold
-several groups another centre, until a round finds no new link. Documents with equal shingle sets
-are one node throughout, so copies cost nothing.
+several groups more centres, until a round finds no new link. What is then left in different groups
+of one bucket is settled pair by pair: bitmaps of the shingle sets rule out most pairs, never a
+similar one, and the others are confirmed. Documents with equal shingle sets are one node
+throughout, so copies cost nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ BAND = 8
 MIN_ROUNDS = 3
 #: Centres that a bucket gets in every later round.
 CENTRES = 4
+#: 64-bit words in the bitmap of a shingle set.
+MARK_WORDS = 32
 
 
 def _donors() -> np.ndarray:
@@ -101,14 +105,61 @@ def _confirm(shingle: int, percent: int):
     return run
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap of a shingle set: whether each cell holds an odd number of its hashes.
+
+    Two bitmaps differ in at most as many bits as their sets differ in shingles.
+    """
+    cells = (shingles & np.uint64(64 * MARK_WORDS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=64 * MARK_WORDS) & 1).view(np.int64)
+
+
+def _marks(shingle: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, sizes, marks = batch.column(1).to_pylist(), [], []
+            for i, j in grouped(texts):
+                hashes, at = hash_texts(texts[i:j])
+                for a, b in zip(at[:-1], at[1:]):
+                    found = shingle_set(hashes[a:b], shingle)
+                    sizes.append(len(found))
+                    marks.append(parities(found))
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.list_(pa.int64()))], names=["node", "size", "mark"])
+    return run
+
+
+def _placed(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """(bucket, node, label) with the group of every member; a node without links is its own."""
+    if labels is None:
+        return shared.select("bucket", "node", F.col("node").alias("label"))
+    return shared.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+
+
+def _unsettled(shared: DataFrame, members: DataFrame, labels: DataFrame | None, shingle: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of different groups in one bucket, but for those whose bitmaps differ too much to be linked."""
+    placed = _placed(shared, labels)
+    groups = placed.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    mixed = groups.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
+    crowd = staged(placed.join(mixed.select("bucket", F.col("top.label").alias("largest")), "bucket"), "crowds")
+    crowded = members.join(crowd.select("node").distinct(), "node", "left_semi")
+    marks = staged(crowded.select("node", "text").mapInArrow(_marks(shingle), "node binary, size long, mark array<long>"), "marks")
+    marked = crowd.join(marks, "node")
+    # One of two groups is not the largest of the bucket, so members of that one need not meet each other.
+    one = marked.where("label != largest").select("bucket", F.col("node").alias("a"), F.col("label").alias("a_label"), F.col("size").alias("a_size"), F.col("mark").alias("a_mark"))
+    two = marked.select("bucket", F.col("node").alias("b"), F.col("label").alias("b_label"), F.col("size").alias("b_size"), F.col("mark").alias("b_mark"))
+    apart = sum((F.bit_count(F.get("a_mark", F.lit(i)).bitwiseXOR(F.get("b_mark", F.lit(i)))) for i in range(MARK_WORDS)), F.lit(0))
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    return one.join(two, "bucket").where((F.col("a_label") != F.col("b_label")) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _centres(shared: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
     """Star edges (a, b) of every bucket; after the first turn between different groups only."""
-    if labels is None:
+    if not turn:
         degree = shared.groupBy("node").agg(F.sum("n").alias("degree"))
         ranked = shared.join(degree, "node")
         centre = ranked.groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("top")).select("bucket", F.col("top.node").alias("b"))
         return shared.join(centre, "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    placed = shared.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+    placed = _placed(shared, labels)
     picks = [F.max(F.struct(F.xxhash64("node", F.lit(turn * CENTRES + i)), "node", "label")) for i in range(CENTRES)]
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.array_distinct(F.array(*picks)).alias("tops")).where("x != y")
     centre = mixed.select("bucket", F.explode("tops").alias("top")).select("bucket", F.col("top.node").alias("b"), F.col("top.label").alias("b_label"))
@@ -116,10 +167,10 @@ def _centres(shared: DataFrame, labels: DataFrame | None, turn: int) -> DataFram
 
 
 def _links(shared: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame | None:
-    """Group labels (node, label) from confirmed star edges; None without any link."""
-    tested, labels, turn = None, None, 0
+    """Group labels (node, label) from confirmed links; None without any link."""
+    tested, labels, turn, last = None, None, 0, False
     while True:
-        pairs = _centres(shared, labels, turn)
+        pairs = _unsettled(shared, members, labels, shingle, percent) if last else _centres(shared, labels, turn)
         if tested is not None:
             pairs = pairs.join(tested.select("a", "b").union(tested.select("b", "a")), ["a", "b"], "left_anti")
         one = members.select(F.col("node").alias("a"), F.col("text").alias("left"))
@@ -130,9 +181,10 @@ def _links(shared: DataFrame, members: DataFrame, shingle: int, percent: int) ->
         tested = compared if tested is None else tested.union(compared)
         if found[1]:
             labels = staged(components(tested.where("linked")), "labels")
-        turn += 1
-        if not found[0] or labels is None or (not found[1] and turn >= MIN_ROUNDS):
+        if last or (not turn and not found[0]):
             return labels
+        turn += 1
+        last = not found[0] or (not found[1] and turn >= MIN_ROUNDS)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 85) -> DataFrame:

@@ -85,6 +85,18 @@ def test_near_duplicates(spark, rows):
     assert near_dup.one_of_each_group(docs).columns == docs.columns
 
 
+def test_links_that_no_centre_has(spark, monkeypatch):
+    # Made-up texts in one bucket; only the first two are similar, and the last is the centre.
+    monkeypatch.setattr(near_dup, "MIN_ROUNDS", 1)
+    made = [[f"w{i}at{k}" for k in range(100)] for i in range(12)]
+    made[1] = [*made[0][:-1], "changed"]
+    nodes = [b"%02d" % i for i in range(12)]
+    shared = spark.createDataFrame([(1, node, 12) for node in nodes], "bucket long, node binary, n long")
+    members = spark.createDataFrame([(node, " ".join(t).encode()) for node, t in zip(nodes, made)], "node binary, text binary")
+    labels = near_dup._links(shared, members, 5, 85)
+    assert labels is not None and {(bytes(r.node), bytes(r.label)) for r in labels.collect()} == {(b"00", b"00"), (b"01", b"00")}
+
+
 def test_benchmark_passages(spark, rows):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.translate(LOWER))
     long_text = rows[3][1].replace("\n", " ").split(" ")
