@@ -26,8 +26,8 @@ from pitwall.llm.words import grouped, hash_texts, mix, windows
 
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
-#: Eight bins a band: documents at a similarity of 0.85 meet in at least one of 32 bands but for 4 in 100,000.
-BAND = 8
+#: Largest share of documents just at the required similarity that may meet in no band.
+MISSED = 1e-4
 MIN_ROUNDS = 3
 #: Centres that a bucket gets in every later round.
 CENTRES = 4
@@ -42,7 +42,13 @@ def _donors() -> np.ndarray:
 
 
 DONORS = _donors()
-WEIGHTS = mix(np.arange(1, BAND + 1, dtype=np.uint64)) | np.uint64(1)
+WEIGHTS = mix(np.arange(1, BINS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def band_width(percent: int) -> int:
+    """Most bins a band that let no more than MISSED go unnoticed: 8 at 85 percent, 6 at 80."""
+    missed = lambda width: (1 - (percent / 100) ** width) ** (BINS // width)
+    return max((w for w in range(1, 17) if missed(w) <= MISSED), default=1)
 
 
 def shingle_set(hashes: np.ndarray, n: int = 5) -> np.ndarray:
@@ -50,8 +56,8 @@ def shingle_set(hashes: np.ndarray, n: int = 5) -> np.ndarray:
     return np.unique(windows(hashes, min(n, len(hashes)))) if len(hashes) else hashes
 
 
-def bands(shingles: np.ndarray) -> np.ndarray:
-    """Bucket names of a sorted, non-empty shingle set."""
+def bands(shingles: np.ndarray, width: int) -> np.ndarray:
+    """Bucket names of a sorted, non-empty shingle set, from ``width`` bins each."""
     bins = (shingles >> np.uint64(64 - BIN_BITS)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     signature, filled = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
@@ -60,11 +66,11 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     if len(empty):
         order = DONORS[empty]
         signature[empty] = signature[order[np.arange(len(empty)), np.argmax(filled[order], axis=1)]]
-    rows = mix(signature).reshape(-1, BAND)
-    return mix((rows * WEIGHTS).sum(axis=1, dtype=np.uint64) + np.arange(len(rows), dtype=np.uint64))
+    rows = mix(signature)[: BINS // width * width].reshape(-1, width)
+    return mix((rows * WEIGHTS[:width]).sum(axis=1, dtype=np.uint64) + np.arange(len(rows), dtype=np.uint64))
 
 
-def _sketch(shingle: int):
+def _sketch(shingle: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, fps, texts = batch.column(0), batch.column(1), batch.column(2).to_pylist()
@@ -75,7 +81,7 @@ def _sketch(shingle: int):
                     found = shingle_set(hashes[a:b], shingle)
                     counts.append(len(found))
                     nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                    buckets.append(bands(found).view(np.int64) if len(found) else None)
+                    buckets.append(bands(found, width).view(np.int64) if len(found) else None)
             yield pa.record_batch([ids, fps, pa.array(counts, pa.int64()), pa.array(nodes, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
                                   names=["id", "fp", "n_shingles", "node", "bands"])
     return run
@@ -196,7 +202,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 85) -> Dat
     the smallest id of their group, null if it has none.
     """
     texts = keyed(docs, row=False)
-    sketches = staged(texts.mapInArrow(_sketch(shingle), "id long, fp long, n_shingles long, node binary, bands array<long>"), "sketches")
+    sketches = staged(texts.mapInArrow(_sketch(shingle, band_width(percent)), "id long, fp long, n_shingles long, node binary, bands array<long>"), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(F.min("id").alias("copy_id"), F.min(F.struct("id", "fp", "bands")).alias("one"))
     rows = nodes.select("node", F.explode("one.bands").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -218,8 +224,8 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
     return near_duplicates(docs).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their near-duplicate group."""
     whole = keyed(docs)
-    kept = near_duplicates(docs).where(F.col("id").eqNullSafe(F.col("component_id"))).select("id", "fp").distinct()
+    kept = near_duplicates(docs, percent=percent).where(F.col("id").eqNullSafe(F.col("component_id"))).select("id", "fp").distinct()
     return whole.join(kept, same_row(whole, kept), "left_semi").select("row.*")

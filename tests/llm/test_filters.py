@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from pitwall.llm import decontaminate, line_dedup, near_dup, quality
 
 DOCS = "doc_id long, text string, lang string, source string, n_lines int"
@@ -97,6 +98,15 @@ def test_links_that_no_centre_has(spark, monkeypatch):
     assert labels is not None and {(bytes(r.node), bytes(r.label)) for r in labels.collect()} == {(b"00", b"00"), (b"01", b"00")}
 
 
+def test_corpus_keeps_one_of_copies_at_four_fifths(spark):
+    # Made-up texts: 4 of 204 words changed leave 180 of 220 shingles in common, a similarity of 0.82.
+    words = [f"w{i}" for i in range(204)]
+    changed = ["new" + w if i in (30, 70, 110, 150) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(i, " ".join(t), None, None, 1) for i, t in enumerate([words, changed])], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
+    assert all((1 - (p / 100) ** w) ** (near_dup.BINS // w) <= 1e-4 for p in (80, 85, 90) for w in [near_dup.band_width(p)])
+
+
 def test_benchmark_passages(spark, rows):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.translate(LOWER))
     long_text = rows[3][1].replace("\n", " ").split(" ")
