@@ -3,7 +3,8 @@
 Per language and source, a minimum-covariance-determinant estimate describes how documents usually
 look; a document far from it by Mahalanobis distance is an outlier. The estimate starts from
 medians and repeats concentration steps: keep the nearer half, take its mean and covariance,
-measure again. Everything is a built-in column function or aggregate.
+measure again. A language and source with few documents is measured by its whole language, a rare
+language by the whole corpus. Everything is a built-in column function or aggregate.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ SPACE_CHARACTERS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 STEPS = 4
-#: Fewest documents that describe a language and source; smaller groups have no outliers.
+#: Fewest documents that describe a group; those of smaller groups are measured by the next wider one.
 LEAST_DOCS = 50
 #: Squared distance of an outlier: eight standard deviations, so that clean documents stay.
 CUTOFF = 64.0
@@ -77,12 +78,28 @@ def _distance(mean: str = "m", factor: str = "l") -> Column:
     return sum((z * z for z in solved[1:]), solved[0] * solved[0])
 
 
+def _groups(passed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each (lang, source) the ``part`` that judges it, and all parts that its documents describe."""
+    wider = [F.struct(F.lit(0).alias("level"), "lang", "source"), F.struct(F.lit(1).alias("level"), "lang"), F.struct(F.lit(2).alias("level"))]
+    sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    parts = staged(sizes.select("lang", "source", "n", F.posexplode(F.array(*map(F.to_json, wider))).alias("level", "part")), "quality-groups")
+    large = parts.groupBy("part").agg(F.sum("n").alias("docs")).where(F.col("docs") >= LEAST_DOCS).select("part")
+    judges = parts.join(large, "part").groupBy("lang", "source").agg(F.min(F.struct("level", "part")).alias("own")).select("lang", "source", F.col("own.part").alias("part"))
+    judges = staged(judges, "quality-groups")
+    return judges, parts.join(judges.select("part").distinct(), "part", "left_semi").select("lang", "source", "part")
+
+
+def _placed(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    same = rows["lang"].eqNullSafe(groups["lang"]) & rows["source"].eqNullSafe(groups["source"])
+    return rows.join(groups, same, how).select(rows["*"], groups["part"])
+
+
 def _shape(rows: DataFrame) -> DataFrame:
     """Mean and Cholesky factor of the covariance of each group."""
     size = range(len(VECTOR))
     sums = [F.avg(x).alias(f"m{i}") for i, x in enumerate(VECTOR)]
     sums += [F.covar_pop(VECTOR[i], VECTOR[j]).alias(f"c{i}{j}") for i in size for j in range(i + 1)]
-    fit = rows.groupBy("lang", "source").agg(*sums)
+    fit = rows.groupBy("part").agg(*sums)
     for i in size:
         for j in range(i + 1):
             value = F.col(f"c{i}{j}")
@@ -90,26 +107,25 @@ def _shape(rows: DataFrame) -> DataFrame:
                 value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             value = F.sqrt(F.greatest(value, F.lit(0.0)) + FLOOR**2) if i == j else value / F.col(f"l{j}{j}")
             fit = fit.withColumn(f"l{i}{j}", value)
-    return fit.select("lang", "source", *(f"m{i}" for i in size), *(f"l{i}{j}" for i in size for j in range(i + 1)))
+    return fit.select("part", *(f"m{i}" for i in size), *(f"l{i}{j}" for i in size for j in range(i + 1)))
 
 
 def _with(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    same = rows["lang"].eqNullSafe(groups["lang"]) & rows["source"].eqNullSafe(groups["source"])
-    return rows.join(groups, same).select(rows["*"], *(groups[c] for c in groups.columns if c not in ("lang", "source")))
+    return rows.join(groups, "part")
 
 
 def _half(measured: DataFrame) -> DataFrame:
-    return measured.groupBy("lang", "source").agg(F.percentile_approx("d", 0.5).alias("half"))
+    return measured.groupBy("part").agg(F.percentile_approx("d", 0.5).alias("half"))
 
 
 def concentrated_shapes(rows: DataFrame) -> DataFrame:
-    """Centre, scale and median distance of the usual documents of each language and source."""
-    centre = rows.groupBy("lang", "source").agg(*(F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(VECTOR)))
+    """Centre, scale and median distance of the usual documents of each group."""
+    centre = rows.groupBy("part").agg(*(F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(VECTOR)))
     near = sum((F.abs(F.col(x) - F.col(f"m{i}")) for i, x in enumerate(VECTOR)), F.lit(0.0))
     measured = _with(rows, centre).withColumn("d", near)
     half = _half(measured)
     for _ in range(STEPS):
-        shape = staged(_shape(_with(measured.select("lang", "source", *VECTOR, "d"), half).where("d <= half")), "quality-shapes")
+        shape = staged(_shape(_with(measured.select("part", *VECTOR, "d"), half).where("d <= half")), "quality-shapes")
         measured = _with(rows, shape).withColumn("d", _distance())
         half = _half(measured)
     return staged(_with(shape, half), "quality-shapes")
@@ -120,22 +136,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Texts of fewer than ten words, or with over a fifth of their words in repeated runs, fail the
     base rules. Of the others, those far from the usual documents of their language and source are
-    not kept. A null language or source is a group of its own; a group of fewer than LEAST_DOCS
-    documents has no distance and keeps all of them.
+    not kept. A null language or source is a group of its own. Groups of fewer than LEAST_DOCS
+    documents are measured by their language, or by all documents where that has too few as well;
+    only a corpus of fewer has no distances.
     """
     counted = text_statistics(docs.select("doc_id", "text", "lang", "source"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     stats = staged(counted.select(F.col("row.doc_id").alias("doc_id"), F.col("row.lang").alias("lang"), F.col("row.source").alias("source"),
                                   "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed")), "quality-counts")
     passed = stats.where("not base_failed")
-    usual = (passed.groupBy("lang", "source").agg(F.count("*").alias("docs"), F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5).alias("usual_length"))
-             .where(F.col("docs") >= LEAST_DOCS).select("lang", "source", "usual_length"))
+    judges, described = _groups(passed)
+    members = _placed(passed, described, "inner")
+    usual = members.groupBy("part").agg(F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5).alias("usual_length"))
     known = F.col("n_words") + PRIOR_WORDS
     vector = [F.log("n_words"), 10 * F.log((F.col("word_chars") + PRIOR_WORDS * F.col("usual_length")) / known), F.sqrt(F.col("n_symbols") / known)]
-    rows = staged(_with(passed, usual).select("lang", "source", *(v.alias(x) for v, x in zip(vector, VECTOR))), "quality-vectors")
+    rows = staged(_with(members, usual).select("part", *(v.alias(x) for v, x in zip(vector, VECTOR))), "quality-vectors")
     shapes = _with(usual, concentrated_shapes(rows))
-    same = stats["lang"].eqNullSafe(shapes["lang"]) & stats["source"].eqNullSafe(shapes["source"])
-    placed = stats.join(shapes, same, "left").select(stats["*"], *(shapes[c] for c in shapes.columns if c not in ("lang", "source")))
+    placed = _placed(stats, judges, "left").join(shapes, "part", "left")
     for v, x in zip(vector, VECTOR):
         placed = placed.withColumn(x, v)
     scale = F.greatest(F.col("half") / MEDIAN_DISTANCE, F.lit(1.0))

@@ -151,6 +151,16 @@ def test_quality_outliers(spark):
     assert all(got[r[0]] for r in usual) and not any(got[r[0]] for r in odd)
 
 
+def test_quality_outliers_of_small_groups(spark):
+    chance = random.Random(3)
+    text = lambda: " ".join(chance.choice(["stone", "river", "a", "walking", "north"]) + str(chance.randrange(999)) for _ in range(chance.randint(60, 300)))
+    small = [("en", "rare"), ("xx", "s"), (None, None)]
+    usual = [(i, text(), *(small[i % 3] if i < 12 else ("en", "s")), 0) for i in range(200)]
+    odd = [(1000 + i, " ".join(f"w{k}{i}" + "$%&*" * 3 for k in range(80)), *small[i % 3], 0) for i in range(6)]
+    got = {r.doc_id: r.kept for r in quality.quality_report(spark.createDataFrame(usual + odd, DOCS)).collect()}
+    assert all(got[r[0]] for r in usual) and not any(got[r[0]] for r in odd)
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], DOCS)
     bench = spark.createDataFrame([], "item_id long, text string")
