@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.llm import decontaminate, katz, language, line_dedup, near_dup, packing, quality, toxicity, warc
+from pitwall.llm import copies, decontaminate, katz, language, line_dedup, near_dup, packing, quality, ranked_search, toxicity, warc
 from pitwall.llm import token_files as token_files_
 from pitwall.llm.tokens import tokenizer_file
 
@@ -61,3 +61,13 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a word-pair model of the corpus."""
     return katz.language_model_report(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    return copies.copies_report(_table(spark, folder, "documents"))
