@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.staging import small_batches
-from pitwall.llm.words import grouped, hash_texts, mix
+from pitwall.llm.words import SPACED_AS_IS, grouped, hash_texts, mix
 
 #: Every difference modulo SPAN occurs between two members.
 COVER = np.array([1, 5, 11, 24, 25, 27])
@@ -161,7 +161,7 @@ def _describe(repeats: int, min_words: int):
         for batch in batches:
             rows, texts = batch.column("row"), batch.column("text").to_pylist()
             for i, j in grouped(texts):
-                hashes, bounds = hash_texts(texts[i:j])
+                hashes, bounds = hash_texts(texts[i:j], SPACED_AS_IS)
                 runs = find_runs(hashes, bounds, repeats, min_words)
                 runs = runs[np.lexsort((runs[:, 3], runs[:, 1], runs[:, 0]))]
                 text, start, length, period = runs.T
@@ -180,7 +180,7 @@ def _describe(repeats: int, min_words: int):
 def periodic_runs(docs: DataFrame, repeats: int = 4, min_words: int = 6) -> DataFrame:
     """(row, n_words, runs, collapsed_text) for every row of ``docs``; ``row`` holds its columns.
 
-    Words lie between ASCII white space. ``runs`` lists (start, length, period) in words, by start and then
+    Words lie between ASCII white space and are compared as they are. ``runs`` lists (start, length, period) in words, by start and then
     period, for every stretch of at least ``repeats`` periods and ``min_words`` words. ``collapsed_text`` keeps
     the first period of each run and joins the words by single spaces. A null or empty text has no words
     and no runs, and its collapsed text is empty.

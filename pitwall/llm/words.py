@@ -2,7 +2,8 @@
 
 A word is a run of bytes that a byte table maps to a value other than zero. Its hash is a
 polynomial of those values modulo 2**64, taken from prefix sums, so a whole buffer is hashed by a
-few array operations instead of a loop over words. Both tables fold A-Z to a-z and nothing else.
+few array operations instead of a loop over words. Unless its comment says otherwise, a table folds A-Z to
+a-z and nothing else.
 """
 
 from __future__ import annotations
@@ -28,15 +29,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _byte_table(is_word_byte) -> np.ndarray:
+def _byte_table(is_word_byte, fold: bool = True) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-    table = np.array([values[b + 32 if 65 <= b <= 90 else b] for b in range(256)], dtype=np.uint64)
+    table = np.array([values[b + 32 if fold and 65 <= b <= 90 else b] for b in range(256)], dtype=np.uint64)
     table[[b for b in range(256) if not is_word_byte(b)]] = 0
     return table
 
 
 #: Words between ASCII white space.
 SPACED = _byte_table(lambda b: b != 32 and not 9 <= b <= 13)
+#: The same, with upper and lower case apart.
+SPACED_AS_IS = _byte_table(lambda b: b != 32 and not 9 <= b <= 13, fold=False)
 #: Runs of ASCII letters, digits and everything beyond ASCII.
 ALPHANUMERIC = _byte_table(lambda b: b >= 128 or 48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122)
 

@@ -140,7 +140,7 @@ def _runs(words, repeats, min_words):
 @pytest.mark.parametrize("repeats, min_words", [(4, 6), (2, 2), (3, 10)])
 def test_periodic_runs(spark, repeats, min_words):
     chance = random.Random(repeats)
-    texts = ["", None, " \n", "a", "a a a a a", "a a a a a a", "ab " * 5000, ("x y z " * 700 + "w ") * 6]
+    texts = ["", None, " \n", "a", "a a a a a", "a a a a a a", "ab " * 5000, "Ab ab " * 9, ("x y z " * 700 + "w ") * 6]
     for _ in range(250):
         kinds, n = chance.choice([1, 2, 3, 40]), chance.choice([7, 40, 300])
         words = [f"w{chance.randrange(kinds)}" for _ in range(n)]
