@@ -6,6 +6,8 @@ Layout below one root folder::
     <root>/presentation/<report>       race_results, driver_standings, constructor_standings,
                                        calculated_race_results
     <root>/quarantine/<feed>           fact rows set aside for a NULL key field, per delivery
+    <root>/deliveries/<feed>           with ``keep_deliveries``: every loaded delivery's rows, so
+                                       that one can be taken back (:mod:`pitwall.plans.withdrawal`)
 
 Facts are partitioned by ``race_group = race_id div race_group_size`` (a function of the key,
 so a delivery's rows name the partitions they touch), races and the reports by season. A
@@ -47,7 +49,7 @@ from pitwall.plans import reports as rep
 from pitwall.plans.conform import conform, load_time_literal, processed_column_names
 from pitwall.plans.history import FACT_KEYS, any_null
 from pitwall.sources.feeds import DIMENSION_FEEDS, FACT_FEEDS, FEEDS, feed as lookup_feed
-from pitwall.sources.readers import FeedStore
+from pitwall.sources.readers import FeedStore, FrameStore, ParquetFeedStore
 
 DEFAULT_RACE_GROUP_SIZE = 100
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
@@ -84,6 +86,11 @@ def validate_date(file_date: str) -> str:
     return file_date
 
 
+def feed_schema(name: str) -> T.StructType:
+    """A feed's declared fields and the delivery date."""
+    return T.StructType(lookup_feed(name).fields.fields + [T.StructField("file_date", T.StringType())])
+
+
 @dataclass
 class Warehouse:
     """Paths and stored schemas of one lakehouse root."""
@@ -92,11 +99,21 @@ class Warehouse:
     root: str
     race_group_size: int = DEFAULT_RACE_GROUP_SIZE
     parallelism: int = 8  # feeds (or reports) of one delivery loaded at the same time
+    keep_deliveries: bool = False
     _schemas: dict = field(default_factory=dict, repr=False)
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
+    def deliveries(self) -> ParquetFeedStore:
+        """The rows of every delivery loaded so far."""
+        return ParquetFeedStore(self.path("deliveries", ""), suffix="")
+
+    def keep(self, rows: DataFrame, name: str) -> None:
+        """Keep a delivery's rows of one feed, in place of those of an earlier run."""
+        if self.keep_deliveries:
+            replace_partitions(rows, self.path("deliveries", name), "file_date")
+
     def partition_column(self, layer: str, name: str) -> str | None:
         if layer == "processed":
             if name in FACT_FEEDS:
@@ -118,8 +135,7 @@ class Warehouse:
         spark = self.spark
 
         def raw(n):
-            fd = lookup_feed(n)
-            return spark.createDataFrame([], T.StructType(fd.fields.fields + [T.StructField("file_date", T.StringType())]))
+            return spark.createDataFrame([], feed_schema(n))
 
         def processed(n):
             df = conform(raw(n), n)
@@ -165,6 +181,14 @@ class Warehouse:
             self._truncate("processed", name)
         for name in PRESENTATION_TABLES:
             self._truncate("presentation", name)
+        if self.keep_deliveries:
+            nothing = FrameStore({n: self.spark.createDataFrame([], feed_schema(n)) for n in FEEDS})
+            self.keep_all(nothing)
+
+    def keep_all(self, store: FeedStore) -> None:
+        """Keep the deliveries of ``store`` in place of all kept before."""
+        for name in FEEDS:
+            overwrite_table(store.read(self.spark, name), self.path("deliveries", name), "file_date")
 
     def _truncate(self, layer: str, name: str) -> None:
         empty = self.spark.createDataFrame([], self.schema(layer, name))
@@ -207,7 +231,9 @@ def ingest_snapshot(
     validate_date(file_date)
     if not checked and not _present(spark, store, file_date, [name]):
         raise MissingDeliveryError(f"{name} has no rows for delivery {file_date}")
-    rows = conform(store.read(spark, name, file_date), name, data_source, load_time)
+    raw = store.read(spark, name, file_date)
+    wh.keep(raw, name)
+    rows = conform(raw, name, data_source, load_time)
     path = wh.path("processed", name)
     overwrite_table(rows, path, wh.partition_column("processed", name))
     key = lookup_feed(name).key[0]
@@ -256,6 +282,7 @@ def ingest_fact(
         loaded, touched = key_summary(rows, keys, "race_group")
         if stats["fractional"]:
             LOG.warning("%s %s: %d results have fractional points, which are stored as NULL", name, file_date, stats["fractional"])
+        wh.keep(raw, name)
         if stats["nulls"]:
             quarantine = conform(raw, name, data_source, load_time).where(any_null(keys))
             replace_partitions(quarantine, wh.path("quarantine", name), "file_date")
@@ -371,12 +398,8 @@ def refresh_reports(wh: Warehouse, file_date: str, load_time: _dt.datetime | Non
 
 def delivery_feeds(spark: SparkSession, store: FeedStore) -> dict[str, list[str]]:
     """Feeds present in each delivery (one row per feed and delivery date, calendar-sized)."""
-    frames = [store.read_raw(spark, n).select(F.lit(n).alias("feed"), "file_date").distinct() for n in FEEDS]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
     plan: dict[str, list[str]] = {}
-    for r in out.collect():
+    for r in store.delivered(spark).collect():
         plan.setdefault(r["file_date"], []).append(r["feed"])
     return {d: [n for n in FEEDS if n in plan[d]] for d in sorted(plan)}
 
@@ -397,6 +420,39 @@ def load_history(wh: Warehouse, store: FeedStore, load_time: _dt.datetime | None
     return table_counts(wh)
 
 
+LANDING_SCHEMA = T.StructType([T.StructField("file_date", T.StringType()), LOAD_SCHEMA["feed"], T.StructField("status", T.StringType()),
+                               *LOAD_SCHEMA.fields[1:]])
+
+
+def load_landing(wh: Warehouse, store: FeedStore, load_time: _dt.datetime | None = None) -> DataFrame:
+    """Load every delivery of a landing folder from scratch, whatever it lacks.
+
+    Like :func:`load_history`, but a feed that breaks its ingest rules in one delivery is left out of that
+    delivery and the run goes on. Returns one row per delivery and feed: ``absent`` without files (or with
+    files that hold no row), ``rejected`` when nothing of it was written, else ``loaded``, with the rows
+    read, loaded and quarantined. A feed that no delivery has ends as an empty table.
+    """
+    load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
+    wh.reset()
+
+    def load(name: str, file_date: str) -> tuple:
+        ingest = ingest_snapshot if name in DIMENSION_FEEDS else ingest_fact
+        try:
+            done = ingest(wh, store, name, file_date, load_time=load_time)
+        except SourceKeyError as broken:
+            LOG.warning("%s of delivery %s is left out: %s", name, file_date, broken)
+            return file_date, name, "rejected", store.read_raw(wh.spark, name, file_date).count(), 0, 0
+        return file_date, name, "loaded", done.rows_read, done.rows_loaded, done.rows_quarantined
+
+    told = []
+    for file_date, feeds in delivery_feeds(wh.spark, store).items():
+        held = _present(wh.spark, store, file_date, feeds)
+        told += [(file_date, n, "absent", 0, 0, 0) for n in FEEDS if n not in held]
+        told += _concurrently(wh, [lambda n=n: load(n, file_date) for n in feeds if n in held])
+        refresh_reports(wh, file_date, load_time)
+    return wh.spark.createDataFrame(told, LANDING_SCHEMA)
+
+
 def written_by(wh: Warehouse, file_date: str) -> dict[str, int]:
     """Rows each table holds from the delivery: what a stopped run already wrote."""
     found = {n: wh.table("processed", n).where(F.col("file_date") == file_date).count() for n in FEEDS}
@@ -432,6 +488,8 @@ def backfill(wh: Warehouse, store: FeedStore, load_time: _dt.datetime | None = N
 
     spark = wh.spark
     wanted = set(tables or (*FEEDS, *PRESENTATION_TABLES))
+    if wh.keep_deliveries:
+        wh.keep_all(store)
     for name in FEEDS:
         if name in wanted:
             df = current_table(spark, store, name, load_time)
@@ -548,6 +606,7 @@ __all__ = [
     "ingest_fact",
     "ingest_snapshot",
     "load_history",
+    "load_landing",
     "refresh_calculated_race_results",
     "refresh_race_results",
     "refresh_reports",

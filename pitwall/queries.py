@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pitwall import streaming as st
 from pitwall.plans import audit as aud
 from pitwall.plans import dominance as dom
-from pitwall.plans import laps, models, ratings
+from pitwall.plans import effects, laps, models, ratings
 from pitwall.plans import reports as rep
 from pitwall.plans import reviews as rev
 from pitwall.plans import seasons as sea
 from pitwall.plans import sketches as sk
 from pitwall.plans import warehouse as wh_
+from pitwall.plans import withdrawal
 from pitwall.plans.history import current_table, latest_date
 from pitwall.session import scratch_path
 from pitwall.sources.readers import DeliveriesThrough, ParquetFeedStore
@@ -472,6 +473,15 @@ def rerun_delivery(spark: SparkSession, feed_root: str, file_date: str | None =
     return wh.table("processed", "results")
 
 
+def withdraw_delivery(spark: SparkSession, feed_root: str, file_date: str | None = None) -> DataFrame:
+    """Processed results after one delivery (default: the newest with result rows) was taken back."""
+    store, t = _store(feed_root), load_time_of(spark)
+    wh = wh_.Warehouse(spark, scratch_path(spark, "warehouse"), keep_deliveries=True)
+    wh_.backfill(wh, store, t)
+    withdrawal.withdraw_delivery(wh, file_date or _feed_dates(spark, store, "results")[-1], t)
+    return wh.table("processed", "results")
+
+
 def drop_delivery_races(spark: SparkSession, feed_root: str, file_date: str | None = None) -> DataFrame:
     """Processed results after removing every race a delivery (default: the newest with result
     rows) names, ready for the delivery to be appended again."""
@@ -529,6 +539,11 @@ def driver_beat_rank(spark: SparkSession, feed_root: str) -> DataFrame:
     return ratings.beat_rank(spark, *_current(spark, feed_root, "results", "races"))
 
 
+def driver_and_car_effects(spark: SparkSession, feed_root: str) -> DataFrame:
+    """How much of each driver's scores is the driver and how much the cars driven."""
+    return effects.driver_and_car_effects(*_current(spark, feed_root, "results", "races"))
+
+
 def predict_podium_finish(spark: SparkSession, feed_root: str) -> DataFrame:
     """Podium probability of every 2024 entry from a model trained on earlier seasons."""
     return models.predict_podium_finish(*_current(spark, feed_root, "results", "races", "qualifying"))

@@ -9,7 +9,9 @@ A value that does not parse becomes NULL and the row survives (permissive readin
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +62,14 @@ class FeedStore(ABC):
         """The feed as a stream of files: every new file is picked up once, oldest first."""
         raise NotImplementedError(f"{type(self).__name__} cannot be read as a stream")
 
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        """One row (feed, file_date) for every feed that a delivery brought."""
+        frames = [self.read_raw(spark, n).select(F.lit(n).alias("feed"), "file_date").distinct() for n in FEEDS]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def deliveries(self, spark: SparkSession, names: tuple[str, ...] | None = None) -> DataFrame:
         """Distinct delivery dates across the given feeds (default: all eight), one column."""
         frames = [self.read_raw(spark, n).select("file_date") for n in (names or tuple(FEEDS))]
@@ -100,7 +110,8 @@ class LandingFolder(FeedStore):
 
     CSV files bind by position, JSON by name. Folder feeds (lap_times, qualifying) read every
     split in the folder as one table and keep duplicates. Without a date, all deliveries are read
-    in one scan and ``file_date`` comes from each file's folder name.
+    in one scan and ``file_date`` comes from each file's folder name. A feed that a delivery, or
+    every delivery, came without has no rows.
     """
 
     def __init__(self, root: str):
@@ -109,7 +120,8 @@ class LandingFolder(FeedStore):
     def _reader(self, spark: SparkSession, fd: Feed):
         reader = spark.read.schema(text_schema(fd)).option("mode", "PERMISSIVE")
         if fd.layout == "csv_header":
-            return reader.option("header", True).option("quote", '"').option("escape", '"').csv
+            # Names may hold line breaks; these files are snapshots of a few thousand rows.
+            return reader.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True).csv
         if fd.layout == "csv_folder":
             return reader.option("header", False).option("quote", '"').option("escape", '"').csv
         if fd.layout == "json_lines":
@@ -118,11 +130,20 @@ class LandingFolder(FeedStore):
 
     def read_raw(self, spark: SparkSession, name: str, file_date: str | None = None) -> DataFrame:
         fd = lookup_feed(name)
-        read = self._reader(spark, fd)
-        if file_date is not None:
-            return read(f"{self.root}/{file_date}/{fd.file}").withColumn("file_date", F.lit(file_date))
-        df = read(f"{self.root}/*/{fd.file}")
-        return df.withColumn("file_date", _folder_date())
+        folder = self.root + "/" + (file_date or "*")
+        df = _found(lambda: self._reader(spark, fd)(f"{folder}/{fd.file}"))
+        if df is None:
+            return spark.createDataFrame([], T.StructType(text_schema(fd).fields + [T.StructField("file_date", T.StringType())]))
+        return df.withColumn("file_date", F.lit(file_date) if file_date else _folder_date())
+
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        """One row (feed, file_date) per feed with files, from their names alone."""
+        out = spark.createDataFrame([], "feed string, file_date string")
+        for name, fd in FEEDS.items():
+            files = _found(lambda: spark.read.format("binaryFile").load(f"{self.root}/*/{fd.file}"))
+            if files is not None:
+                out = out.union(files.select(F.lit(name), F.regexp_extract("path", FOLDER_DATE, 1)))
+        return out.distinct()
 
     def read_stream(self, spark: SparkSession, name: str) -> DataFrame:
         fd = lookup_feed(name)
@@ -135,9 +156,23 @@ class LandingFolder(FeedStore):
         return df.withColumn("file_date", _folder_date())
 
 
+#: A delivery's folder name within a file's path.
+FOLDER_DATE = r".*/(\d{4}-\d{2}-\d{2})/"
+
+
 def _folder_date():
     """The delivery date from the file's folder name, ``<root>/<yyyy-mm-dd>/...``."""
-    return F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
+    return F.regexp_extract(F.col("_metadata.file_path"), FOLDER_DATE, 1)
+
+
+def _found(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when its path names no file."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 class FrameStore(FeedStore):
@@ -151,15 +186,20 @@ class FrameStore(FeedStore):
         return df if file_date is None else df.where(F.col("file_date") == F.lit(file_date))
 
 
-class DeliveriesThrough(FeedStore):
-    """A view of another store holding only the deliveries dated on or before ``through``."""
+class SelectedRows(FeedStore):
+    """A view of another store: ``select`` gets each feed's name and rows and returns those to show."""
 
-    def __init__(self, store: FeedStore, through: str, inclusive: bool = True):
+    def __init__(self, store: FeedStore, select: Callable[[str, DataFrame], DataFrame]):
         self.store = store
-        self.through = through
-        self.inclusive = inclusive
+        self.select = select
 
     def read_raw(self, spark: SparkSession, name: str, file_date: str | None = None) -> DataFrame:
-        df = self.store.read_raw(spark, name, file_date)
-        bound = F.col("file_date") <= self.through if self.inclusive else F.col("file_date") < self.through
-        return df.where(bound)
+        return self.select(name, self.store.read_raw(spark, name, file_date))
+
+
+class DeliveriesThrough(SelectedRows):
+    """A view of another store holding only the deliveries dated on or before ``through``."""
+
+    def __init__(self, store: FeedStore, through: str, inclusive: bool = True):
+        bound = F.col("file_date") <= through if inclusive else F.col("file_date") < through
+        super().__init__(store, lambda name, df: df.where(bound))

@@ -37,11 +37,15 @@ def test_matches_reference_sql(spark, sf01, query, sql, order):
     assert_same_rows(query(spark, sf01), duck_for(sf01), sql, order)
 
 
-def test_race_classification(spark, sf01):
-    df = q.race_classification(spark, sf01)
-    season, name = q.default_classified_race(q.race_results(spark, sf01))
+@pytest.mark.parametrize("season", [None, 1975])
+def test_race_classification(spark, sf01, season):
+    """Without a race name, the earliest race of the season asked for, or of the newest one."""
+    df = q.race_classification(spark, sf01, season)
+    report = q.race_results(spark, sf01)
+    first = min((r for r in report.select("race_year", "race_date", "race_id", "race_name").distinct().collect()
+                 if season in (None, r.race_year)), key=lambda r: (-r.race_year, r.race_date, r.race_id))
     assert df.count() > 0
-    assert_same_rows(df, duck_for(sf01), rep.race_classification_sql(season, name))
+    assert_same_rows(df, duck_for(sf01), rep.race_classification_sql(first.race_year, first.race_name))
 
 
 def test_race_classification_no_match(spark, sf001):
