@@ -198,11 +198,15 @@ def lap_time_outliers(laps: DataFrame, mads: int = OUTLIER_MADS) -> DataFrame:
     return flagged.select("race_id", "driver_id", "lap", "milliseconds", "median_ms", "mad_ms")
 
 
-def race_pace_ranking(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Median clean-lap pace per driver and race (no first lap, no pit-stop laps), ranked."""
+def clean_laps(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Timed laps that show a driver's pace: no first lap and no pit-stop laps."""
     stop_laps = pit_stops.select("race_id", "driver_id", "lap").distinct()
-    clean = _timed(laps).where(F.col("lap") > 1).join(stop_laps, ["race_id", "driver_id", "lap"], "left_anti")
-    pace = clean.groupBy("race_id", "driver_id").agg(
+    return _timed(laps).where(F.col("lap") > 1).join(stop_laps, ["race_id", "driver_id", "lap"], "left_anti")
+
+
+def race_pace_ranking(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Median clean-lap pace per driver and race, ranked."""
+    pace = clean_laps(laps, pit_stops).groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("clean_laps"),
         lower_median("milliseconds").cast("int").alias("pace_ms"),
     )

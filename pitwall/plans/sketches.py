@@ -18,6 +18,8 @@ from pitwall.sources.readers import FeedStore
 HLL_LG_K = 14
 # Rank error of percentile_approx is 1 / accuracy of the group's row count.
 QUANTILE_ACCURACY = 1000
+# Stored lap-time sketches: a rank error of about 0.4 percent, also after merging.
+KLL_K = 800
 
 
 def distinct_driver_sketches(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -51,6 +53,24 @@ def season_drivers_from_sketches(spark: SparkSession, path: str) -> DataFrame:
     return merged.select("race_year", "deliveries", F.hll_sketch_estimate("sketch").alias("drivers"))
 
 
+def refresh_lap_time_sketches(spark: SparkSession, store: FeedStore, path: str, file_date: str) -> None:
+    """Store a sketch of one delivery's lap times per circuit; loading it again replaces its sketches."""
+    laps = store.read(spark, "lap_times", file_date).distinct()
+    races = store.read(spark, "races", file_date).select("raceId", F.col("circuitId").alias("circuit_id"))
+    sketches = laps.join(races, "raceId").groupBy("circuit_id").agg(
+        F.count("milliseconds").alias("laps"), F.kll_sketch_agg_bigint(F.col("milliseconds").cast("long"), F.lit(KLL_K)).alias("sketch"))
+    replace_partitions(sketches.withColumn("delivery", F.lit(file_date)), path, "delivery")
+
+
+def circuit_lap_times_from_sketches(spark: SparkSession, path: str) -> DataFrame:
+    """Deliveries, laps, and median and 90th percentile lap time per circuit, from the stored sketches alone."""
+    stored = spark.read.schema("circuit_id long, laps long, sketch binary, delivery string").parquet(path)
+    merged = stored.groupBy("circuit_id").agg(
+        F.count("*").alias("deliveries"), F.sum("laps").alias("laps"), F.kll_merge_agg_bigint("sketch", F.lit(KLL_K)).alias("sketch"))
+    quantile = lambda share: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("int")
+    return merged.select("circuit_id", "deliveries", "laps", quantile(0.5).alias("p50_ms"), quantile(0.9).alias("p90_ms"))
+
+
 def approx_lap_time_quantiles(laps: DataFrame, races: DataFrame) -> DataFrame:
     """Exact lap count and approximate median and 90th percentile lap time per circuit."""
     rows = laps.where(F.col("milliseconds").isNotNull()).join(races.select("race_id", "circuit_id"), "race_id")

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pitwall import streaming as st
 from pitwall.plans import audit as aud
 from pitwall.plans import dominance as dom
-from pitwall.plans import effects, laps, models, ratings
+from pitwall.plans import comparisons, effects, laps, models, ratings
 from pitwall.plans import reports as rep
 from pitwall.plans import reviews as rev
 from pitwall.plans import seasons as sea
 from pitwall.plans import sketches as sk
+from pitwall.plans import strategy
 from pitwall.plans import warehouse as wh_
 from pitwall.plans import withdrawal
 from pitwall.plans.history import current_table, latest_date
@@ -167,6 +168,11 @@ def top_teams_by_year(spark: SparkSession, feed_root: str) -> DataFrame:
     return dom.top_teams_by_year(calculated_race_results(spark, feed_root))
 
 
+def dominance_rank_ranges(spark: SparkSession, feed_root: str) -> DataFrame:
+    """A 95 percent range for every ranked driver's and team's mean score and rank."""
+    return comparisons.dominance_rank_ranges(calculated_race_results(spark, feed_root))
+
+
 # ---- season and career analytics ---------------------------------------------------------------
 
 def _current(spark: SparkSession, feed_root: str, *names: str) -> list[DataFrame]:
@@ -187,6 +193,11 @@ def driver_career_summary(spark: SparkSession, feed_root: str) -> DataFrame:
     return sea.driver_career_summary(*_current(spark, feed_root, "results", "races", "drivers"))
 
 
+def unbeaten_careers(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Drivers whose wins, podiums and points nobody beats without needing more starts."""
+    return comparisons.unbeaten_careers(driver_career_summary(spark, feed_root))
+
+
 def constructor_season_summary(spark: SparkSession, feed_root: str) -> DataFrame:
     return sea.constructor_season_summary(*_current(spark, feed_root, "results", "races"))
 
@@ -270,6 +281,18 @@ def race_pace_ranking(spark: SparkSession, feed_root: str) -> DataFrame:
     return laps.race_pace_ranking(*_current(spark, feed_root, "lap_times", "pit_stops"))
 
 
+def race_survival(spark: SparkSession, feed_root: str) -> DataFrame:
+    return strategy.race_survival(*_current(spark, feed_root, "results", "races"))
+
+
+def race_pace_phases(spark: SparkSession, feed_root: str) -> DataFrame:
+    return strategy.race_pace_phases(*_current(spark, feed_root, "lap_times", "pit_stops"))
+
+
+def pit_stop_strategies(spark: SparkSession, feed_root: str) -> DataFrame:
+    return strategy.pit_stop_strategies(*_current(spark, feed_root, "pit_stops", "races"))
+
+
 def qualifying_gap_to_pole(spark: SparkSession, feed_root: str) -> DataFrame:
     return laps.qualifying_gap_to_pole(*_current(spark, feed_root, "qualifying"))
 
@@ -294,6 +317,14 @@ def season_sketch_merge(spark: SparkSession, feed_root: str) -> DataFrame:
     return sk.season_drivers_from_sketches(spark, path)
 
 
+def lap_time_sketch_merge(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Typical and slow lap times per circuit, from one stored sketch per delivery."""
+    store, path = _store(feed_root), scratch_path(spark, "lap-time-sketches")
+    for d in _feed_dates(spark, store, "lap_times"):
+        sk.refresh_lap_time_sketches(spark, store, path, d)
+    return sk.circuit_lap_times_from_sketches(spark, path)
+
+
 def approx_lap_time_quantiles(spark: SparkSession, feed_root: str) -> DataFrame:
     return sk.approx_lap_time_quantiles(*_current(spark, feed_root, "lap_times", "races"))
 
