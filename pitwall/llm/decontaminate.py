@@ -126,7 +126,7 @@ def _match_block(items: list[tuple[str | None, bytes]], window: int):
                 found, items_found = automaton.match(words)
                 counts.append(len(words))
                 spans.append(_merge(old_spans + found) if old_spans else found)
-                names.append(sorted(items_found.union(old_names)))
+                names.append(sorted(n for n in items_found.union(old_names) if n is not None))
             yield pa.record_batch([row, text, pa.array(counts, pa.int64()), pa.array(spans, before.type), pa.array(names, earlier.type)],
                                   names=["row", "text", "n_words", "spans", "items"])
     return run
@@ -162,7 +162,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         found = found.mapInArrow(_match_block(rows, window), found.schema)
         if block < blocks - 1:
             found = staged(found, "benchmark-blocks")
-    return found.withColumn("items", F.array_compact("items"))
+    return found
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,14 +49,13 @@ def letter_grams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.
     """
     marked = ["\0" * (ORDER - 1) + (t or b"").decode("utf-8", "replace").replace("\0", " ") + " " for t in texts]
     codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32)
-    if codes.max(initial=0) >= ALPHABET:
-        letters = np.array([i for i in np.unique(codes[codes >= ALPHABET]) if chr(i).isalpha()], np.uint32)
-        codes = np.where(codes < ALPHABET, codes, np.where(np.isin(codes, letters), ALPHABET - 1 - codes % 4096, GAP))
-        # Letters beyond the basic plane share the private range at its end.
-        chars = _folded()[np.minimum(codes, ALPHABET - 1)]
-        chars[codes > ALPHABET - 4097] = codes[codes > ALPHABET - 4097]
-    else:
-        chars = _folded()[codes]
+    chars = _folded()[np.minimum(codes, ALPHABET - 1)]
+    beyond = np.flatnonzero(codes >= ALPHABET)
+    if len(beyond):
+        # Letters beyond the basic plane share the range at its end.
+        far = codes[beyond]
+        letters = np.array([i for i in np.unique(far) if chr(i).isalpha()], np.uint32)
+        chars[beyond] = np.where(np.isin(far, letters), ALPHABET - 1 - far % 4096, GAP)
     keep = np.ones(len(chars), dtype=bool)
     keep[1:] = (chars[1:] != GAP) | (chars[:-1] != GAP)
     first = np.concatenate([[0], np.cumsum([len(m) for m in marked])])
@@ -236,13 +235,13 @@ def identify_languages(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     """(row, lang_pred, score, entropy, n_chars, rejected) for every row of ``docs``.
 
     ``lang_pred`` is a language of ``learn_from``, or ``und`` for a null text or one without
-    letters, and for every text if there is nothing to learn from. ``rejected`` marks those and
-    texts unlike any of the languages.
+    letters. ``rejected`` marks those and texts unlike any of the languages. With nothing to learn
+    from, every text is ``und`` and none is rejected.
     """
     model = fit_languages(learn_from)
     if model is None:
         return docs.select(F.struct("*").alias("row"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("entropy"),
-                           F.lit(0).cast("long").alias("n_chars"), F.lit(True).alias("rejected"))
+                           F.lit(0).cast("long").alias("n_chars"), F.lit(False).alias("rejected"))
     return _scored(docs, model)
 
 

@@ -3,10 +3,9 @@
 One hash of every word shingle fills all signature bins; empty bins borrow from a bin chosen by a
 hash of their own number (optimal densification). Bands of bins name buckets. Inside a bucket only
 star edges are compared: every member against one centre, the member that shares most buckets with
-others. Links are confirmed on full shingle sets; further rounds give buckets that still hold
-several groups more centres, until a round finds no new link. What is then left in different groups
-of one bucket is settled pair by pair: bitmaps of the shingle sets rule out most pairs, never a
-similar one, and the others are confirmed. Documents with equal shingle sets are one node
+others. Links are confirmed on full shingle sets. What is then left in different groups of one bucket is
+settled pair by pair: bitmaps of the shingle sets rule out most pairs, never a similar one, and the
+others are confirmed. Documents with equal shingle sets are one node
 throughout, so copies cost nothing.
 """
 
@@ -28,9 +27,6 @@ BIN_BITS = 8
 BINS = 1 << BIN_BITS
 #: Largest share of documents just at the required similarity that may meet in no band.
 MISSED = 1e-4
-MIN_ROUNDS = 3
-#: Centres that a bucket gets in every later round.
-CENTRES = 4
 #: 64-bit words in the bitmap of a shingle set.
 MARK_WORDS = 32
 
@@ -158,39 +154,36 @@ def _unsettled(shared: DataFrame, members: DataFrame, labels: DataFrame | None,
     return one.join(two, "bucket").where((F.col("a_label") != F.col("b_label")) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _centres(shared: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Star edges (a, b) of every bucket; after the first turn between different groups only."""
-    if not turn:
-        degree = shared.groupBy("node").agg(F.sum("n").alias("degree"))
-        ranked = shared.join(degree, "node")
-        centre = ranked.groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("top")).select("bucket", F.col("top.node").alias("b"))
-        return shared.join(centre, "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    placed = _placed(shared, labels)
-    picks = [F.max(F.struct(F.xxhash64("node", F.lit(turn * CENTRES + i)), "node", "label")) for i in range(CENTRES)]
-    mixed = placed.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.array_distinct(F.array(*picks)).alias("tops")).where("x != y")
-    centre = mixed.select("bucket", F.explode("tops").alias("top")).select("bucket", F.col("top.node").alias("b"), F.col("top.label").alias("b_label"))
-    return placed.join(centre, "bucket").where("label != b_label").select(F.col("node").alias("a"), "b").distinct()
+def _centres(shared: DataFrame) -> DataFrame:
+    """Star edges (a, b) of every bucket: each member and the one that shares most buckets with others."""
+    degree = shared.groupBy("node").agg(F.sum("n").alias("degree"))
+    ranked = shared.join(degree, "node")
+    centre = ranked.groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("top")).select("bucket", F.col("top.node").alias("b"))
+    return shared.join(centre, "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+
+
+def _compare(pairs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(a, b, linked) for every pair, from whole texts."""
+    one = members.select(F.col("node").alias("a"), F.col("text").alias("left"))
+    two = members.select(F.col("node").alias("b"), F.col("text").alias("right"))
+    texts = pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right")
+    return staged(texts.mapInArrow(_confirm(shingle, percent), "a binary, b binary, linked boolean"), "compared")
 
 
 def _links(shared: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame | None:
-    """Group labels (node, label) from confirmed links; None without any link."""
-    tested, labels, turn, last = None, None, 0, False
-    while True:
-        pairs = _unsettled(shared, members, labels, shingle, percent) if last else _centres(shared, labels, turn)
-        if tested is not None:
-            pairs = pairs.join(tested.select("a", "b").union(tested.select("b", "a")), ["a", "b"], "left_anti")
-        one = members.select(F.col("node").alias("a"), F.col("text").alias("left"))
-        two = members.select(F.col("node").alias("b"), F.col("text").alias("right"))
-        compared = pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right").mapInArrow(_confirm(shingle, percent), "a binary, b binary, linked boolean")
-        compared = staged(compared, "compared")
-        found = compared.agg(F.count("*"), F.count_if("linked")).first()
-        tested = compared if tested is None else tested.union(compared)
-        if found[1]:
-            labels = staged(components(tested.where("linked")), "labels")
-        if last or (not turn and not found[0]):
-            return labels
-        turn += 1
-        last = not found[0] or (not found[1] and turn >= MIN_ROUNDS)
+    """Group labels (node, label) from confirmed links; None without any link.
+
+    Two rounds, whatever the data: stars bring most of a group together, then pairs still apart in a
+    bucket are settled.
+    """
+    stars = _compare(_centres(shared), members, shingle, percent)
+    if stars.isEmpty():
+        return None
+    joined = stars.where("linked")
+    labels = None if joined.isEmpty() else staged(components(joined), "labels")
+    pairs = _unsettled(shared, members, labels, shingle, percent).join(stars.select("a", "b").union(stars.select("b", "a")), ["a", "b"], "left_anti")
+    rest = _compare(pairs, members, shingle, percent).where("linked")
+    return labels if rest.isEmpty() else staged(components(joined.union(rest)), "labels")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 85) -> DataFrame:
@@ -225,7 +218,14 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their near-duplicate group."""
+    """One row of ``docs`` for each near-duplicate group: one that has the group's smallest id.
+
+    Rows that repeat an id and a text count as copies, also without an id. Different texts without an id
+    all stay, unless their group holds one with an id.
+    """
     whole = keyed(docs)
-    kept = near_duplicates(docs, percent=percent).where(F.col("id").eqNullSafe(F.col("component_id"))).select("id", "fp").distinct()
-    return whole.join(kept, same_row(whole, kept), "left_semi").select("row.*")
+    found = near_duplicates(docs, percent=percent).where(F.col("id").eqNullSafe(F.col("component_id")))
+    kept = staged(found.groupBy("id", "fp").agg(F.count("*").alias("n")), "kept")
+    once, again = kept.where("n = 1"), kept.where("n > 1")
+    repeated = whole.join(again, same_row(whole, again), "left_semi").dropDuplicates(["id", "fp"])
+    return whole.join(once, same_row(whole, once), "left_semi").union(repeated).select("row.*")

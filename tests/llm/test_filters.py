@@ -84,6 +84,8 @@ def test_near_duplicates(spark, rows):
     got = near_dup.near_duplicate_report(docs).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
     assert near_dup.one_of_each_group(docs).columns == docs.columns
+    repeated = [(1, "a b c d e f g", None, None, 0)] * 3 + [(None, "h i j k l m", None, None, 0)] * 2 + [(2, "A b c d e f g", None, None, 0)]
+    assert sorted(r.text for r in near_dup.one_of_each_group(spark.createDataFrame(repeated, DOCS)).collect()) == ["a b c d e f g", "h i j k l m"]
 
 
 def test_links_that_no_centre_has(spark, monkeypatch):
@@ -166,3 +168,32 @@ def test_no_rows(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     for found in (line_dedup.repeated_line_report(none), near_dup.near_duplicate_report(none), decontaminate.contamination_report(none, bench), quality.quality_report(none)):
         assert found.collect() == []
+
+
+def test_groups_that_share_buckets_are_all_found(spark):
+    """Many variants of one text, of which few are within reach of any single one."""
+    chance = random.Random(12)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(160):
+        words = list(base)
+        for at in chance.sample(range(0, 120, 6), 3):
+            words[at] = f"x{chance.randrange(4)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], DOCS)
+    sets, group = [_shingles(t) for t in texts], list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    assert {r.doc_id: r.component_id for r in near_dup.near_duplicate_report(docs).collect()} == dict(enumerate(group))
+
+
+def test_passages_of_items_without_an_id(spark):
+    passage = " ".join(f"q{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, passage, None, None, 0)], DOCS)
+    items = spark.createDataFrame([(None, passage), (7, passage)], "item_id long, text string")
+    found = decontaminate.benchmark_passages(docs, items).first()
+    assert found["items"] == ["7"] and found["spans"] == [[0, 11]]

@@ -190,3 +190,16 @@ def test_no_rows(spark):
     for found in (language.language_report(none), toxicity.toxicity_report(none, labels), katz.language_model_report(none), packing.pack_documents(none, tokenizer_file()),
                   token_files.token_file_report(spark, none, tokenizer_file()), warc.archive_report(spark, pages)):
         assert found.collect() == []
+
+
+def test_letters_do_not_depend_on_other_texts():
+    wide = "！！，".encode()
+    grams, predicts, bounds = language.letter_grams([wide, "𝒜𐐀 😀 a".encode()])
+    alone, _, ends = language.letter_grams([wide])
+    assert grams[: bounds[1]].tolist() == alone[: ends[1]].tolist()
+
+
+def test_nothing_is_rejected_without_languages_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    found = language.identify_languages(docs, docs).collect()
+    assert [(r.lang_pred, r.rejected) for r in found] == [("und", False)] * 2
