@@ -207,7 +207,8 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Kneser
     usable = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("h"))
     sizes = usable.groupBy("lang").count()
     share = F.pmod("h", F.lit(1_000_000)) / 1_000_000
-    drawn = staged(usable.join(sizes, "lang").where(share < 2 * sample_docs / F.col("count")).select("lang", "text", "h"), "language-sample")
+    # One row per language: sent to the texts, so that only those drawn are ever moved.
+    drawn = staged(usable.join(F.broadcast(sizes), "lang").where(share < 2 * sample_docs / F.col("count")).select("lang", "text", "h"), "language-sample")
     fitting = F.pmod(F.shiftright("h", 40), F.lit(2)) == 0
     if drawn.where(fitting).groupBy("lang").count().count() < drawn.select("lang").distinct().count():
         fitting = F.lit(True)  # too few rows to set some aside
