@@ -57,6 +57,42 @@ def season_points_progression(results: DataFrame, races: DataFrame) -> DataFrame
     return _progression(results, races, "driver_id")
 
 
+def title_deciding_round(results: DataFrame, races: DataFrame) -> DataFrame:
+    """When each season's title was out of everybody else's reach, and the champion's final lead.
+
+    After the deciding round the champion is ahead of every other driver by more than a win
+    (``DEFAULT_SCHEME``) in each race to come, whether or not that race has results yet. Tied drivers are
+    all champions. The only driver of a season is champion from its first round on, without a lead.
+    """
+    standings = season_points_progression(results, races)
+    last = standings.groupBy("race_year").agg(
+        F.max("round").alias("round"), F.countDistinct("driver_id").alias("drivers"))
+    champions = standings.join(last, ["race_year", "round"]).where(F.col("standing") == 1).select(
+        "race_year", F.col("driver_id").alias("champion"), F.col("round").alias("last_round"), "drivers")
+    own = F.col("driver_id").eqNullSafe(F.col("champion"))
+    points = F.col("cumulative_points")
+    duel = standings.join(champions, "race_year").groupBy("race_year", "champion", "last_round", "drivers", "round").agg(
+        F.coalesce(F.max(F.when(own, points)), F.lit(0)).alias("points"),
+        F.max(F.when(~own, points)).alias("raced"),
+        F.count_if(~own).alias("others"),
+    )
+    # A driver yet to start the season stands at 0.
+    best_other = F.when(F.col("others") < F.col("drivers") - 1, F.greatest("raced", F.lit(0))).otherwise(F.col("raced"))
+
+    rounds = standings.select("race_year", "round").distinct()
+    calendar = races.select("race_year", "race_id", F.col("round").alias("race_round")).distinct()
+    to_come = rounds.join(calendar, "race_year").groupBy("race_year", "round").agg(
+        F.count_if(F.col("race_round") > F.col("round")).alias("races_left"))
+    out_of_reach = F.coalesce(F.col("points") - F.col("best_other") > DEFAULT_SCHEME[0] * F.col("races_left"), F.lit(True))
+    final = F.col("round") == F.col("last_round")
+    return duel.withColumn("best_other", best_other).join(to_come, ["race_year", "round"]).groupBy("race_year", "champion").agg(
+        F.max(F.when(final, F.col("points"))).alias("points"),
+        F.max(F.when(final, F.col("points") - F.col("best_other"))).alias("lead"),
+        F.min(F.when(out_of_reach, F.col("round"))).alias("decided_round"),
+        F.min_by("races_left", F.when(out_of_reach, F.col("round"))).alias("races_left"),
+    ).withColumnRenamed("champion", "driver_id")
+
+
 def constructor_points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     return _progression(results.where(F.col("constructor_id").isNotNull()), races, "constructor_id")
 
@@ -284,6 +320,34 @@ per_round AS (SELECT race_year, round, driver_id, sum(coalesce(points, 0)) AS pt
                      count(*) FILTER (WHERE position = 1) AS w FROM {_R} GROUP BY ALL)
 """)
 
+TITLE_DECIDING_ROUND_SQL = f"""
+WITH s AS ({SEASON_POINTS_PROGRESSION_SQL}),
+rounds AS (SELECT DISTINCT race_year, round FROM s),
+points AS (
+  SELECT r.race_year, r.round, e.driver_id, coalesce(s.cumulative_points, 0) AS points
+  FROM rounds r JOIN (SELECT DISTINCT race_year, driver_id FROM s) e USING (race_year)
+  LEFT JOIN s USING (race_year, round, driver_id)),
+to_come AS (
+  SELECT race_year, r.round, count(c.raceId) AS races_left
+  FROM rounds r LEFT JOIN (SELECT DISTINCT raceId, year, round FROM races WHERE file_date = (SELECT max(file_date) FROM races)) c
+    ON c.year = r.race_year AND c.round > r.round GROUP BY ALL),
+champions AS (
+  SELECT race_year, driver_id, cumulative_points AS points, round AS last_round FROM s
+  WHERE standing = 1 AND round = (SELECT max(round) FROM rounds r WHERE r.race_year = s.race_year)),
+decided AS (
+  SELECT c.race_year, c.driver_id, min(p.round) AS decided_round
+  FROM champions c JOIN points p USING (race_year, driver_id) JOIN to_come t USING (race_year, round)
+  WHERE NOT EXISTS (SELECT 1 FROM points o WHERE o.race_year = c.race_year AND o.round = p.round
+                    AND o.driver_id <> c.driver_id AND p.points - o.points <= {DEFAULT_SCHEME[0]} * t.races_left)
+  GROUP BY ALL)
+SELECT c.race_year, c.driver_id, c.points,
+       c.points - (SELECT max(o.points) FROM points o WHERE o.race_year = c.race_year AND o.round = c.last_round
+                   AND o.driver_id <> c.driver_id) AS lead,
+       d.decided_round, t.races_left
+FROM champions c LEFT JOIN decided d USING (race_year, driver_id)
+LEFT JOIN to_come t ON t.race_year = c.race_year AND t.round = d.decided_round
+"""
+
 CONSTRUCTOR_POINTS_PROGRESSION_SQL = history_sql("""
 SELECT race_year, round, constructor_id, cumulative_points, wins_so_far,
        CAST(rank() OVER (PARTITION BY race_year, round ORDER BY cumulative_points DESC, wins_so_far DESC) AS INTEGER) AS standing

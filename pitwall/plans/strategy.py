@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.tables import stage
+from pitwall.plans.history import history_sql
 from pitwall.plans.laps import clean_laps
 
 PHASE_PENALTY = 3
 LAPS_PER_WINDOW = 10
 #: A strategy is common when one in so many of a circuit's entries follows it.
 COMMON_ONE_IN = 20
+#: An undercut is answered when the car ahead stops at most so many laps later.
+ANSWER_LAPS = 5
 
 
 def race_survival(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -33,6 +36,39 @@ def race_survival(results: DataFrame, races: DataFrame) -> DataFrame:
     return at_risk.select("circuit_id", "laps", "at_risk", "retired", lasting.alias("still_running"))
 
 
+def undercut_success(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit, how often stopping before the car directly ahead gained the place.
+
+    A try is a car's stop on one lap and the same-numbered stop of the car then one place ahead, up to
+    ``ANSWER_LAPS`` laps later; it succeeds if the order is turned around one lap after the second stop.
+
+    The laps are read once, as one row per car with its places by lap. Every stop then names the race, stop
+    number, lap and place in which it could have been undercut, so that rivals meet in a plain equi-join.
+    """
+    car = ["race_id", "driver_id"]
+    stops = pit_stops.where(F.col("lap").isNotNull()).groupBy(car).agg(F.array_sort(F.collect_set("lap")).alias("stops"))
+    places = lap_times.where(F.col("position").isNotNull()).groupBy(car).agg(
+        F.map_from_entries(F.collect_list(F.struct("lap", "position"))).alias("places"))
+    made = stops.join(places, car).select("race_id", "places", F.posexplode("stops").alias("number", "lap"))
+
+    def place(lap):
+        return F.try_element_at("places", lap)
+
+    after = F.transform(F.sequence(F.lit(1), F.lit(ANSWER_LAPS)), lambda later: place(F.col("lap") + later + 1))
+    first = made.select("race_id", "number", "lap", (place(F.col("lap") - 1) - 1).alias("ahead"), after.alias("after"))
+    second = made.select("race_id", "number", place(F.col("lap") + 1).alias("answered"), "places", "lap",
+                         F.explode(F.sequence(F.lit(1), F.lit(ANSWER_LAPS))).alias("later"))
+    second = second.select("race_id", "number", "answered", "later", (F.col("lap") - F.col("later")).alias("lap"),
+                           place(F.col("lap") - F.col("later") - 1).alias("ahead"))
+    tries = first.join(second, ["race_id", "number", "lap", "ahead"]).select(
+        "race_id", F.get("after", F.col("later") - 1).alias("place"), "answered").dropna()
+    return tries.join(races.select("race_id", "circuit_id").distinct(), "race_id").groupBy("circuit_id").agg(
+        F.count("*").alias("tries"),
+        F.count_if(F.col("place") < F.col("answered")).alias("successes"),
+        F.avg((F.col("place") < F.col("answered")).cast("int")).alias("success_rate"),
+    )
+
+
 def steady_phases(times: np.ndarray) -> list[int]:
     """Where each phase begins when the series is cut at the least total cost.
 
@@ -110,3 +146,22 @@ def pit_stop_strategies(pit_stops: DataFrame, races: DataFrame) -> DataFrame:
         if common.isEmpty():
             return found
         entries = stage(spark, longer.join(common, ["circuit_id", "pattern"], "left_semi"), "stop-windows")
+
+
+# Reference SQL (DuckDB) over the raw feed views.
+UNDERCUT_SUCCESS_SQL = history_sql(f"""
+SELECT circuit_id, count(*) AS tries, count(*) FILTER (WHERE a2.position < b2.position) AS successes,
+       count(*) FILTER (WHERE a2.position < b2.position) / count(*) AS success_rate
+FROM stops a JOIN stops b ON b.race_id = a.race_id AND b.k = a.k AND b.lap - a.lap BETWEEN 1 AND {ANSWER_LAPS}
+JOIN cur_lap_times a1 ON a1.race_id = a.race_id AND a1.driver_id = a.driver_id AND a1.lap = a.lap - 1
+JOIN cur_lap_times b1 ON b1.race_id = b.race_id AND b1.driver_id = b.driver_id AND b1.lap = a.lap - 1
+JOIN cur_lap_times a2 ON a2.race_id = a.race_id AND a2.driver_id = a.driver_id AND a2.lap = b.lap + 1
+JOIN cur_lap_times b2 ON b2.race_id = b.race_id AND b2.driver_id = b.driver_id AND b2.lap = b.lap + 1
+JOIN (SELECT DISTINCT race_id, circuit_id FROM cur_races) r ON r.race_id = a.race_id
+WHERE b1.position = a1.position - 1 AND a2.position IS NOT NULL AND b2.position IS NOT NULL
+GROUP BY circuit_id
+""", """
+stops AS (
+  SELECT race_id, driver_id, lap, row_number() OVER (PARTITION BY race_id, driver_id ORDER BY lap) AS k
+  FROM (SELECT DISTINCT race_id, driver_id, lap FROM cur_pit_stops WHERE lap IS NOT NULL))
+""")

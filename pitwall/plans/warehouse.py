@@ -551,22 +551,23 @@ def rebuild_reports(wh: Warehouse, load_time: _dt.datetime | None = None, names=
 
 
 def register_layers(wh: Warehouse, processed_db: str = "processed", presentation_db: str = "presentation") -> None:
-    """Name the layers in the session catalog: one database per layer at its folder, one table
-    per stored table, so that ``spark.table("presentation.driver_standings")`` and SQL work.
+    """Name the stored tables for SQL, one database per layer: ``presentation.driver_standings``.
 
-    Tables are registered over their folders; partitioned ones have their partitions recovered
-    from the layout. Call again after loads to pick up new tables and partitions.
+    The names are views on the tables' folders. Each use looks up the files anew, so later loads show
+    under the same names. A table without any rows yet has no files to look up; it shows as empty until
+    the layers are named again.
     """
     spark = wh.spark
     for db, layer, names in ((processed_db, "processed", FEEDS), (presentation_db, "presentation", PRESENTATION_TABLES)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root.rstrip('/')}/{layer}'")
         for name in names:
-            if read_table(spark, wh.path(layer, name)) is not None:
-                spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING parquet LOCATION '{wh.path(layer, name)}'")
-                if wh.partition_column(layer, name):
-                    # Partitions are tracked by the catalog: pick up those written since.
-                    spark.sql(f"MSCK REPAIR TABLE {db}.{name}")
-                spark.sql(f"REFRESH TABLE {db}.{name}")
+            path, columns = wh.path(layer, name), wh.table(layer, name).schema
+            if read_table(spark, path) is not None:
+                rows = f"SELECT {', '.join(f'`{c.name}`' for c in columns)} FROM parquet.`{path}`"
+            else:
+                nothing = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns)
+                rows = f"SELECT {nothing} WHERE false"
+            spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {rows}")
 
 
 def drop_delivery_races(wh: Warehouse, store: FeedStore, file_date: str) -> list:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pitwall import streaming as st
 from pitwall.plans import audit as aud
 from pitwall.plans import dominance as dom
-from pitwall.plans import comparisons, effects, laps, models, ratings
+from pitwall.plans import comparisons, effects, laps, models, publishing, ratings
 from pitwall.plans import reports as rep
 from pitwall.plans import reviews as rev
 from pitwall.plans import seasons as sea
@@ -185,6 +185,11 @@ def season_points_progression(spark: SparkSession, feed_root: str) -> DataFrame:
     return sea.season_points_progression(*_current(spark, feed_root, "results", "races"))
 
 
+def title_deciding_round(spark: SparkSession, feed_root: str) -> DataFrame:
+    """The round after which nobody could catch each season's champion any more."""
+    return sea.title_deciding_round(*_current(spark, feed_root, "results", "races"))
+
+
 def constructor_points_progression(spark: SparkSession, feed_root: str) -> DataFrame:
     return sea.constructor_points_progression(*_current(spark, feed_root, "results", "races"))
 
@@ -289,6 +294,11 @@ def race_pace_phases(spark: SparkSession, feed_root: str) -> DataFrame:
     return strategy.race_pace_phases(*_current(spark, feed_root, "lap_times", "pit_stops"))
 
 
+def undercut_success(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Per circuit, how often stopping before the car directly ahead gained the place."""
+    return strategy.undercut_success(*_current(spark, feed_root, "lap_times", "pit_stops", "races"))
+
+
 def pit_stop_strategies(spark: SparkSession, feed_root: str) -> DataFrame:
     return strategy.pit_stop_strategies(*_current(spark, feed_root, "pit_stops", "races"))
 
@@ -513,6 +523,26 @@ def withdraw_delivery(spark: SparkSession, feed_root: str, file_date: str | None
     return wh.table("processed", "results")
 
 
+def dominance_from_stored_tables(spark: SparkSession, feed_root: str) -> DataFrame:
+    """All dominance questions, answered by SQL name from a stored warehouse without its raw deliveries."""
+    wh = new_warehouse(spark)
+    wh_.backfill(wh, _store(feed_root), load_time_of(spark))
+    wh_.register_layers(wh, "racing_processed", "racing_presentation")
+    return dom.all_answers(spark.table("racing_presentation.calculated_race_results"))
+
+
+def publish_season_files(spark: SparkSession, feed_root: str, folder: str | None = None) -> DataFrame:
+    """The race report and both standings as checked CSV files per season, for other applications.
+
+    They go to ``folder`` (default: a new folder under the session's checkpoint folder).
+    """
+    wh = new_warehouse(spark)
+    reports = ["race_results", "driver_standings", "constructor_standings"]
+    wh_.backfill(wh, _store(feed_root), load_time_of(spark), tables=reports)
+    return publishing.publish_seasons({n: wh.table("presentation", n).drop("created_date") for n in reports},
+                                      folder or scratch_path(spark, "season-files"))
+
+
 def drop_delivery_races(spark: SparkSession, feed_root: str, file_date: str | None = None) -> DataFrame:
     """Processed results after removing every race a delivery (default: the newest with result
     rows) names, ready for the delivery to be appended again."""
@@ -563,6 +593,13 @@ def stream_late_row_alerts(spark: SparkSession, feed_root: str) -> DataFrame:
     return st.late_rows(spark, root)
 
 
+def stream_pit_stop_laps(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Every pit stop with the lap it was made on, matched while both feeds stream in."""
+    out = scratch_path(spark, "pit-stop-laps")
+    st.run_to_end(st.pit_stop_laps_stream(spark, _store(feed_root), out, scratch_path(spark, "stream-pit-stops")))
+    return st.read_pit_stop_laps(spark, _store(feed_root), out)
+
+
 # ---- ratings and forecasts -------------------------------------------------------------------
 
 def driver_beat_rank(spark: SparkSession, feed_root: str) -> DataFrame:

@@ -46,6 +46,10 @@ def declared_columns(fd: Feed, stored: T.StructType) -> list[Column]:
     return [_typed(F.col(f.name), f.dataType, stored[f.name].dataType).alias(f.name) for f in fd.fields.fields]
 
 
+def _declared(name: str, raw: DataFrame) -> DataFrame:
+    return raw.select(*declared_columns(lookup_feed(name), raw.schema), F.col("file_date").cast("string").alias("file_date"))
+
+
 class FeedStore(ABC):
     """Where deliveries live. ``read`` returns declared fields plus ``file_date``."""
 
@@ -54,9 +58,11 @@ class FeedStore(ABC):
         """The feed's rows as stored (one delivery, or all when ``file_date`` is None)."""
 
     def read(self, spark: SparkSession, name: str, file_date: str | None = None) -> DataFrame:
-        fd = lookup_feed(name)
-        raw = self.read_raw(spark, name, file_date)
-        return raw.select(*declared_columns(fd, raw.schema), F.col("file_date").cast("string").alias("file_date"))
+        return _declared(name, self.read_raw(spark, name, file_date))
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        """``read`` as a stream of files."""
+        return _declared(name, self.read_stream(spark, name))
 
     def read_stream(self, spark: SparkSession, name: str) -> DataFrame:
         """The feed as a stream of files: every new file is picked up once, oldest first."""

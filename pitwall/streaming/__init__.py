@@ -13,8 +13,10 @@ from pitwall.streaming.jobs import (
     late_row_alerts_stream,
     late_rows,
     live_positions_stream,
+    pit_stop_laps_stream,
     read_board,
     read_passed_laps,
+    read_pit_stop_laps,
     run_to_end,
 )
 
@@ -25,7 +27,9 @@ __all__ = [
     "late_row_alerts_stream",
     "late_rows",
     "live_positions_stream",
+    "pit_stop_laps_stream",
     "read_board",
     "read_passed_laps",
+    "read_pit_stop_laps",
     "run_to_end",
 ]

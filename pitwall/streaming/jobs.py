@@ -8,6 +8,7 @@ sink applies them one by one in date order, exactly as the batch jobs would.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -265,7 +266,64 @@ def late_rows(spark: SparkSession, root: str) -> DataFrame:
     return _judge(spark, root, arrivals)
 
 
-# Reference SQL (DuckDB) over the raw feed views for the final state of two streams.
+# ---- pit stops and their laps --------------------------------------------------------------------
+
+#: A stop and its lap may come in deliveries so many days apart.
+MATCH_DAYS = 21
+STOP_COLUMNS = ["race_id", "driver_id", "stop", "lap", "stop_ms", "stop_file_date"]
+
+
+def _stops(stops: DataFrame) -> DataFrame:
+    return stops.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), F.col("stop").cast("string").alias("stop"),
+                        "lap", F.col("milliseconds").alias("stop_ms"), F.col("file_date").alias("stop_file_date"))
+
+
+def pit_stop_laps_stream(
+    spark: SparkSession, store: FeedStore, out_path: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Match pit stops with the laps they were made on, whichever feed brings its row first.
+
+    Rows wait in the stream's state until the other feed is ``MATCH_DAYS`` past them; a stop that is
+    still alone then is passed on without a lap. Both feeds must come in date order, give or take a day.
+    """
+    day = lambda column: F.col(column).cast("timestamp")
+    stops = _stops(store.stream(spark, "pit_stops")).withColumn("stop_day", day("stop_file_date")).withWatermark("stop_day", "1 day")
+    laps = store.stream(spark, "lap_times").where("raceId is not null and driverId is not null and lap is not null").select(
+        F.col("raceId").alias("lap_race"), F.col("driverId").alias("lap_driver"), F.col("lap").alias("lap_number"),
+        F.col("milliseconds").alias("lap_ms"), F.col("file_date").alias("lap_file_date"), day("file_date").alias("lap_day"),
+    ).withWatermark("lap_day", "1 day")
+    matched = stops.join(laps, F.expr(
+        f"race_id = lap_race and driver_id = lap_driver and lap = lap_number and lap_day >= stop_day - interval {MATCH_DAYS} days "
+        f"and lap_day <= stop_day + interval {MATCH_DAYS} days"), "left")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # Kept by batch, so a batch that is run again replaces its own rows.
+        rows = batch.select(*STOP_COLUMNS, "lap_ms", "lap_file_date").distinct()
+        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), out_path, "batch_id")
+
+    return _start(matched, sink, checkpoint, once)
+
+
+def read_pit_stop_laps(spark: SparkSession, store: FeedStore, out_path: str) -> DataFrame:
+    """Each stop with each of its laps once; stops that wait for a lap, or never got one, have none."""
+    stops = _stops(store.read(spark, "pit_stops")).distinct()
+    columns = "race_id bigint, driver_id bigint, stop string, lap int, stop_ms int, stop_file_date string, lap_ms int, lap_file_date string"
+    passed = read_table(spark, out_path)
+    passed = spark.createDataFrame([], columns) if passed is None else passed.drop("batch_id").distinct()
+    done = passed.select(*[F.col(c).alias(f"done_{c}") for c in STOP_COLUMNS])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"done_{c}")) for c in STOP_COLUMNS])
+    waiting = stops.join(done, same, "left_anti").select("*", F.lit(None).cast("int").alias("lap_ms"), F.lit(None).cast("string").alias("lap_file_date"))
+    return passed.unionByName(waiting).select("race_id", "driver_id", "stop", "lap", "stop_ms", "lap_ms", "stop_file_date", "lap_file_date")
+
+
+# Reference SQL (DuckDB) over the raw feed views for the final state of three streams.
+PIT_STOP_LAPS_SQL = f"""
+SELECT DISTINCT s.raceId AS race_id, s.driverId AS driver_id, CAST(s.stop AS VARCHAR) AS stop, s.lap, s.milliseconds AS stop_ms,
+       l.milliseconds AS lap_ms, s.file_date AS stop_file_date, l.file_date AS lap_file_date
+FROM pit_stops s LEFT JOIN lap_times l ON l.raceId = s.raceId AND l.driverId = s.driverId AND l.lap = s.lap
+  AND abs(date_diff('day', CAST(s.file_date AS DATE), CAST(l.file_date AS DATE))) <= {MATCH_DAYS}
+"""
+
 LIVE_POSITIONS_SQL = r"""
 WITH l AS (SELECT DISTINCT raceId, driverId, lap, position, milliseconds, file_date FROM lap_times
            WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL),
@@ -290,7 +348,9 @@ __all__ = [
     "late_row_alerts_stream",
     "late_rows",
     "live_positions_stream",
+    "pit_stop_laps_stream",
     "read_board",
     "read_passed_laps",
+    "read_pit_stop_laps",
     "run_to_end",
 ]

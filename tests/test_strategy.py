@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 
 from pitwall import queries as q
-from pitwall.plans import comparisons, sketches, strategy
+from pitwall.plans import comparisons, seasons, sketches, strategy
 from pitwall.session import scratch_path
 from pitwall.sources import ParquetFeedStore
+from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
 
@@ -153,3 +154,28 @@ def test_lap_time_sketches(spark, sf01):
 @pytest.mark.parametrize("query", [q.race_survival, q.race_pace_phases, q.pit_stop_strategies, q.unbeaten_careers, q.dominance_rank_ranges])
 def test_queries_over_a_feed_archive(spark, sf01, query):
     assert query(spark, sf01).count() > 0
+
+
+@pytest.mark.parametrize("query,sql", [(q.undercut_success, strategy.UNDERCUT_SUCCESS_SQL), (q.title_deciding_round, seasons.TITLE_DECIDING_ROUND_SQL)])
+def test_matches_reference_sql(spark, sf01, query, sql):
+    assert_same_rows(query(spark, sf01), duck_for(sf01), sql)
+
+
+def test_undercuts_of_one_race(spark):
+    """Car 1 stops right behind car 2 and comes out ahead; car 3 tries the same on car 1 and fails."""
+    places = {1: "2221113", 2: "1112222", 3: "3333331"}
+    laps = [(1, car, lap, int(place)) for car, own in places.items() for lap, place in enumerate(own, 1)] + [(1, 4, 2, None)]
+    stops = [(1, 1, 3), (1, 1, 3), (1, 2, 4), (1, 3, 2), (1, 4, 3), (1, 2, None)]
+    found = strategy.undercut_success(spark.createDataFrame(laps, "race_id long, driver_id long, lap int, position int"),
+                                      spark.createDataFrame(stops, "race_id long, driver_id long, lap int"),
+                                      spark.createDataFrame([(1, 7), (2, 7)], "race_id long, circuit_id long"))
+    assert [tuple(r) for r in found.collect()] == [(7, 2, 1, 0.5)]
+
+
+def test_titles_decided_early_late_and_never(spark):
+    races = [(10 * year + n, year, n) for year in (1, 2, 3) for n in range(1, 5)]
+    points = {(1, 1): [25, 25, 25, 0], (1, 2): [0, 10, 0, 25], (2, 1): [25, 0], (2, 2): [0, 25], (3, 5): [1]}
+    results = [(10 * year + n, car, None, p) for (year, car), own in points.items() for n, p in enumerate(own, 1)]
+    found = seasons.title_deciding_round(spark.createDataFrame(results, "race_id long, driver_id long, position int, points int"),
+                                         spark.createDataFrame(races, "race_id long, race_year int, round int"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 75, 40, 3, 1), (2, 1, 25, 0, None, None), (2, 2, 25, 0, None, None), (3, 5, 1, None, 1, 3)]

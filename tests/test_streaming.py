@@ -4,6 +4,10 @@ folder that receives deliveries over time."""
 from __future__ import annotations
 
 import os
+from datetime import date
+
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall import queries as q
 from pitwall.plans import audit as aud
@@ -12,6 +16,7 @@ from pitwall.plans import reports as rep
 from pitwall.plans import warehouse as W
 from pitwall.session import scratch_path
 from pitwall.sources import LandingFolder, ParquetFeedStore
+from pitwall.sources.feeds import feed
 from pitwall.streaming import jobs as st
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -72,3 +77,34 @@ def test_late_rows_of_a_delivery_that_arrives_in_two_parts(spark, sf001, scratch
                 parts[n][turn].write.mode("append").parquet(f"{landing}/{n}.parquet")
         st.run_to_end(st.late_row_alerts_stream(spark, store, root, checkpoint))
     assert_same_rows(st.late_rows(spark, root), duck_for(sf001), aud.LATE_ROWS_REPORT_SQL)
+
+
+def test_stream_pit_stop_laps(spark, sf01):
+    assert_same_rows(q.stream_pit_stop_laps(spark, sf01), duck_for(sf01), st.PIT_STOP_LAPS_SQL)
+
+
+def test_pit_stops_meet_their_laps_over_restarts(spark, scratch):
+    """Made-up deliveries: laps before and after their stop, too far apart, repeated, and never sent."""
+    stops = [(1, 1, "1", 5, 20, "2024-01-07"), (1, 2, "1", 6, 21, "2024-01-07"), (1, 2, "1", 6, 21, "2024-01-07"), (1, 3, "1", 7, 22, "2024-01-07"),
+             (1, None, "1", 5, 23, "2024-01-07"), (1, 2, "1", 6, 25, "2024-01-28"), (2, 1, "1", 5, None, "2024-03-10"), (2, 9, "1", 5, 26, "2024-03-10")]
+    laps = [(1, 1, 5, 90, "2024-01-07"), (1, 1, 5, 91, "2024-01-28"), (1, 2, 6, 92, "2024-01-28"), (1, 2, 6, 92, "2024-01-28"), (1, None, 5, 93, "2024-01-07"),
+            (1, 3, 7, 94, "2024-01-29"), (2, 1, 5, 95, "2024-03-03"), (2, 8, 5, 96, "2024-03-10"), (2, 8, 5, 96, "2024-03-24")]
+    shape = {"pit_stops": (stops, "raceId long, driverId long, stop string, lap int, milliseconds int, file_date string"),
+             "lap_times": (laps, "raceId long, driverId long, lap int, milliseconds int, file_date string")}
+    store, out, checkpoint = ParquetFeedStore(os.path.join(scratch, "feeds")), scratch_path(spark, "stops"), scratch_path(spark, "stops-checkpoint")
+    for day in ["2024-01-07", "2024-01-28", "2024-01-29", "2024-03-03", "2024-03-10", "2024-03-24"]:
+        for name, (rows, schema) in shape.items():
+            full = T.StructType([*feed(name).fields.fields, T.StructField("file_date", T.StringType())])
+            own = spark.createDataFrame([r for r in rows if r[-1] == day], schema)
+            own.select(*[(F.col(f.name) if f.name in own.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in full]).coalesce(1).write.mode("append").parquet(store.path(name))
+        st.run_to_end(st.pit_stop_laps_stream(spark, store, out, checkpoint))
+    days = lambda a, b: abs((date.fromisoformat(a) - date.fromisoformat(b)).days)
+    want = set()
+    for race, driver, stop, lap, ms, day in stops:
+        own = [(m, d) for r, w, n, m, d in laps if driver is not None and (r, w, n) == (race, driver, lap) and days(d, day) <= 21]
+        want |= {(race, driver, stop, lap, ms, m, day, d) for m, d in own or [(None, None)]}
+    found = [tuple(r) for r in st.read_pit_stop_laps(spark, store, out).collect()]
+    assert len(found) == len(set(found)) and set(found) == want
+    # Stops of January were passed on without a lap by the stream itself, once no lap could come any more.
+    passed = spark.read.parquet(out).where("lap_ms is null").collect()
+    assert {(r.race_id, r.driver_id) for r in passed} == {(1, 3), (1, None)}

@@ -11,6 +11,7 @@ import pytest
 from pitwall import queries as q
 from pitwall.plans import history as hist
 from pitwall.plans import reports as rep
+from pitwall.plans import dominance as dom
 from pitwall.plans import warehouse as W
 from pitwall.sources import DeliveriesThrough, ParquetFeedStore
 from tests.compare import assert_same_rows, spark_rows
@@ -155,6 +156,25 @@ def test_layers_are_named_in_the_catalog(loaded, spark):
     assert spark.sql("SELECT count(*) FROM pres_test.driver_standings").first()[0] == expected["driver_standings"]
 
 
+def test_named_tables_show_later_loads(spark, sf001):
+    store = ParquetFeedStore(sf001)
+    last = max(d for d, feeds in W.delivery_feeds(spark, store).items() if "results" in feeds)
+    wh = q.new_warehouse(spark)
+    W.backfill(wh, DeliveriesThrough(store, last, inclusive=False), LOAD_TIME)
+    W.register_layers(wh, "proc_later", "pres_later")
+    before = spark.table("proc_later.results").count()
+    W.ingest_batch(wh, store, last, feeds=W.delivery_feeds(spark, store)[last], load_time=LOAD_TIME)
+    W.refresh_reports(wh, last, LOAD_TIME)
+    assert spark.table("proc_later.results").count() == wh.table("processed", "results").count() > before
+    scores = rep.calculated_race_results_history(spark, DeliveriesThrough(store, last), LOAD_TIME)
+    answers = [dom.all_answers(s).collect() for s in (scores, spark.table("pres_later.calculated_race_results"))]
+    assert sorted(map(repr, answers[0])) == sorted(map(repr, answers[1]))
+
+
+def test_dominance_from_stored_tables(spark, sf01):
+    assert_same_rows(q.dominance_from_stored_tables(spark, sf01), duck_for(sf01), dom.ALL_ANSWERS_SQL)
+
+
 @pytest.mark.parametrize("query,sql", [
     (q.ingest_circuits, hist.LATEST_CIRCUITS_SQL),
     (q.ingest_races, hist.LATEST_RACES_SQL),
