@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall import queries as q
 from pitwall.plans import history as hist
@@ -156,19 +157,23 @@ def test_layers_are_named_in_the_catalog(loaded, spark):
     assert spark.sql("SELECT count(*) FROM pres_test.driver_standings").first()[0] == expected["driver_standings"]
 
 
+def _sorted(df):
+    return sorted(map(repr, spark_rows(df)[1]))
+
+
 def test_named_tables_show_later_loads(spark, sf001):
     store = ParquetFeedStore(sf001)
     last = max(d for d, feeds in W.delivery_feeds(spark, store).items() if "results" in feeds)
     wh = q.new_warehouse(spark)
     W.backfill(wh, DeliveriesThrough(store, last, inclusive=False), LOAD_TIME)
     W.register_layers(wh, "proc_later", "pres_later")
-    before = spark.table("proc_later.results").count()
+    assert spark.table("proc_later.results").where(F.col("file_date") == last).count() == 0
     W.ingest_batch(wh, store, last, feeds=W.delivery_feeds(spark, store)[last], load_time=LOAD_TIME)
     W.refresh_reports(wh, last, LOAD_TIME)
-    assert spark.table("proc_later.results").count() == wh.table("processed", "results").count() > before
+    assert _sorted(spark.table("proc_later.results")) == _sorted(wh.table("processed", "results"))
+    assert spark.table("proc_later.results").where(F.col("file_date") == last).count() > 0
     scores = rep.calculated_race_results_history(spark, DeliveriesThrough(store, last), LOAD_TIME)
-    answers = [dom.all_answers(s).collect() for s in (scores, spark.table("pres_later.calculated_race_results"))]
-    assert sorted(map(repr, answers[0])) == sorted(map(repr, answers[1]))
+    assert _sorted(dom.all_answers(spark.table("pres_later.calculated_race_results"))) == _sorted(dom.all_answers(scores))
 
 
 def test_dominance_from_stored_tables(spark, sf01):
