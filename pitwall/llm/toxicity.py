@@ -21,13 +21,12 @@ HASH_BITS = 18
 FACTORS = 4
 #: Labelled documents that the model is fitted on, chosen by a hash of their id.
 SAMPLE_DOCS = 20_000
-#: A word counts if at least this many sample documents hold it and either toxic ones are over- or
-#: under-represented among them (by standard deviations) or it is common (by share of documents),
-#: since common words without a leaning of their own can still matter in pairs.
+#: A word counts if at least this many sample documents hold it.
 LEAST_DOCS = 5
-LEAST_LEANING = 6.0
-COMMON = 0.2
-EPOCHS = 12
+#: How far toxic documents must be over- or under-represented among those with a word, in standard
+#: deviations, for the word to take part in full; and how fast its part shrinks below that.
+FULL_LEANING, SHRINKAGE = 6.0, 8
+EPOCHS = 25
 RATE, DECAY = 0.3, 1e-5
 BATCH = 256
 
@@ -40,26 +39,44 @@ def hashed_terms(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return pairs & ((1 << HASH_BITS) - 1), pairs >> HASH_BITS
 
 
+def leanings(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """How far each term leans to one label in the documents ``among``, in standard deviations."""
+    n = among.sum()
+    share = np.clip(labels[among].mean() if n else 0.0, 1e-3, 1 - 1e-3)
+    terms, owner = terms[among[owner]], owner[among[owner]]
+    counts = np.bincount(terms, minlength=1 << HASH_BITS)
+    toxic = np.bincount(terms, labels[owner], 1 << HASH_BITS)
+    chance = np.maximum(counts * (1 - counts / max(n, 1)), 1) * share * (1 - share)
+    return np.where(counts >= LEAST_DOCS, np.abs(toxic - share * counts) / np.sqrt(chance), 0)
+
+
 class FactorizationMachine:
-    """Logistic factorization machine over sets of terms, fitted with Adagrad."""
+    """Logistic factorization machine over sets of terms, fitted with Adagrad.
+
+    Every term found in enough documents takes part, scaled by how far it leans to one label: in all
+    documents, or in those with a leaning term. The second finds words that matter only next to another,
+    such as a neutral mention that turns an insult into abuse. Without the scale, thousands of words
+    that lean by chance would drown the rest.
+    """
 
     def __init__(self, terms: np.ndarray, owner: np.ndarray, labels: np.ndarray):
         share = np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3)
-        counts = np.bincount(terms, minlength=1 << HASH_BITS)
-        toxic = np.bincount(terms, labels[owner], 1 << HASH_BITS)
-        leaning = np.abs(toxic - share * counts) / np.sqrt(np.maximum(counts, 1) * share * (1 - share))
-        used = np.flatnonzero((counts >= LEAST_DOCS) & ((leaning >= LEAST_LEANING) | (counts >= COMMON * len(labels))))
+        used = np.flatnonzero(np.bincount(terms, minlength=1 << HASH_BITS) >= LEAST_DOCS)
+        alone = leanings(terms, owner, labels, np.ones(len(labels), bool))
+        beside = np.zeros(len(labels), bool)
+        beside[owner[alone[terms] >= FULL_LEANING]] = True
+        leaning = np.maximum(alone, leanings(terms, owner, labels, beside))[used]
+        scale = np.append(np.minimum(leaning / FULL_LEANING, 1) ** SHRINKAGE, 0)[:, None]
         #: Row of every term, the last one for terms that do not count.
         self.row = np.full(1 << HASH_BITS, len(used), np.int32)
         self.row[used] = np.arange(len(used))
         chance = np.random.default_rng(7)
         self.bias = float(np.log(share / (1 - share)))
         self.weights = np.concatenate([np.zeros((len(used) + 1, 1)), chance.normal(0, 0.01, (len(used) + 1, FACTORS))], axis=1)
-        self.weights[-1] = 0
-        self._fit(terms, owner, labels, chance)
-        self.weights = self.weights.astype(np.float32)
+        self._fit(terms, owner, labels, scale, chance)
+        self.weights = (self.weights * scale).astype(np.float32)
 
-    def _fit(self, terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, chance: np.random.Generator) -> None:
+    def _fit(self, terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, scale: np.ndarray, chance: np.random.Generator) -> None:
         rows = self.row[terms]
         owner, rows = owner[rows < len(self.weights) - 1], rows[rows < len(self.weights) - 1]
         first = np.searchsorted(owner, np.arange(len(labels) + 1))
@@ -71,10 +88,10 @@ class FactorizationMachine:
                 sizes = first[docs + 1] - first[docs]
                 place = np.repeat(np.arange(len(docs)), sizes)
                 own = rows[np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first[docs], sizes)]
-                w = self.weights[own]
+                w = self.weights[own] * scale[own]
                 score, sums = self._score(w, place, len(docs))
                 error = 1 / (1 + np.exp(-score)) - labels[docs]
-                slope = error[place, None] * np.concatenate([np.ones((len(own), 1)), sums[place] - w[:, 1:]], axis=1)
+                slope = scale[own] * error[place, None] * np.concatenate([np.ones((len(own), 1)), sums[place] - w[:, 1:]], axis=1)
                 touched, back = np.unique(own, return_inverse=True)
                 gradient = np.stack([np.bincount(back, slope[:, k], len(touched)) for k in range(FACTORS + 1)], axis=1) / len(docs) + DECAY * self.weights[touched]
                 seen[touched] += gradient**2
@@ -106,7 +123,10 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> FactorizationMachine:
-    """Fit on about ``sample_docs`` rows of (doc_id, text, toxic); rows without a label are left out."""
+    """Fit on about ``sample_docs`` rows of (doc_id, text, toxic); rows without a label are left out.
+
+    Repeated rows count as often as they occur, also with different labels.
+    """
     usable = labelled.where("toxic is not null")
     share = min(1.0, sample_docs / max(1, usable.count()))
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)

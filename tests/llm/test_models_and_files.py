@@ -55,6 +55,24 @@ def test_toxicity_learns_words(spark):
     assert all(got[i].predicted == int(i % 4 == 0) for i in held) and 0 <= got[900].score <= 1 and len(got) == 402
 
 
+def test_toxicity_learns_words_that_matter_only_together(spark):
+    """A mention is as often toxic as any text, and an insult mostly harmless; both together always are toxic."""
+    chance, rows, labels = random.Random(3), [], []
+    for i in range(9000):
+        words = chance.choices("stone river walks north lake tree hill cloud".split(), k=20) + [f"w{chance.randrange(300)}" for _ in range(20)]
+        mention = chance.random() < 0.12
+        insult, slur = chance.random() < (0.12 if mention else 0.05), not mention and chance.random() < 0.12
+        words += ["somegroup"] * mention + ["insultword"] * insult + ["slurword"] * slur
+        chance.shuffle(words)
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(slur or (mention and insult))))
+    neutral = " stone river walks north lake"
+    rows += [(10_000, "insultword somegroup" + neutral), (10_001, "insultword" + neutral), (10_002, "somegroup" + neutral), (10_003, neutral)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity_report(docs, labels.union(labels.limit(5))).collect()}
+    assert [got[10_000 + i] for i in range(4)] == [1, 0, 0, 0]
+
+
 def test_language_model(spark):
     chance = random.Random(4)
     rows = [(i, " ".join(chance.choice("a B c dd e f".split()) + chance.choice(["", "", str(chance.randrange(30))]) for _ in range(chance.randrange(30)))) for i in range(80)]
