@@ -60,24 +60,23 @@ def driver_and_car_effects(results: DataFrame, races: DataFrame, tolerance: floa
             (F.sum("races") + 1).cast("double").alias("weight"),
             F.sum(F.col("above") - F.col("races") * F.col("answer")).alias("goal"),
         ).select(*CAR, "weight", "goal", F.lit(0.0).alias("effect"), F.col("goal").alias("residual"), (F.col("goal") / w).alias("direction"))
-        cars, sums = _stored(staging, start, "effect-cars", length=r * r, energy=r * r / w, cars=F.lit(1.0))
-        length, energy = sums["length"], sums["energy"]
+        cars, sums = _stored(staging, start, "effect-cars", length=r * r)
         # A weight is at most one more than all races, which bounds the steps that can be needed.
         spread = math.sqrt(total["races"] + 1)
-        most = math.ceil(spread / 2 * math.log(2 * spread * (1 + math.sqrt(length)) / tolerance)) + 1
+        most = math.ceil(spread / 2 * math.log(2 * spread * (1 + math.sqrt(sums["length"])) / tolerance)) + 1
         for _ in range(most):
-            if length <= (tolerance / 2) ** 2 or energy == 0:
-                break
             p, s = F.col("direction"), F.col("step")
             stepped = cars.join(_over_drivers(pairs, cars, "direction"), CAR).withColumn("step", w * p - F.col("taken")).drop("taken")
-            cars, sums = _stored(staging, stepped, "effect-cars", curve=p * s, cross=r * s / w, square=s * s / w, cross_length=r * s, square_length=s * s)
+            # Lengths are summed anew in every step: carried on from the first, which may be 10^10 times as long, they lose all digits.
+            cars, sums = _stored(staging, stepped, "effect-cars", length=r * r, energy=r * r / w, curve=p * s, cross=r * s / w, square=s * s / w)
+            if sums["length"] <= (tolerance / 2) ** 2 or sums["energy"] == 0:
+                break
+            energy = sums["energy"]
             a = energy / sums["curve"]
-            length = max(length - 2 * a * sums["cross_length"] + a * a * sums["square_length"], 0.0)
             next_energy = max(energy - 2 * a * sums["cross"] + a * a * sums["square"], 0.0)
             left = r - a * s
             cars = cars.select(*CAR, "weight", "goal", (F.col("effect") + a * p).alias("effect"), left.alias("residual"),
                                (left / w + next_energy / energy * p).alias("direction"))
-            energy = next_energy
         left = F.col("goal") - w * F.col("effect") + F.col("taken")
         cars, sums = _stored(staging, cars.join(_over_drivers(pairs, cars, "effect"), CAR), "effect-cars", length=left * left)
         if not math.sqrt(sums["length"]) <= tolerance:

@@ -45,6 +45,16 @@ def test_effects_equal_the_direct_solution(spark, races):
         assert np.allclose(tuple(r)[1:], want[r.driver_id], atol=1e-3)
 
 
+def test_effects_settle_when_the_first_error_is_very_large_beside_the_last(spark):
+    # Made-up races. The allowed error is as far below the scores as the usual one is with millions of races.
+    chance, season = random.Random(5), {r: 2000 + r % 7 for r in range(200)}
+    rows = [(race, driver, (driver + race % 7) % 9, place) for race in season for place, driver in enumerate(chance.sample(range(1, 30), 12), 1)]
+    calendar = spark.createDataFrame(list(season.items()), "race_id long, race_year int")
+    want = _solved(rows, season)
+    for r in driver_and_car_effects(spark.createDataFrame(rows, RESULTS), calendar, tolerance=1e-9).collect():
+        assert np.allclose(tuple(r)[1:], want[r.driver_id], rtol=0, atol=1e-8)
+
+
 def test_effects_of_no_races_and_of_a_bound_not_reached(spark):
     results = spark.createDataFrame([(1, 1, 1, 1), (1, 2, 2, 2), (2, 1, 2, 3)], RESULTS)
     calendar = spark.createDataFrame([(1, 2000), (2, 2000)], "race_id long, race_year int")
