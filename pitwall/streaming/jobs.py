@@ -10,12 +10,10 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitwall.operators.tables import read_table, replace_partitions, upsert
 from pitwall.operators.versions import first_per_key
@@ -70,34 +68,13 @@ BOARD_SCHEMA = T.StructType([
     T.StructField("last_lap", T.IntegerType()), T.StructField("position", T.IntegerType()),
     T.StructField("milliseconds", T.IntegerType()), T.StructField("laps_received", T.LongType()),
 ])
-BOARD_STATE = T.StructType([
-    T.StructField("last_lap", T.IntegerType()), T.StructField("last_date", T.StringType()),
-    T.StructField("position", T.IntegerType()), T.StructField("milliseconds", T.IntegerType()),
-    T.StructField("laps", T.ArrayType(T.IntegerType())),
-])
-
-
-def _advance_board(key, batches, state):
-    """State per race and driver: every lap number received, and the row of the highest lap
-    (from the newest delivery holding it)."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    laps = set(int(x) for x in rows["lap"])
-    best = rows.sort_values(["lap", "file_date"]).iloc[-1]
-    last = (int(best["lap"]), best["file_date"], best["position"], best["milliseconds"])
-    if state.exists:
-        old_lap, old_date, old_pos, old_ms, old_laps = state.get
-        laps |= set(old_laps)
-        if (old_lap, old_date) > (last[0], last[1]):
-            last = (old_lap, old_date, old_pos, old_ms)
+BOARD_KEY = ["race_id", "driver_id"]
 
-    def opt(v):
-        return None if v is None or pd.isna(v) else int(v)
 
-    state.update((last[0], last[1], opt(last[2]), opt(last[3]), sorted(laps)))
-    yield pd.DataFrame([{
-        "race_id": int(key[0]), "driver_id": int(key[1]), "last_lap": last[0], "position": opt(last[2]),
-        "milliseconds": opt(last[3]), "laps_received": len(laps),
-    }]).astype({"position": "Int32", "milliseconds": "Int32", "last_lap": "int32"})
+def _board_with(board: DataFrame, news: DataFrame, keys: list[str]) -> DataFrame:
+    """The later of both last laps, and every lap number that either has."""
+    both = board.unionByName(news).groupBy(*keys, "race_group")
+    return both.agg(F.max("last").alias("last"), F.array_distinct(F.flatten(F.collect_list("laps"))).alias("laps")).select(*board.columns)
 
 
 def live_positions_stream(
@@ -105,26 +82,28 @@ def live_positions_stream(
 ) -> StreamingQuery:
     """Live timing board: latest lap and position per race and driver, updated as laps arrive.
 
-    A custom stateful operator (``applyInPandasWithState``) keeps per-driver state in the
-    checkpoint; each micro-batch's updated board rows are upserted into ``board_path``.
+    The board itself holds what later laps need: the row of the highest lap (from the newest delivery
+    that has it) and every lap number received. A batch that is run again changes nothing.
     """
     laps = store.read_stream(spark, "lap_times").where(
         F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & F.col("lap").isNotNull()
-    ).select("raceId", "driverId", "lap", "position", "milliseconds", "file_date")
-    board = laps.groupBy("raceId", "driverId").applyInPandasWithState(
-        _advance_board, BOARD_SCHEMA, BOARD_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    ).select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "position", "milliseconds", "file_date")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("race_group", F.floor(F.col("race_id") / W.DEFAULT_RACE_GROUP_SIZE).cast("bigint"))
-        upsert(spark, rows, board_path, ["race_id", "driver_id"], "race_group", key_partitioned=True)
+        news = batch.groupBy(*BOARD_KEY).agg(
+            F.max(F.struct("lap", "file_date", "position", "milliseconds")).alias("last"), F.collect_set("lap").alias("laps"))
+        upsert(spark, news.withColumn("race_group", W.race_group()), board_path, BOARD_KEY, "race_group", merge=_board_with,
+               key_partitioned=True)
 
-    return _start(board, sink, checkpoint, once, mode="update")
+    return _start(laps, sink, checkpoint, once)
 
 
 def read_board(spark: SparkSession, board_path: str) -> DataFrame:
     df = read_table(spark, board_path)
-    return df.select(*BOARD_SCHEMA.fieldNames()) if df is not None else spark.createDataFrame([], BOARD_SCHEMA)
+    if df is None:
+        return spark.createDataFrame([], BOARD_SCHEMA)
+    return df.select(*BOARD_KEY, F.col("last.lap").alias("last_lap"), "last.position", "last.milliseconds",
+                     F.size("laps").cast("bigint").alias("laps_received"))
 
 
 # ---- first-seen lap rows -------------------------------------------------------------------------
@@ -154,7 +133,7 @@ def dedup_lap_times_stream(
         passed = read_table(spark, out_path)
         if passed is not None:
             first = first.join(passed.select("race_id", "driver_id", "lap"), ["race_id", "driver_id", "lap"], "left_anti")
-        first.withColumn("race_group", F.floor(F.col("race_id") / W.DEFAULT_RACE_GROUP_SIZE).cast("bigint")).write.mode(
+        first.withColumn("race_group", W.race_group()).write.mode(
             "append").partitionBy("race_group").parquet(out_path)
 
     return _start(laps, sink, checkpoint, once)

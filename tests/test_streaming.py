@@ -83,6 +83,31 @@ def test_stream_pit_stop_laps(spark, sf01):
     assert_same_rows(q.stream_pit_stop_laps(spark, sf01), duck_for(sf01), st.PIT_STOP_LAPS_SQL)
 
 
+def _deliver(spark, store, name, rows, schema):
+    """Add rows that hold some of a feed's fields as a new file."""
+    full = T.StructType([*feed(name).fields.fields, T.StructField("file_date", T.StringType())])
+    own = spark.createDataFrame(rows, schema)
+    own.select(*[(F.col(f.name) if f.name in own.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in full]).coalesce(1).write.mode("append").parquet(store.path(name))
+
+
+LAPS = "raceId long, driverId long, lap int, position int, milliseconds int, file_date string"
+
+
+def test_board_over_restarts_keeps_few_partitions(spark, scratch):
+    """Made-up laps: sent again, sent late, and of races whose ids are far apart."""
+    store, board, checkpoint = ParquetFeedStore(os.path.join(scratch, "feeds")), scratch_path(spark, "board"), scratch_path(spark, "board-checkpoint")
+    far = [(1000 * r, 1, 1, 1, 90, "2024-01-07") for r in range(2, 600)]
+    for rows in ([(1, 1, 1, 4, 90, "2024-01-07"), (1, 1, 3, 3, 91, "2024-01-07"), (1, 2, 2, None, 92, "2024-01-07"), *far],
+                 [(1, 1, 2, 1, 93, "2024-01-14"), (1, 1, 3, 2, None, "2024-01-14"), (1, None, 9, 1, 94, "2024-01-14")],
+                 [(1, 2, 1, 5, 95, "2024-01-21"), (1, 2, 1, 5, 95, "2024-01-21")]):
+        _deliver(spark, store, "lap_times", rows, LAPS)
+        st.run_to_end(st.live_positions_stream(spark, store, board, checkpoint))
+    found = st.read_board(spark, board)
+    assert {tuple(r) for r in found.where("race_id = 1").collect()} == {(1, 1, 3, 2, None, 3), (1, 2, 2, None, 92, 2)}
+    assert found.count() == len(far) + 2
+    assert len([p for p in os.listdir(board) if p.startswith("race_group=")]) < 200
+
+
 def test_pit_stops_meet_their_laps_over_restarts(spark, scratch):
     """Made-up deliveries: laps before and after their stop, too far apart, repeated, and never sent."""
     stops = [(1, 1, "1", 5, 20, "2024-01-07"), (1, 2, "1", 6, 21, "2024-01-07"), (1, 2, "1", 6, 21, "2024-01-07"), (1, 3, "1", 7, 22, "2024-01-07"),

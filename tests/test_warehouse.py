@@ -98,6 +98,14 @@ def test_untouched_partitions_keep_their_files(spark, sf001):
         assert files_before[p] == files_after[p]
 
 
+def test_partitions_stay_few_however_many_races_there_are(spark):
+    wh = q.new_warehouse(spark)
+    groups = lambda races: spark.range(*races).withColumnRenamed("id", "race_id").select(wh.race_group()).distinct().count()
+    assert groups((0, 10_000_000, 50)) < 300
+    # A week's races are neighbours, so they share one or two partitions.
+    assert groups((9_000_000, 9_010_000)) <= 2 and groups((0, 6_400)) > 32
+
+
 def test_ingest_batch_counts_first_delivery(spark, sf001):
     assert_same_rows(q.ingest_batch(spark, sf001), duck_for(sf001), hist.FIRST_DELIVERY_COUNTS_SQL)
 
