@@ -10,12 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.operators.tables import read_table, replace_partitions, upsert
+from pitwall.operators.tables import Staging, read_table, replace_partitions, upsert
 from pitwall.operators.versions import first_per_key
 from pitwall.plans import audit as aud
 from pitwall.plans import warehouse as W
@@ -262,25 +262,54 @@ def pit_stop_laps_stream(
 ) -> StreamingQuery:
     """Match pit stops with the laps they were made on, whichever feed brings its row first.
 
-    Rows wait in the stream's state until the other feed is ``MATCH_DAYS`` past them; a stop that is
-    still alone then is passed on without a lap. Both feeds must come in date order, give or take a day.
+    Rows wait beside the stream's progress in ``checkpoint`` until the other feed is ``MATCH_DAYS`` past them;
+    a stop that is still alone then is passed on without a lap. Both feeds must come in date order, give or
+    take a day.
     """
-    day = lambda column: F.col(column).cast("timestamp")
-    stops = _stops(store.stream(spark, "pit_stops")).withColumn("stop_day", day("stop_file_date")).withWatermark("stop_day", "1 day")
+    stops = _stops(store.stream(spark, "pit_stops")).select(
+        F.lit(True).alias("is_stop"), "race_id", "driver_id", "lap", "stop", F.col("stop_ms").alias("ms"), F.col("stop_file_date").alias("file_date"))
     laps = store.stream(spark, "lap_times").where("raceId is not null and driverId is not null and lap is not null").select(
-        F.col("raceId").alias("lap_race"), F.col("driverId").alias("lap_driver"), F.col("lap").alias("lap_number"),
-        F.col("milliseconds").alias("lap_ms"), F.col("file_date").alias("lap_file_date"), day("file_date").alias("lap_day"),
-    ).withWatermark("lap_day", "1 day")
-    matched = stops.join(laps, F.expr(
-        f"race_id = lap_race and driver_id = lap_driver and lap = lap_number and lap_day >= stop_day - interval {MATCH_DAYS} days "
-        f"and lap_day <= stop_day + interval {MATCH_DAYS} days"), "left")
+        F.lit(False), "raceId", "driverId", "lap", F.lit(None).cast("string"), "milliseconds", "file_date")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # Kept by batch, so a batch that is run again replaces its own rows.
-        rows = batch.select(*STOP_COLUMNS, "lap_ms", "lap_file_date").distinct()
-        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), out_path, "batch_id")
+    def waiting(batch_id: int) -> str:
+        # Two folders in turn: a batch that is run again finds what the one before it left.
+        return f"{checkpoint}/waiting/{batch_id % 2}"
 
-    return _start(matched, sink, checkpoint, once)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with Staging(spark) as staging:
+            rows = staging.put(batch, "stops-and-laps").withColumns({"is_new": F.lit(True), "met": F.lit(False)})
+            before = read_table(spark, waiting(batch_id - 1)) if batch_id else None
+            if before is not None:
+                rows = rows.unionByName(before.withColumn("is_new", F.lit(False)))
+            newest = {r["is_stop"]: r["day"] for r in rows.groupBy("is_stop").agg(F.max("file_date").alias("day")).collect()}
+            stop = rows.where("is_stop").select(
+                "race_id", "driver_id", "stop", "lap", F.col("ms").alias("stop_ms"), F.col("file_date").alias("stop_file_date"), "met",
+                F.col("is_new").alias("new_stop"))
+            lap = rows.where("not is_stop").select(
+                F.col("race_id").alias("lap_race"), F.col("driver_id").alias("lap_driver"), F.col("lap").alias("lap_number"),
+                F.col("ms").alias("lap_ms"), F.col("file_date").alias("lap_file_date"), F.col("is_new").alias("new_lap"))
+            found = staging.put(stop.join(lap, F.expr(
+                "race_id = lap_race and driver_id = lap_driver and lap = lap_number and (new_stop or new_lap) "
+                f"and abs(datediff(stop_file_date, lap_file_date)) <= {MATCH_DAYS}"), "left"), "stops-with-laps")
+            alone = F.col("lap_file_date").isNull()
+            over = ~_may_meet("stop_file_date", newest.get(False))
+            passed = found.where(~alone | (over & ~F.col("met"))).select(*STOP_COLUMNS, "lap_ms", "lap_file_date").distinct()
+            # Kept by batch, so a batch that is run again replaces its own rows.
+            replace_partitions(passed.withColumn("batch_id", F.lit(batch_id)), out_path, "batch_id")
+            stops_left = found.where(~over).groupBy(*STOP_COLUMNS).agg(F.max(F.col("met") | ~alone).alias("met")).select(
+                F.lit(True).alias("is_stop"), "race_id", "driver_id", "lap", "stop", F.col("stop_ms").alias("ms"),
+                F.col("stop_file_date").alias("file_date"), "met")
+            laps_left = rows.where(~F.col("is_stop") & _may_meet("file_date", newest.get(True))).drop("is_new")
+            stops_left.unionByName(laps_left).write.mode("overwrite").parquet(waiting(batch_id))
+
+    return _start(stops.union(laps), sink, checkpoint, once)
+
+
+def _may_meet(column: str, newest: str | None) -> Column:
+    """Whether rows of that day may still find a partner when the other feed has come to ``newest``."""
+    if newest is None:
+        return F.col(column).isNotNull()
+    return F.coalesce(F.datediff(F.lit(newest), F.col(column)) <= MATCH_DAYS + 1, F.lit(False))
 
 
 def read_pit_stop_laps(spark: SparkSession, store: FeedStore, out_path: str) -> DataFrame:

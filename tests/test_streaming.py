@@ -133,3 +133,6 @@ def test_pit_stops_meet_their_laps_over_restarts(spark, scratch):
     # Stops of January were passed on without a lap by the stream itself, once no lap could come any more.
     passed = spark.read.parquet(out).where("lap_ms is null").collect()
     assert {(r.race_id, r.driver_id) for r in passed} == {(1, 3), (1, None)}
+    # Of the rows that wait, those too old to find a partner are gone.
+    left = spark.read.parquet(f"{checkpoint}/waiting/1").select("file_date").distinct().collect()
+    assert {r[0] for r in left} == {"2024-03-03", "2024-03-10", "2024-03-24"}
