@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.operators.tables import Staging, read_table, replace_partitions, upsert
+from pitwall.operators.tables import Staging, gathered, read_table, replace_partitions, upsert
 from pitwall.operators.versions import first_per_key
 from pitwall.plans import audit as aud
 from pitwall.plans import warehouse as W
@@ -133,8 +133,8 @@ def dedup_lap_times_stream(
         passed = read_table(spark, out_path)
         if passed is not None:
             first = first.join(passed.select("race_id", "driver_id", "lap"), ["race_id", "driver_id", "lap"], "left_anti")
-        first.withColumn("race_group", W.race_group()).write.mode(
-            "append").partitionBy("race_group").parquet(out_path)
+        gathered(first.withColumn("race_group", W.race_group()), "race_group").write.mode("append").partitionBy(
+            "race_group").parquet(out_path)
 
     return _start(laps, sink, checkpoint, once)
 

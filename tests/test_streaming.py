@@ -108,6 +108,15 @@ def test_board_over_restarts_keeps_few_partitions(spark, scratch):
     assert len([p for p in os.listdir(board) if p.startswith("race_group=")]) < 200
 
 
+def test_passed_laps_are_in_few_files(spark, scratch):
+    """Made-up laps of races whose ids are far apart."""
+    store, out = ParquetFeedStore(os.path.join(scratch, "feeds")), scratch_path(spark, "passed")
+    _deliver(spark, store, "lap_times", [(1000 * r, 1, 1, 1, 90, "2024-01-07") for r in range(600)], LAPS)
+    st.run_to_end(st.dedup_lap_times_stream(spark, store, out, scratch_path(spark, "passed-checkpoint")))
+    assert st.read_passed_laps(spark, out).count() == 600
+    assert sum(len([f for f in files if f.endswith(".parquet")]) for _, _, files in os.walk(out)) < 200
+
+
 def test_pit_stops_meet_their_laps_over_restarts(spark, scratch):
     """Made-up deliveries: laps before and after their stop, too far apart, repeated, and never sent."""
     stops = [(1, 1, "1", 5, 20, "2024-01-07"), (1, 2, "1", 6, 21, "2024-01-07"), (1, 2, "1", 6, 21, "2024-01-07"), (1, 3, "1", 7, 22, "2024-01-07"),
