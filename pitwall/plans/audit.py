@@ -109,10 +109,11 @@ def late_rows(spark: SparkSession, store: FeedStore, races: DataFrame) -> DataFr
     due = due_dates(races, store.deliveries(spark))
     frames = []
     for name in FACT_FEEDS:
-        rows = store.read_raw(spark, name).select(F.col("raceId").alias("race_id"), "file_date")
-        late = rows.join(due, "race_id").where(F.col("file_date") > F.col("due_date"))
+        # Counted before the join, which then takes a row per race and delivery, not one per lap.
+        arrived = store.read_raw(spark, name).groupBy(F.col("raceId").alias("race_id"), "file_date").agg(F.count(F.lit(1)).alias("n"))
+        late = arrived.join(due, "race_id").where(F.col("file_date") > F.col("due_date"))
         frames.append(
-            late.groupBy("race_id", "file_date", "due_date").agg(F.count(F.lit(1)).alias("rows"))
+            late.groupBy("race_id", "file_date", "due_date").agg(F.sum("n").alias("rows"))
             .select(F.lit(name).alias("feed"), "race_id", "file_date", "due_date", "rows")
         )
     return _union_all(frames)

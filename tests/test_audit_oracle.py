@@ -71,3 +71,10 @@ def test_preview_circuits(spark, sf001):
     assert len(rows) == 5
     assert len({r["circuit_id"] for r in rows}) == 5
     assert len(q.preview_circuits(spark, sf001, 100000).collect()) == q._current(spark, sf001, "circuits")[0].count()
+
+
+def test_late_rows_are_counted_before_they_meet_the_calendar(spark, sf001):
+    plan = q.late_rows_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    counts = [i for i, line in enumerate(plan) if "count(1) AS" in line]
+    below = [next(line for line in plan[i + 1:] if "Project" not in line and "Filter" not in line) for i in counts]
+    assert len(below) == 4 and all("Relation" in line for line in below)
