@@ -88,9 +88,8 @@ def test_near_duplicates(spark, rows):
     assert sorted(r.text for r in near_dup.one_of_each_group(spark.createDataFrame(repeated, DOCS)).collect()) == ["a b c d e f g", "h i j k l m"]
 
 
-def test_links_that_no_centre_has(spark, monkeypatch):
+def test_links_that_no_centre_has(spark):
     # Made-up texts in one bucket; only the first two are similar, and the last is the centre.
-    monkeypatch.setattr(near_dup, "MIN_ROUNDS", 1)
     made = [[f"w{i}at{k}" for k in range(100)] for i in range(12)]
     made[1] = [*made[0][:-1], "changed"]
     nodes = [b"%02d" % i for i in range(12)]
