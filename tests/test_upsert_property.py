@@ -42,6 +42,20 @@ def test_upsert_moves_rows_between_partitions(spark, batches):
     assert sorted((r["k"], r["part"]) for r in read_table(spark, path).where("k is not null").collect()) == sorted(model.items())
 
 
+def test_new_keys_leave_stored_files_alone(spark):
+    """Only partitions with a replaced row are rewritten, so adding to a large partition stays cheap."""
+    path = scratch_path(spark, "property")
+    files = lambda: set(read_table(spark, path).inputFiles())
+    put = lambda *rows: upsert(spark, spark.createDataFrame(rows, SCHEMA), path, ["k"], "part", key_partitioned=True)
+    put((1, 1, "a"), (2, 2, "a"))
+    first = files()
+    put((3, 1, "b"), (4, None, "b"))
+    assert first < files()
+    put((1, 1, "c"), (6, 2, "c"), (5, None, "c"))
+    assert len(first & files()) == 1  # the file of partition 2
+    assert {r["k"]: r["v"] for r in read_table(spark, path).collect()} == {1: "c", 2: "a", 3: "b", 4: "b", 5: "c", 6: "c"}
+
+
 def test_upsert_rejects_duplicate_and_null_keys(spark):
     path = scratch_path(spark, "property")
     for rows in ([(1, 1, "a"), (1, 1, "b")], [(None, 1, "a")]):
