@@ -176,10 +176,9 @@ def driver_standings_stream(
             present.setdefault(r["file_date"], set()).add(r["feed"])
         for d, found in sorted(present.items()):
             feeds = [n for n in STANDINGS_FEEDS if n in found]
-            W.ingest_batch(wh, store, d, feeds=feeds, load_time=load_time)
+            W.ingest_batch(wh, store, d, feeds=feeds, load_time=load_time, checked=True)
             if "results" in feeds:
-                W.refresh_race_results(wh, d, load_time)
-                W.refresh_standings(wh, d, "driver_standings")
+                W.refresh_standings(wh, d, "driver_standings", W.refresh_race_results(wh, d, load_time))
 
     return _start(_delivery_marks(spark, store, STANDINGS_FEEDS), sink, checkpoint, once)
 

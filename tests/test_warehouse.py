@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall import queries as q
 from pitwall.plans import history as hist
@@ -15,6 +16,7 @@ from pitwall.plans import reports as rep
 from pitwall.plans import dominance as dom
 from pitwall.plans import warehouse as W
 from pitwall.sources import DeliveriesThrough, ParquetFeedStore
+from pitwall.sources.readers import FrameStore
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck_for
 
@@ -199,3 +201,29 @@ def test_dominance_from_stored_tables(spark, sf01):
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_named_warehouse_queries(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), duck_for(sf001), sql)
+
+
+def test_a_delivery_of_new_races_takes_few_jobs(spark, tmp_path):
+    def qualifying(race_id, file_date, position=1):
+        return (race_id, race_id, 1, 1, 44, position, "1:20.1", None, None, file_date)
+
+    names = ["qualifyId", "raceId", "driverId", "constructorId", "number", "position", "q1", "q2", "q3", "file_date"]
+    fields = {f.name: f for f in W.feed_schema("qualifying").fields}
+    rows = [qualifying(1, "2024-03-03"), qualifying(2, "2024-03-10"), qualifying(2, "2024-03-10"),
+            qualifying(3, "2024-03-17"), qualifying(3, "2024-03-17", position=2)]
+    frame = spark.createDataFrame(rows, T.StructType([fields[n] for n in names]))
+    wh, store = W.Warehouse(spark, str(tmp_path / "wh")), FrameStore({"qualifying": frame})
+    W.ingest_fact(wh, store, "qualifying", "2024-03-03")
+
+    group = f"load-{tmp_path.name}"
+    spark.sparkContext.setJobGroup(group, "one delivery")
+    try:
+        load = W.ingest_fact(wh, store, "qualifying", "2024-03-10")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (load.rows_read, load.rows_loaded) == (2, 1)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= 8
+
+    with pytest.raises(W.SourceKeyError):
+        W.ingest_fact(wh, store, "qualifying", "2024-03-17")
+    assert sorted(r.race_id for r in wh.table("processed", "qualifying").collect()) == [1, 2]
