@@ -56,6 +56,23 @@ def test_new_keys_leave_stored_files_alone(spark):
     assert {r["k"]: r["v"] for r in read_table(spark, path).collect()} == {1: "c", 2: "a", 3: "b", 4: "b", 5: "c", 6: "c"}
 
 
+def test_first_load_sends_no_keys_to_the_driver(spark):
+    """Nothing is stored yet, so the rows are written without a join that would collect all their keys."""
+    context, group = spark.sparkContext, "first-load"
+    rows = spark.range(2000).selectExpr("id as k", "id % 4 as part", "'a' as v")
+    jobs = lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    try:
+        context.setJobGroup(group, group)
+        replace_partitions(rows, scratch_path(spark, "property"), "part")
+        plain = jobs()
+        path = scratch_path(spark, "property")
+        upsert(spark, rows, path, ["k"], "part", checked=True, key_partitioned=True, touched=[0, 1, 2, 3])
+        assert jobs() == 2 * plain
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert read_table(spark, path).count() == 2000
+
+
 def test_upsert_rejects_duplicate_and_null_keys(spark):
     path = scratch_path(spark, "property")
     for rows in ([(1, 1, "a"), (1, 1, "b")], [(None, 1, "a")]):
